@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.config import DEFAULT_RUN, RunParams, configure
-from ledgerstar.operators import star_reports
+from ledgerstar.operators import billing, integrity, sales_reports, star_reports
 from ledgerstar.operators.marts import Star
 from ledgerstar.sources.tables import Warehouse
 
@@ -57,3 +57,164 @@ def fact_unresolved_keys(spark: SparkSession, tables_dir: str,
                          run: RunParams = DEFAULT_RUN) -> DataFrame:
     star = _star(spark, tables_dir, run)
     return star_reports.fact_unresolved_keys(star.fact_sales(keep_natural_keys=True))
+
+
+# --- billing checks and receivables ------------------------------------------------
+
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> Warehouse:
+    configure(spark)
+    return Warehouse(spark, tables_dir)
+
+
+def invoice_totals(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return billing.invoice_totals(_raw(spark, tables_dir).invoice_detail)
+
+
+def header_line_reconciliation(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return billing.header_line_reconciliation(w.invoice, w.invoice_detail)
+
+
+def line_amount_check(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return billing.line_amount_check(_raw(spark, tables_dir).invoice_detail)
+
+
+def due_date_check(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return billing.due_date_check(_raw(spark, tables_dir).invoice)
+
+
+def overdue_receivables(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return billing.overdue_receivables(_raw(spark, tables_dir).invoice, run.as_of)
+
+
+def receivables_aging(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return billing.receivables_aging(_raw(spark, tables_dir).invoice, run.as_of)
+
+
+def credit_limit_breach(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return billing.credit_limit_breach(w.customer, w.invoice)
+
+
+def invoice_status_summary(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return billing.invoice_status_summary(_raw(spark, tables_dir).invoice)
+
+
+# --- integrity and enrichment ------------------------------------------------------
+
+
+def _raw_tables(w: Warehouse) -> dict:
+    from ledgerstar import schemas
+
+    return {t.name: w.raw(t.name) for t in schemas.RAW_TABLES}
+
+
+def table_counts(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return integrity.table_counts(_raw_tables(_raw(spark, tables_dir)))
+
+
+def lines_per_invoice(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return integrity.lines_per_invoice(_raw(spark, tables_dir).invoice_detail)
+
+
+def orphan_invoice_lines(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return integrity.orphan_invoice_lines(w.invoice, w.invoice_detail)
+
+
+def foreign_key_orphans(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return integrity.foreign_key_orphans(_raw_tables(_raw(spark, tables_dir)))
+
+
+def duplicate_invoice_numbers(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return integrity.duplicate_invoice_numbers(_raw(spark, tables_dir).invoice)
+
+
+def date_window(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return integrity.date_window(_raw(spark, tables_dir).invoice, run.window_start,
+                                 run.window_end)
+
+
+def global_line_ids(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return integrity.global_line_ids(spark, _raw(spark, tables_dir).invoice_detail)
+
+
+def serial_unit_expand(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return integrity.serial_unit_expand(w.invoice_detail, w.item)
+
+
+def invoice_customer_enrich(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return integrity.invoice_customer_enrich(w.invoice, w.customer)
+
+
+def line_enrich(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return integrity.line_enrich(w.invoice_detail, w.item, w.item_category, w.warehouse)
+
+
+def item_price_drift(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return integrity.item_price_drift(w.invoice_detail, w.item)
+
+
+def discount_by_category(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return integrity.discount_by_category(w.invoice_detail, w.item_category)
+
+
+# --- sales analytics ------------------------------------------------------------------
+
+
+def running_customer_balance(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return sales_reports.running_customer_balance(_raw(spark, tables_dir).invoice)
+
+
+def year_over_year_item_sales(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return sales_reports.year_over_year_item_sales(w.invoice_detail, w.invoice, 2026)
+
+
+def top_items_by_month(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return sales_reports.top_items_by_month(w.invoice_detail, w.invoice, 10)
+
+
+def customer_rank_in_branch(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return sales_reports.customer_rank_in_branch(w.invoice_detail, w.invoice, 2026)
+
+
+def warehouse_monthly_volume(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return sales_reports.warehouse_monthly_volume(w.invoice_detail, w.invoice)
+
+
+def daily_sales_calendar(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    import datetime as dt
+
+    return sales_reports.daily_sales_calendar(spark, _raw(spark, tables_dir).invoice,
+                                              dt.date(2026, 1, 1), dt.date(2026, 12, 31))
+
+
+def weekday_sales_profile(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return sales_reports.weekday_sales_profile(_raw(spark, tables_dir).invoice)
+
+
+def customer_purchase_span(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return sales_reports.customer_purchase_span(_raw(spark, tables_dir).invoice)
+
+
+def monthly_cohort_retention(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return sales_reports.monthly_cohort_retention(_raw(spark, tables_dir).invoice)
+
+
+def approx_distinct_customers_monthly(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return sales_reports.approx_distinct_customers_monthly(_raw(spark, tables_dir).invoice)
+
+
+def invoice_value_quantiles(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return sales_reports.invoice_value_quantiles(_raw(spark, tables_dir).invoice)
