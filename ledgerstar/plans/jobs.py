@@ -218,3 +218,86 @@ def approx_distinct_customers_monthly(spark, tables_dir, run: RunParams = DEFAUL
 
 def invoice_value_quantiles(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     return sales_reports.invoice_value_quantiles(_raw(spark, tables_dir).invoice)
+
+
+# --- extracts: list pages and detail fetches ---------------------------------------------
+
+from ledgerstar import schemas as _schemas
+from ledgerstar.operators import flatten, listing, quality
+from ledgerstar.sources import detail_fetches, list_pages
+
+
+def paged_scan(spark, tables_dir, run: RunParams = DEFAULT_RUN, entity: str = "customer"):
+    return list_pages.paged_scan(_raw(spark, tables_dir).list_pages, entity)
+
+
+def _flatten_master(spark, tables_dir, run, spec):
+    return flatten.flatten_master(_raw(spark, tables_dir).list_pages, spec, run.run_ts)
+
+
+def flatten_customer_category(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return _flatten_master(spark, tables_dir, run, _schemas.CUSTOMER_CATEGORY)
+
+
+def flatten_item_category(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return _flatten_master(spark, tables_dir, run, _schemas.ITEM_CATEGORY)
+
+
+def flatten_warehouse(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return _flatten_master(spark, tables_dir, run, _schemas.WAREHOUSE)
+
+
+def flatten_customer(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return _flatten_master(spark, tables_dir, run, _schemas.CUSTOMER)
+
+
+def flatten_item(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return _flatten_master(spark, tables_dir, run, _schemas.ITEM)
+
+
+def flatten_invoice(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return flatten.flatten_invoice(_raw(spark, tables_dir).doc_fetches, run.run_ts, run.age_as_of)
+
+
+def explode_invoice_lines(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return flatten.explode_invoice_lines(_raw(spark, tables_dir).doc_fetches, run.run_ts)
+
+
+def reject_split(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return flatten.reject_split(w.list_pages, w.doc_fetches)
+
+
+def invoice_listing_window(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return listing.invoice_listing_window(_raw(spark, tables_dir).list_pages)
+
+
+def detail_fetch_status(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return detail_fetches.detail_fetch_status(_raw(spark, tables_dir).doc_fetches)
+
+
+def listing_fetch_gap(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return listing.listing_fetch_gap(w.list_pages, w.doc_fetches)
+
+
+def _units(spark, tables_dir, run):
+    w = _raw(spark, tables_dir)
+    return quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of)
+
+
+def check_unique(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return quality.check_unique(_units(spark, tables_dir, run))
+
+
+def check_not_null(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return quality.check_not_null(_units(spark, tables_dir, run))
+
+
+def check_bounds(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    return quality.check_bounds(_units(spark, tables_dir, run))
+
+
+def apply_defaults(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    branches = _raw(spark, tables_dir).branch.select("id", "name")
+    return quality.apply_defaults(branches, _schemas.BRANCH, run.run_ts)
