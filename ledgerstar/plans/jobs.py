@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.config import DEFAULT_RUN, RunParams, configure
 from ledgerstar.operators import billing, integrity, sales_reports, star_reports
+from ledgerstar.operators import marts
 from ledgerstar.operators.marts import Star
 from ledgerstar.sources.tables import Warehouse
 
@@ -301,3 +302,106 @@ def check_bounds(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 def apply_defaults(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     branches = _raw(spark, tables_dir).branch.select("id", "name")
     return quality.apply_defaults(branches, _schemas.BRANCH, run.run_ts)
+
+
+# --- loads and end-to-end runs --------------------------------------------------------------
+
+from ledgerstar.config import new_workspace
+from ledgerstar.operators import load
+from ledgerstar.plans import pipeline
+from ledgerstar.sources.store import PART, TableStore
+
+
+def _stored_invoices(spark, tables_dir, name):
+    w = _raw(spark, tables_dir)
+    store = TableStore(spark, new_workspace(spark, name))
+    load.import_invoices(store, w.invoice, w.invoice_detail)
+    return w, store
+
+
+def _replace(spark, tables_dir, run, name, stop_after=None):
+    w, store = _stored_invoices(spark, tables_dir, name)
+    load.window_replace(store, w.doc_fetches, run.window_start, run.window_end, run.run_ts,
+                        run.age_as_of, stop_after)
+    return w, store
+
+
+def invoice_window_replace(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    _, store = _replace(spark, tables_dir, run, "invoice_window_replace")
+    return store.read(load.HEADERS, _schemas.INVOICE.struct())
+
+
+def window_replace_lines(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    _, store = _replace(spark, tables_dir, run, "window_replace_lines")
+    return store.read(load.LINES, _schemas.INVOICE_DETAIL.struct())
+
+
+def window_replace_restart(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """The replace stopped after publishing lines, then restarted, then restarted
+    once more after completing; the header table is returned."""
+    w, store = _stored_invoices(spark, tables_dir, "window_replace_restart")
+    args = (store, w.doc_fetches, run.window_start, run.window_end, run.run_ts, run.age_as_of)
+    try:
+        load.window_replace(*args, stop_after="lines_published")
+    except load.RunStopped:
+        pass
+    load.window_replace(*args)
+    load.window_replace(*args)
+    return store.read(load.HEADERS, _schemas.INVOICE.struct())
+
+
+def append_load(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    store = TableStore(spark, new_workspace(spark, "append_load"))
+    store.adopt(load.HEADERS, f"{tables_dir.rstrip('/')}/raw_invoice.parquet")
+    units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of)
+    incoming = quality.loadable(units["invoice"]).drop("_page", "_position")
+    load.append_headers(store, incoming, "append-1")
+    load.append_headers(store, incoming, "append-2")
+    return store.read(load.HEADERS, _schemas.INVOICE.struct())
+
+
+def master_full_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    store = TableStore(spark, new_workspace(spark, "master_full_refresh"))
+    return load.master_full_refresh(store, w.list_pages, w.doc_fetches, run.run_ts,
+                                    run.age_as_of, "master-refresh")
+
+
+def validate_batch(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of)
+    store = TableStore(spark, new_workspace(spark, "validate_batch"))
+    path = store.stage("quarantine", quality.quarantine(units), "validate")
+    store.publish_full("quarantine", path, "validate")
+    return quality.validate_batch(units)
+
+
+def fact_sales(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    star = _star(spark, tables_dir, run)
+    store = TableStore(spark, new_workspace(spark, "fact_sales"))
+    path = store.stage("fact_sales", pipeline.fact_with_month(star), "fact", partitioned=True)
+    store.publish_full("fact_sales", path, "fact", partitioned=True)
+    return pipeline.read_fact(store)
+
+
+def mart_build(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    configure(spark)
+    store = TableStore(spark, new_workspace(spark, "mart_build"))
+    pipeline.adopt_raw(store, tables_dir, pipeline.STORED_NAME)
+    pipeline.build_marts(spark, store, run, "marts-1")
+    return pipeline.build_marts(spark, store, run, "marts-2")
+
+
+def fact_sales_month_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w, store = _stored_invoices(spark, tables_dir, "fact_sales_month_refresh")
+    pipeline.adopt_raw(store, tables_dir, ["raw_branch", "raw_warehouse", "raw_customer",
+                                           "raw_item"])
+    star = marts.Star(spark, pipeline.StoredRaw(store), run.run_ts, run.calendar_start,
+                      run.calendar_end)
+    path = store.stage("fact_sales", pipeline.fact_with_month(star), "fact-before", True)
+    store.publish_full("fact_sales", path, "fact-before", True)
+    result = load.window_replace(store, w.doc_fetches, run.window_start, run.window_end,
+                                 run.run_ts, run.age_as_of)
+    pipeline.refresh_fact_months(spark, store, result["months"], run, "fact-refresh")
+    return pipeline.read_fact(store)
