@@ -405,3 +405,53 @@ def fact_sales_month_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
                                  run.run_ts, run.age_as_of)
     pipeline.refresh_fact_months(spark, store, result["months"], run, "fact-refresh")
     return pipeline.read_fact(store)
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+from ledgerstar.streaming import late_arrival, latest_document
+
+
+def invoice_doc_stream_latest(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    configure(spark)
+    return latest_document.run_latest_documents(
+        spark, tables_dir, new_workspace(spark, "invoice_doc_stream_latest"),
+        "invoice_doc_fetches.parquet")
+
+
+def late_arrival_report(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    configure(spark)
+    return late_arrival.run_late_arrivals(spark, tables_dir,
+                                          new_workspace(spark, "late_arrival_report"),
+                                          "raw_invoice.parquet")
+
+
+# --- master data: hierarchy, change capture, history --------------------------------------
+
+from ledgerstar.operators import hierarchy, history
+
+
+def category_hierarchy(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return hierarchy.category_hierarchy(w.customer_category, w.item_category)
+
+
+def _incoming_customers(w: Warehouse, run: RunParams):
+    units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of)
+    return load.latest_per_key(quality.loadable(units["customer"]), _schemas.CUSTOMER)
+
+
+def master_change_capture(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    return history.master_change_capture(w.customer, _incoming_customers(w, run),
+                                         _schemas.CUSTOMER)
+
+
+def customer_scd2_history(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w = _raw(spark, tables_dir)
+    hist = history.scd2_history(w.customer, _incoming_customers(w, run), _schemas.CUSTOMER,
+                                run.run_ts)
+    store = TableStore(spark, new_workspace(spark, "customer_scd2_history"))
+    path = store.stage("customer_history", hist, "history")
+    store.publish_full("customer_history", path, "history")
+    return spark.read.parquet(path)
