@@ -182,13 +182,12 @@ def master_full_refresh(store: TableStore, pages: DataFrame, fetches: DataFrame,
     stats = []
     for spec in schemas.MASTER_TABLES:
         rows = latest_per_key(quality.loadable(masters[spec.entity]), spec)
-        path = store.stage(spec.name, rows, run_id)
+        path = store.stage(spec.stored, rows, run_id)
         stats.append((spec, path))
     for spec, path in stats:
-        store.publish_full(spec.name, path, run_id)
+        store.publish_full(spec.stored, path, run_id)
     store.publish_full("quarantine", qpath, run_id)
-    spark = pages.sparkSession
-    loaded = [store.read(spec.name, spec.struct()).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    loaded = [store.read(spec.stored, spec.struct()).agg(F.count(F.lit(1)).alias("rows_loaded"))
               .select(F.lit(spec.entity).alias("entity"), "rows_loaded")
               for spec, _ in stats]
     out = loaded[0]
@@ -196,7 +195,6 @@ def master_full_refresh(store: TableStore, pages: DataFrame, fetches: DataFrame,
         out = out.unionByName(part)
     quarantined = store.read("quarantine", q.schema).groupBy("entity") \
         .agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    del spark
     return out.join(quarantined, "entity", "left").select(
         "entity", F.col("rows_loaded").cast("bigint"),
         F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint").alias("rows_quarantined"))

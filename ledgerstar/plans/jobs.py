@@ -455,3 +455,52 @@ def customer_scd2_history(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     path = store.stage("customer_history", hist, "history")
     store.publish_full("customer_history", path, "history")
     return spark.read.parquet(path)
+
+
+# --- landing files and the BI store --------------------------------------------------------------
+
+from ledgerstar.sources import csv_landing, jdbc_store
+
+
+def csv_land_and_scan(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    items = _raw(spark, tables_dir).item
+    root = new_workspace(spark, "landing")
+    name = csv_landing.landing_name("item", run.window_start, run.window_end)
+    csv_landing.land_csv(items, root, name)
+    path = csv_landing.land_csv(items, root, name)  # landing again overwrites
+    return csv_landing.scan_csv(spark, path, _schemas.ITEM.struct())
+
+
+# An in-process database: visible only to this job's own JVM, no server.
+EMBEDDED_BI_STORE = "jdbc:derby:memory:ledgerstar_bi;create=true"
+EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def jdbc_publish(spark, tables_dir, run: RunParams = DEFAULT_RUN, url: str = EMBEDDED_BI_STORE,
+                 properties: dict | None = None):
+    props = properties or EMBEDDED_DRIVER
+    fact = fact_sales(spark, tables_dir, run)
+    jdbc_store.publish_jdbc(fact, url, "FACT_SALES", props, batch_size=500)
+    jdbc_store.publish_jdbc(fact, url, "FACT_SALES", props, batch_size=500)  # replaces, no copy
+    back = jdbc_store.read_jdbc(spark, url, "FACT_SALES", props)
+    return back.select(*[back[c].cast(t).alias(c) for c, t in fact.dtypes])
+
+
+def weekly_incremental_run(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    w, store = _stored_invoices(spark, tables_dir, "weekly_incremental_run")
+    pipeline.adopt_raw(store, tables_dir, ["raw_branch"])
+    return pipeline.weekly_run(spark, store, w.list_pages, w.doc_fetches, run)
+
+
+def historical_backfill(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    import datetime as dt
+
+    w = _raw(spark, tables_dir)
+    store = TableStore(spark, new_workspace(spark, "historical_backfill"))
+    backfill_run = RunParams(window_start=dt.date(2021, 1, 1), window_end=dt.date(2026, 12, 31),
+                             run_ts=run.run_ts, as_of=run.as_of, age_as_of=run.age_as_of)
+    first = pipeline.backfill(spark, store, lambda: w.list_pages, lambda: w.doc_fetches,
+                              backfill_run)
+    rows = first.collect()
+    pipeline.backfill(spark, store, lambda: w.list_pages, lambda: w.doc_fetches, backfill_run)
+    return spark.createDataFrame(rows, first.schema)

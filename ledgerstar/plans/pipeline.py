@@ -17,12 +17,7 @@ from ledgerstar.operators import load, marts
 from ledgerstar.sources.store import PART, TableStore, month_key
 
 DIMENSIONS = ("dim_branch", "dim_customer", "dim_item", "dim_warehouse", "dim_date")
-STORED_NAME = {  # raw table -> name in the store
-    "raw_branch": "branch", "raw_warehouse": "warehouse",
-    "raw_customer_category": "customer_category", "raw_item_category": "item_category",
-    "raw_customer": "customer", "raw_item": "item", "raw_invoice": "invoice",
-    "raw_invoice_detail": "invoice_detail",
-}
+STORED_NAME = {t.name: t.stored for t in schemas.RAW_TABLES}  # raw table -> name in a store
 
 
 class StoredRaw:
@@ -89,8 +84,7 @@ def read_fact(store: TableStore) -> DataFrame:
 def mart_counts(store: TableStore) -> DataFrame:
     counts = []
     for name in (*DIMENSIONS, "fact_sales"):
-        paths = [p for _, p in store.entries(name) if p]
-        df = store.spark.read.parquet(*paths)
+        df = read_any(store, name)
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("mart"), "row_count"))
     out = counts[0]
@@ -120,3 +114,111 @@ def adopt_raw(store: TableStore, source_dir: str, names) -> None:
 
     for name in names:
         store.adopt(STORED_NAME[name], table_path(source_dir, name))
+
+
+WEEKLY_TABLES = ("customer_category", "item_category", "warehouse", "customer", "item",
+                 "invoice", "invoice_detail", *DIMENSIONS, "fact_sales")
+
+
+RAW_OF_STORED = {v: k for k, v in STORED_NAME.items()}
+
+
+def read_any(store: TableStore, name: str) -> DataFrame:
+    """A stored table with its declared schema when it is a raw table."""
+    if name in RAW_OF_STORED:
+        return store.read(name, schemas.BY_NAME[RAW_OF_STORED[name]].struct())
+    if name == "fact_sales":
+        return read_fact(store)
+    return store.spark.read.parquet(*[p for _, p in store.entries(name) if p])
+
+
+def table_row_counts(store: TableStore, names) -> DataFrame:
+    counts = []
+    for name in names:
+        df = read_any(store, name)
+        counts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def weekly_run(spark: SparkSession, store: TableStore, pages: DataFrame, fetches: DataFrame,
+               run: RunParams) -> DataFrame:
+    """Master full refresh, invoice window replace, then a full mart rebuild.
+
+    Both extracts are read before anything is written, so an unreadable
+    extract changes no table.
+    """
+    pages.select("entity").limit(1).collect()
+    fetches.select("invoice_id").limit(1).collect()
+    run_id = f"weekly-{run.run_ts:%Y%m%d%H%M%S}"
+    load.master_full_refresh(store, pages, fetches, run.run_ts, run.age_as_of, run_id)
+    load.window_replace(store, fetches, run.window_start, run.window_end, run.run_ts,
+                        run.age_as_of)
+    build_marts(spark, store, run, run_id)
+    return table_row_counts(store, WEEKLY_TABLES)
+
+
+def date_slices(start: dt.date, end: dt.date, months: int = 1) -> list[tuple[dt.date, dt.date]]:
+    """Disjoint inclusive slices covering [start, end], ``months`` long each."""
+    slices = []
+    cur = start
+    while cur <= end:
+        y, m = divmod(cur.month - 1 + months, 12)
+        nxt = dt.date(cur.year + y, m + 1, 1)
+        last = min(end, nxt - dt.timedelta(days=1))
+        slices.append((cur, last))
+        cur = last + dt.timedelta(days=1)
+    return slices
+
+
+def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reader,
+             run: RunParams) -> DataFrame:
+    """Load every entity into its target on its own; one failing entity does
+    not stop the others.  Masters are replaced in full; invoices and lines are
+    appended by key, so a rerun loads no id twice.
+
+    ``pages_reader`` and ``fetches_reader`` return the extracts (and may raise).
+    """
+    from ledgerstar.operators import quality
+
+    results = []
+    run_id = f"backfill-{run.run_ts:%Y%m%d%H%M%S}"
+    units = None
+    for spec in schemas.MASTER_TABLES:
+        try:
+            pages = pages_reader()
+            units = quality.batch_units(pages, _empty_fetches(spark), run.run_ts, run.age_as_of)
+            rows = load.latest_per_key(quality.loadable(units[spec.entity]), spec)
+            path = store.stage(spec.stored, rows, f"{run_id}-{spec.entity}")
+            store.publish_full(spec.stored, path, f"{run_id}-{spec.entity}")
+            results.append((spec.entity, "loaded", store.read(spec.stored, spec.struct()).count()))
+        except Exception:  # the entity fails on its own
+            results.append((spec.entity, "failed", 0))
+    for entity, spec, key in (("invoice", schemas.INVOICE, "invoice_id"),
+                              ("invoiceDetail", schemas.INVOICE_DETAIL, "detail_id")):
+        name = STORED_NAME[spec.name]
+        try:
+            fetches = fetches_reader()
+            units = quality.batch_units(_empty_pages(spark), fetches, run.run_ts, run.age_as_of)
+            rows = quality.loadable(units[entity]).drop("_page", "_position") \
+                .dropDuplicates([key])
+            stored = store.read(name, spec.struct()).select(key)
+            fresh = rows.join(stored, key, "left_anti").withColumn(
+                PART, month_key("trans_date") if entity == "invoice" else F.lit(None).cast("string"))
+            path = store.stage(name, fresh.select(*spec.columns, PART), f"{run_id}-{entity}", True)
+            store.publish_append(name, path, f"{run_id}-{entity}")
+            results.append((entity, "loaded", store.read(name, spec.struct()).count()))
+        except Exception:
+            results.append((entity, "failed", 0))
+    return spark.createDataFrame(results, "entity string, status string, rows_loaded bigint")
+
+
+def _empty_pages(spark):
+    return spark.createDataFrame([], schemas.API_LIST_PAGES)
+
+
+def _empty_fetches(spark):
+    return spark.createDataFrame([], schemas.INVOICE_DOC_FETCHES)

@@ -64,6 +64,11 @@ class Table:
     key: str
     fields: tuple
 
+    @property
+    def stored(self) -> str:
+        """The table's name in a warehouse store (without the ``raw_`` prefix)."""
+        return self.name[4:] if self.name.startswith("raw_") else self.name
+
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.fields]
