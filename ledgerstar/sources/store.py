@@ -103,23 +103,28 @@ class TableStore:
     def stage(self, name: str, df: DataFrame, run_id: str, partitioned: bool = False) -> str:
         """Write a run's data folder (rerunning the same run rewrites it)."""
         path = self.data_dir(name, run_id)
-        writer = df.write.mode("overwrite")
         if partitioned:
-            writer = writer.partitionBy(PART)
-        writer.parquet(path)
+            # Cluster each month's rows into few tasks; AQE splits a large
+            # month over several tasks and merges small ones, so file counts
+            # stay proportional to data, not to months x tasks.
+            df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         return path
 
     def staged_parts(self, path: str) -> list[tuple[str | None, str]]:
         """(month, folder) of each partition folder of a staged partitioned write."""
         try:
-            found = self.spark.read.parquet(path).select(PART).distinct().collect()
+            files = self.spark.read.parquet(path).inputFiles()
         except Exception:  # nothing was written: an empty batch
             return []
-        out = []
-        for r in found:
-            value = r[0]
-            out.append((value, f"{path}/{PART}={_NULL if value is None else value}"))
-        return out
+        marker = f"/{PART}="
+        values = set()
+        for f in files:
+            at = f.rfind(marker)
+            if at >= 0:
+                values.add(f[at + len(marker):].split("/", 1)[0])
+        return [(None if v == _NULL else v, f"{path}/{PART}={v}") for v in sorted(values)]
 
     def publish_full(self, name: str, path: str, run_id: str, partitioned: bool = False) -> None:
         """Make a staged folder the whole table."""
