@@ -92,8 +92,7 @@ def test_master_flatten_matches_python_reading(spark, sf_mid, spec):
     got = jobs._flatten_master(spark, sf_mid, DEFAULT_RUN, spec).drop("extracted_at").collect()
     want = reference_rows(os.path.join(sf_mid, "api_list_pages.parquet"), spec)
     assert len(got) == len(want)
-    key = lambda r: tuple(str(x) for x in r)
-    got_rows = sorted((list(r) for r in got), key=key)
+    got_rows = sorted((list(r) for r in got), key=lambda r: tuple(str(x) for x in r))
     want_rows = sorted(want, key=lambda r: tuple(str(x) for x in r))
     # Align on the key, then compare every column the reference states.
     by_id = {}
