@@ -50,23 +50,30 @@ def flatten_master(pages: DataFrame, spec: Table, run_ts: dt.datetime,
 
 def flatten_invoice(fetches: DataFrame, run_ts: dt.datetime, age_as_of: dt.date) -> DataFrame:
     """One typed header row per chosen invoice document."""
-    docs = chosen_documents(fetches)
+    return invoice_headers(chosen_documents(fetches), run_ts, age_as_of)
+
+
+def invoice_headers(docs: DataFrame, run_ts: dt.datetime, age_as_of: dt.date) -> DataFrame:
+    """Typed header rows of chosen documents (``invoice_id, fetched_at, doc``)."""
     doc = F.col("doc")
     age = F.datediff(date_lit(age_as_of), J.day_first_date(doc, "transDate"))
     return docs.select(*typed_columns(doc, schemas.INVOICE, run_ts,
                                       {"invoice_age_days": age}))
 
 
-def _line_elements(fetches: DataFrame) -> DataFrame:
-    docs = chosen_documents(fetches)
+def _line_elements(fetches: DataFrame, docs: DataFrame | None = None) -> DataFrame:
+    if docs is None:
+        docs = chosen_documents(fetches)
     items = F.try_variant_get(F.col("doc"), "$.detailItem", "array<variant>")
     return docs.select("invoice_id", "doc", F.posexplode(items).alias("_pos", "line")) \
         .select("invoice_id", "doc", (F.col("_pos") + 1).cast("int").alias("position"), "line")
 
 
-def explode_invoice_lines(fetches: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """One typed line row per detailItem object of each chosen document."""
-    elems = _line_elements(fetches).where(J.is_object(F.col("line")))
+def explode_invoice_lines(fetches: DataFrame, run_ts: dt.datetime,
+                          docs: DataFrame | None = None) -> DataFrame:
+    """One typed line row per detailItem object of each chosen document
+    (``docs`` may pass the chosen documents when they are already at hand)."""
+    elems = _line_elements(fetches, docs).where(J.is_object(F.col("line")))
     doc = F.col("doc")
     return elems.select(*typed_columns(
         F.col("line"), schemas.INVOICE_DETAIL, run_ts,

@@ -51,10 +51,13 @@ def _replace_plan(store: TableStore, fetches: DataFrame, start: dt.date, end: dt
     """Incoming rows, failed ids, replaced ids and affected months."""
     stored_h = store.read(HEADERS, schemas.INVOICE.struct())
     stored_l = store.read(LINES, schemas.INVOICE_DETAIL.struct())
-    incoming_h = flatten.flatten_invoice(fetches, run_ts, age_as_of)
-    incoming_l = flatten.explode_invoice_lines(fetches, run_ts)
+    # The chosen documents feed headers, lines and the failed ids: parse and
+    # rank them once, and keep them in the shared checkpoint folder.
+    docs = chosen_documents(fetches).checkpoint(eager=True)
+    incoming_h = flatten.invoice_headers(docs, run_ts, age_as_of)
+    incoming_l = flatten.explode_invoice_lines(fetches, run_ts, docs)
     requested = fetches.select("invoice_id").distinct()
-    usable = chosen_documents(fetches).select("invoice_id")
+    usable = docs.select("invoice_id")
     failed = requested.join(usable, "invoice_id", "left_anti")
     incoming_ids = incoming_h.select("invoice_id").distinct()
     in_win = in_window(F.col("trans_date"), start, end)

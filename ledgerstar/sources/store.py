@@ -37,6 +37,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Current (version, entries, run_id) per table, as last read or
+        # published through this instance; a run is the tables' only writer.
+        self._current: dict[str, tuple[int, list, str | None]] = {}
 
     # --- manifest -------------------------------------------------------------
 
@@ -49,32 +52,30 @@ class TableStore:
         except Exception:  # no version published yet
             return None
 
+    def _state(self, name: str) -> tuple[int, list, str | None]:
+        if name not in self._current:
+            m = self._manifest(name)
+            rows = [] if m is None else \
+                m.where(F.col("version") == m.select(F.max("version")).scalar()).collect()
+            if rows:
+                self._current[name] = (rows[0].version, [(r.part, r.path) for r in rows],
+                                       rows[0].run_id)
+            else:
+                self._current[name] = (0, [], None)
+        return self._current[name]
+
     def entries(self, name: str) -> list[tuple[str, str]]:
         """(part, path) of the current version; empty if never published."""
-        m = self._manifest(name)
-        if m is None:
-            return []
-        top = m.agg(F.max("version")).first()[0]
-        if top is None:
-            return []
-        return [(r.part, r.path) for r in m.where(F.col("version") == top).collect()]
+        return list(self._state(name)[1])
 
     def version(self, name: str) -> int:
-        m = self._manifest(name)
-        if m is None:
-            return 0
-        return m.agg(F.max("version")).first()[0] or 0
+        return self._state(name)[0]
 
     def exists(self, name: str) -> bool:
         return self.version(name) > 0
 
     def published_by(self, name: str, run_id: str) -> bool:
-        m = self._manifest(name)
-        if m is None:
-            return False
-        top = self.version(name)
-        return m.where((F.col("version") == top) & (F.col("run_id") == run_id)).limit(1) \
-            .count() > 0
+        return self._state(name)[2] == run_id
 
     def _publish(self, name: str, entries: list[tuple[str, str]], run_id: str) -> None:
         version = self.version(name) + 1
@@ -83,14 +84,46 @@ class TableStore:
             rows = [(version, _ALL, "", run_id)]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append") \
             .parquet(self._manifest_dir(name))
+        self._current[name] = (version, [(part, path) for _, part, path, _ in rows], run_id)
 
     # --- reading ----------------------------------------------------------------
 
+    def _frames(self, name: str, schema: T.StructType, wanted: set | None) -> list[DataFrame]:
+        """One scan per data folder, pruned to the months that folder still
+        holds in the current version (and to ``wanted`` months, if given)."""
+        with_part = T.StructType(schema.fields + [T.StructField(PART, T.StringType())])
+        folders: dict[str, set] = {}
+        frames = []
+        for part, path in self.entries(name):
+            if not path:
+                continue
+            if part == _ALL:
+                if wanted is not None:
+                    raise ValueError(f"{name} is not partitioned by month")
+                frames.append(self.spark.read.schema(schema).parquet(path)
+                              .withColumn(PART, F.lit(None).cast("string")))
+                continue
+            folders.setdefault(path.rsplit(f"/{PART}=", 1)[0], set()).add(part)
+        for folder, parts in sorted(folders.items()):
+            keep = parts if wanted is None else parts & wanted
+            if not keep:
+                continue
+            months = sorted(p for p in keep if p != "NULL")
+            cond = F.col(PART).isin(months) if months else F.lit(False)
+            if "NULL" in keep:
+                cond = cond | F.col(PART).isNull()
+            frames.append(self.spark.read.schema(with_part).option("basePath", folder)
+                          .parquet(folder).where(cond))
+        return frames
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        paths = [p for _, p in self.entries(name) if p]
-        if not paths:
+        frames = self._frames(name, schema, None)
+        if not frames:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select(*schema.fieldNames())
 
     def parts(self, name: str) -> set:
         return {part for part, _ in self.entries(name)}
@@ -150,22 +183,9 @@ class TableStore:
                       + [(_key(v), p) for v, p in self.staged_parts(path)], run_id)
 
     def read_parts(self, name: str, schema: T.StructType, months: set) -> DataFrame:
-        """Rows of the given months only, with their ``load_month`` column.
-
-        Only the folders of those months are scanned.  The table must be
-        partitioned (no unpartitioned folder may be current).
-        """
-        wanted = {_key(m) for m in months}
-        frames = []
-        for part, path in self.entries(name):
-            if not path:
-                continue
-            if part == _ALL:
-                raise ValueError(f"{name} is not partitioned by month")
-            if part in wanted:
-                value = None if part == "NULL" else part
-                frames.append(self.spark.read.schema(schema).parquet(path)
-                              .withColumn(PART, F.lit(value).cast("string")))
+        """Rows of the given months only, with their ``load_month`` column;
+        only those months' folders are scanned."""
+        frames = self._frames(name, schema, {_key(m) for m in months})
         if not frames:
             return self.spark.createDataFrame(
                 [], T.StructType(schema.fields + [T.StructField(PART, T.StringType())]))
