@@ -135,36 +135,14 @@ FROM raw_invoice
 def global_line_ids(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Gapless line numbers 1..N in (invoice_id, seq, detail_id) order.
 
-    A single global window would sort every line in one task.  Instead the
-    lines are range-partitioned on the sort key and sorted within each
-    partition; a line's number is its position in its partition plus the
-    number of lines in all earlier partitions.  The numbered partitions are
-    checkpointed, so the per-partition counts and the positions come from the
-    same materialised split even if an executor is lost.
+    A single global window would sort every line in one task; the numbering is
+    spread over all tasks instead (see ``ledgerstar.operators.ranking``).
     """
+    from ledgerstar.operators.ranking import row_numbers
+
     order = [F.col("invoice_id").asc(), F.col("seq").asc_nulls_first(), F.col("detail_id").asc()]
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = lines.select("detail_id", "invoice_id", "seq") \
-        .repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    positioned = ranged.select(
-        "detail_id",
-        F.spark_partition_id().alias("part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
-    # monotonically_increasing_id is (partition << 33) + position in partition.
-    positioned = positioned.withColumn(
-        "pos", F.col("_mid") - F.shiftleft(F.col("part").cast("bigint"), 33))
-    counts = positioned.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
-
-    offsets = counts.select(
-        "part",
-        (F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("offset"))
-    # One row per partition: a broadcast of a size bounded by the partition count.
-    return positioned.join(F.broadcast(offsets), "part").select(
-        "detail_id",
-        (F.coalesce(F.col("offset"), F.lit(0)) + F.col("pos") + 1).cast("bigint").alias("line_no"))
+    numbered = row_numbers(spark, lines.select("detail_id", "invoice_id", "seq"), order, "line_no")
+    return numbered.select("detail_id", "line_no")
 
 
 GLOBAL_LINE_IDS_SQL = """

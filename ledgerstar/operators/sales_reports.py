@@ -129,13 +129,19 @@ SELECT year, month, item_rank, item_id, sales_amount FROM r WHERE item_rank <= 1
 """
 
 
-def customer_rank_in_branch(lines: DataFrame, headers: DataFrame, year: int = 2026) -> DataFrame:
-    """Customers of each branch ranked by net sales in ``year`` (1, 1, 3 on ties)."""
+def customer_rank_in_branch(spark: SparkSession, lines: DataFrame, headers: DataFrame,
+                            year: int = 2026) -> DataFrame:
+    """Customers of each branch ranked by net sales in ``year`` (1, 1, 3 on ties).
+
+    The ranking is spread over all tasks by range partitioning, so a branch
+    holding most customers is not sorted in one task.
+    """
+    from ledgerstar.operators.ranking import rank_desc_within
+
     j = lines_with_dates(lines, headers, ["sales_amount"], ["branch_id", "customer_id"],
                          (F.year("trans_date") == year) & F.col("customer_id").isNotNull())
     per = j.groupBy("branch_id", "customer_id").agg(zero_sum("sales_amount").alias("sales_amount"))
-    w = Window.partitionBy("branch_id").orderBy(F.col("sales_amount").desc())
-    return per.withColumn("sales_rank", F.rank().over(w).cast("int"))
+    return rank_desc_within(spark, per, "branch_id", "sales_amount", "sales_rank")
 
 
 CUSTOMER_RANK_IN_BRANCH_SQL = """

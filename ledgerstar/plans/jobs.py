@@ -186,7 +186,7 @@ def top_items_by_month(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 def customer_rank_in_branch(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     w = _raw(spark, tables_dir)
-    return sales_reports.customer_rank_in_branch(w.invoice_detail, w.invoice, 2026)
+    return sales_reports.customer_rank_in_branch(spark, w.invoice_detail, w.invoice, 2026)
 
 
 def warehouse_monthly_volume(spark, tables_dir, run: RunParams = DEFAULT_RUN):

@@ -150,3 +150,14 @@ def test_stream_equals_batch_choice(spark, sf_mid, tmp_path):
     _same(got, want)
     # A restart with the same checkpoint neither loses nor repeats state.
     _same(run_latest_documents(spark, src, ws), want)
+
+
+def test_rank_with_ties_and_null_groups(spark):
+    from ledgerstar.operators.ranking import rank_desc_within
+
+    # Made-up amounts: ties inside a group, a NULL group, a group of one.
+    rows = [(1, 10, 5.0), (1, 11, 7.0), (1, 12, 7.0), (1, 13, 1.0), (None, 20, 3.0),
+            (None, 21, 3.0), (2, 30, 0.0)]
+    df = spark.createDataFrame(rows, "g bigint, c bigint, v double").repartition(4)
+    got = {r.c: r.rank for r in rank_desc_within(spark, df, "g", "v").collect()}
+    assert got == {11: 1, 12: 1, 10: 3, 13: 4, 20: 1, 21: 1, 30: 1}
