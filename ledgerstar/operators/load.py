@@ -178,8 +178,9 @@ def master_full_refresh(store: TableStore, pages: DataFrame, fetches: DataFrame,
     Returns rows loaded and quarantined per entity; quarantined units are
     written to the ``quarantine`` table with their reason and source record.
     """
-    units = quality.batch_units(pages, fetches, run_ts, age_as_of)
-    masters = {s.entity: units[s.entity] for s in schemas.MASTER_TABLES}
+    entities = [s.entity for s in schemas.MASTER_TABLES]
+    masters = quality.classify_all(
+        quality.batch_units(pages, fetches, run_ts, age_as_of, entities))
     q = quality.quarantine(masters)
     qpath = store.stage("quarantine", q, run_id)
     stats = []

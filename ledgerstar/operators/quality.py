@@ -39,18 +39,23 @@ class Units:
 
 
 def batch_units(pages: DataFrame, fetches: DataFrame, run_ts: dt.datetime,
-                age_as_of: dt.date) -> dict[str, Units]:
-    """All seven entities of an extract as typed units with their sources."""
+                age_as_of: dt.date, entities=BATCH_ENTITIES) -> dict[str, Units]:
+    """Entities of an extract (all seven by default) as typed units with their
+    sources; only the requested entities are built."""
     from ledgerstar.functions.dates import date_lit
 
     out = {}
     for spec in schemas.MASTER_TABLES:
+        if spec.entity not in entities:
+            continue
         recs = list_records(pages, spec.entity)
         rec = F.col("rec")
         out[spec.entity] = Units(spec, recs.select(
             rec.alias("src"), J.is_object(rec).alias("is_obj"),
             F.col("page").alias("_page"), F.col("position").alias("_position"),
             *typed_columns(rec, spec, run_ts)))
+    if "invoice" not in entities and "invoiceDetail" not in entities:
+        return out
     docs = chosen_documents(fetches)
     doc = F.col("doc")
     age = F.datediff(date_lit(age_as_of), J.day_first_date(doc, "transDate"))
@@ -67,7 +72,7 @@ def batch_units(pages: DataFrame, fetches: DataFrame, run_ts: dt.datetime,
         *typed_columns(line, schemas.INVOICE_DETAIL, run_ts,
                        {"invoice_id": J.integer(doc, "id"),
                         "invoice_number": J.text(doc, "number")})))
-    return out
+    return {e: u for e, u in out.items() if e in entities}
 
 
 def violations(u: Units) -> Column:
@@ -149,11 +154,29 @@ def classify(u: Units) -> DataFrame:
     return u.rows.withColumn("reason", reason)
 
 
+def classify_all(units: dict[str, Units], materialize: bool = True) -> dict[str, Units]:
+    """Every entity's units with their reason column, computed once.
+
+    Quarantine, loadable rows and counts all read the classified units; with
+    ``materialize`` they are checkpointed in the shared folder, so parsing,
+    typing and checking run once however many consumers follow.
+    """
+    out = {}
+    for entity, u in units.items():
+        c = classify(u)
+        out[entity] = Units(u.spec, c.checkpoint(eager=True) if materialize else c)
+    return out
+
+
+def _classified(u: Units) -> DataFrame:
+    return u.rows if "reason" in u.rows.columns else classify(u)
+
+
 def validate_batch(units: dict[str, Units]) -> DataFrame:
     """Quarantined units per entity and reason."""
     parts = []
     for entity, u in units.items():
-        parts.append(classify(u).where(F.col("reason").isNotNull())
+        parts.append(_classified(u).where(F.col("reason").isNotNull())
                      .groupBy("reason").agg(F.count(F.lit(1)).alias("units"))
                      .select(F.lit(entity).alias("entity"), "reason", "units"))
     return _union(parts)
@@ -163,7 +186,7 @@ def quarantine(units: dict[str, Units]) -> DataFrame:
     """The quarantined units themselves: entity, reason, key and source JSON."""
     parts = []
     for entity, u in units.items():
-        parts.append(classify(u).where(F.col("reason").isNotNull()).select(
+        parts.append(_classified(u).where(F.col("reason").isNotNull()).select(
             F.lit(entity).alias("entity"), "reason",
             F.col(u.spec.key).cast("bigint").alias("key"), "_page", "_position",
             F.to_json("src").alias("source")))
@@ -172,8 +195,8 @@ def quarantine(units: dict[str, Units]) -> DataFrame:
 
 def loadable(u: Units) -> DataFrame:
     """The rows of one entity that pass every check, with their trace columns."""
-    return classify(u).where(F.col("reason").isNull()).select(*u.spec.columns, "_page",
-                                                               "_position")
+    return _classified(u).where(F.col("reason").isNull()).select(*u.spec.columns, "_page",
+                                                                  "_position")
 
 
 def apply_defaults(df: DataFrame, spec: Table, run_ts: dt.datetime) -> DataFrame:

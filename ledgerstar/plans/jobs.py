@@ -354,7 +354,8 @@ def append_load(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     w = _raw(spark, tables_dir)
     store = TableStore(spark, new_workspace(spark, "append_load"))
     store.adopt(load.HEADERS, f"{tables_dir.rstrip('/')}/raw_invoice.parquet")
-    units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of)
+    units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of,
+                                ["invoice"])
     incoming = quality.loadable(units["invoice"]).drop("_page", "_position")
     load.append_headers(store, incoming, "append-1")
     load.append_headers(store, incoming, "append-2")
@@ -370,7 +371,8 @@ def master_full_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 def validate_batch(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     w = _raw(spark, tables_dir)
-    units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of)
+    units = quality.classify_all(
+        quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of))
     store = TableStore(spark, new_workspace(spark, "validate_batch"))
     path = store.stage("quarantine", quality.quarantine(units), "validate")
     store.publish_full("quarantine", path, "validate")
@@ -437,7 +439,8 @@ def category_hierarchy(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def _incoming_customers(w: Warehouse, run: RunParams):
-    units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of)
+    units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of,
+                                ["customer"])
     return load.latest_per_key(quality.loadable(units["customer"]), _schemas.CUSTOMER)
 
 

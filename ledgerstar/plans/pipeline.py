@@ -190,7 +190,8 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
     for spec in schemas.MASTER_TABLES:
         try:
             pages = pages_reader()
-            units = quality.batch_units(pages, _empty_fetches(spark), run.run_ts, run.age_as_of)
+            units = quality.batch_units(pages, _empty_fetches(spark), run.run_ts, run.age_as_of,
+                                        [spec.entity])
             rows = load.latest_per_key(quality.loadable(units[spec.entity]), spec)
             path = store.stage(spec.stored, rows, f"{run_id}-{spec.entity}")
             store.publish_full(spec.stored, path, f"{run_id}-{spec.entity}")
@@ -202,7 +203,8 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
         name = STORED_NAME[spec.name]
         try:
             fetches = fetches_reader()
-            units = quality.batch_units(_empty_pages(spark), fetches, run.run_ts, run.age_as_of)
+            units = quality.batch_units(_empty_pages(spark), fetches, run.run_ts, run.age_as_of,
+                                        [entity])
             rows = quality.loadable(units[entity]).drop("_page", "_position") \
                 .dropDuplicates([key])
             stored = store.read(name, spec.struct()).select(key)
