@@ -186,3 +186,95 @@ def bounds_violations(folder):
                 if f.path and walk(src, f.path) is not None and v is None:
                     out.append((entity, row[spec.key], f.name, "not_typed"))
     return out
+
+
+def list_rejects(folder):
+    out = []
+    for p in pq.read_table(f"{folder}/api_list_pages.parquet").to_pylist():
+        body = loads(p["body"])
+        d = body.get("d") if isinstance(body, dict) else None
+        for i, rec in enumerate(d if isinstance(d, list) else [], start=1):
+            if not isinstance(rec, dict):
+                out.append(("list", p["entity"], p["page"], i, "not_object"))
+    return out
+
+
+def reject_split(folder):
+    out = list_rejects(folder)
+    for r in pq.read_table(f"{folder}/invoice_doc_fetches.parquet").to_pylist():
+        if r["http_status"] != 200:
+            out.append(("detail", "invoice", r["invoice_id"], None, "fetch_failed"))
+            continue
+        doc = loads(r["body"])
+        if not isinstance(doc, dict) or typed(doc.get("id"), "bigint") is None:
+            out.append(("detail", "invoice", r["invoice_id"], None, "bad_json"))
+    for invoice_id, (_, doc) in chosen_documents(folder).items():
+        items = doc.get("detailItem")
+        for i, e in enumerate(items if isinstance(items, list) else [], start=1):
+            if not isinstance(e, dict):
+                out.append(("detail", "invoiceDetail", invoice_id, i, "not_object"))
+    return out
+
+
+def listing_window(folder):
+    best, counts = {}, {}
+    for p in pq.read_table(f"{folder}/api_list_pages.parquet").to_pylist():
+        if p["entity"] != "salesInvoice":
+            continue
+        body = loads(p["body"])
+        d = body.get("d") if isinstance(body, dict) else None
+        for i, rec in enumerate(d if isinstance(d, list) else [], start=1):
+            if not isinstance(rec, dict):
+                continue
+            invoice_id = typed(rec.get("id"), "bigint")
+            if invoice_id is None:
+                continue
+            counts[invoice_id] = counts.get(invoice_id, 0) + 1
+            at = (p["page"], i)
+            if invoice_id not in best or at > best[invoice_id][0]:
+                best[invoice_id] = (at, typed(rec.get("number"), "string"),
+                                    typed(rec.get("transDate"), "date"))
+    return [(k, v[1], v[2], counts[k]) for k, v in best.items()]
+
+
+def fetch_status(folder):
+    out = {}
+    for r in pq.read_table(f"{folder}/invoice_doc_fetches.parquet").to_pylist():
+        doc = loads(r["body"]) if r["http_status"] == 200 else None
+        usable = isinstance(doc, dict) and typed(doc.get("id"), "bigint") is not None
+        s = out.setdefault(r["invoice_id"], [0, 0, None, None, False])
+        s[0] += 1
+        s[1] += r["http_status"] != 200
+        if s[3] is None or (r["fetched_at"], r["http_status"]) > (s[3], s[2]):
+            s[2], s[3] = r["http_status"], r["fetched_at"]
+        s[4] = s[4] or usable
+    return [(k, *v) for k, v in out.items()]
+
+
+def hierarchy(rows_by_kind):
+    """rows_by_kind: {kind: [(id, name, parent_name)]} -> result tuples."""
+    out = []
+    for kind, rows in rows_by_kind.items():
+        by_name = {}
+        for i, n, _ in rows:
+            by_name[n] = min(i, by_name.get(n, i))
+        parent = {i: by_name.get(p) if p is not None else None for i, _, p in rows}
+        name = {}
+        for i, n, _ in rows:
+            name.setdefault(i, n)
+        for i, n, _ in rows:
+            seen, chain, cur = {i}, [n], i
+            cycle = False
+            while parent.get(cur) is not None:
+                nxt = parent[cur]
+                if nxt in seen:
+                    cycle = True
+                    break
+                seen.add(nxt)
+                chain.append(name[nxt])
+                cur = nxt
+            if cycle:
+                out.append((kind, i, n, None, None, None, True))
+            else:
+                out.append((kind, i, n, chain[-1], len(chain) - 1, tuple(reversed(chain)), False))
+    return out
