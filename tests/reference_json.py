@@ -278,3 +278,61 @@ def hierarchy(rows_by_kind):
             else:
                 out.append((kind, i, n, chain[-1], len(chain) - 1, tuple(reversed(chain)), False))
     return out
+
+
+def classify_units(folder):
+    """(entity, reason or None, row, page, position) per unit, first reason first."""
+    units = []
+    for spec in schemas.MASTER_TABLES:
+        for p in pq.read_table(f"{folder}/api_list_pages.parquet").to_pylist():
+            if p["entity"] != spec.entity:
+                continue
+            body = loads(p["body"])
+            d = body.get("d") if isinstance(body, dict) else None
+            for i, rec in enumerate(d if isinstance(d, list) else [], start=1):
+                if not isinstance(rec, dict):
+                    units.append((spec.entity, "not_object", None, p["page"], i))
+                    continue
+                row = row_of(rec, spec)
+                units.append((spec.entity, _reason(rec, row, spec), row, p["page"], i))
+    for _, doc in chosen_documents(folder).values():
+        td = typed(doc.get("transDate"), "date")
+        row = row_of(doc, schemas.INVOICE,
+                     {"invoice_age_days": (AGE_AS_OF - td).days if td else None})
+        units.append(("invoice", _reason(doc, row, schemas.INVOICE), row, None, None))
+        items = doc.get("detailItem")
+        for i, e in enumerate(items if isinstance(items, list) else [], start=1):
+            if not isinstance(e, dict):
+                units.append(("invoiceDetail", "not_object", None, None, i))
+                continue
+            row = row_of(e, schemas.INVOICE_DETAIL, {
+                "invoice_id": typed(doc.get("id"), "bigint"),
+                "invoice_number": typed(doc.get("number"), "string")})
+            units.append(("invoiceDetail", _reason(e, row, schemas.INVOICE_DETAIL), row, None, i))
+    return units
+
+
+def _reason(src, row, spec):
+    if any(row[c] is None for c in spec.required):
+        return "null_required"
+    too_long = not_typed = False
+    for f in spec.fields:
+        v = row[f.name]
+        if f.dtype == "string" and f.max_len is not None and v is not None and len(v) > f.max_len:
+            too_long = True
+        if f.path and walk(src, f.path) is not None and v is None:
+            not_typed = True
+    return "too_long" if too_long else "not_typed" if not_typed else None
+
+
+def refreshed_master(folder, spec):
+    """The table a full refresh loads: valid rows, one per id, the row from the
+    highest page and later position winning."""
+    best = {}
+    for entity, reason, row, page, pos in classify_units(folder):
+        if entity != spec.entity or reason is not None:
+            continue
+        key = row[spec.key]
+        if key not in best or (page, pos) > best[key][0]:
+            best[key] = ((page, pos), row)
+    return [row for _, row in best.values()]
