@@ -57,3 +57,32 @@ def rank_desc_within(spark: SparkSession, df: DataFrame, group: str, value: str,
     out = located.join(ties, located[group].eqNullSafe(ties["_tg"])
                        & located[value].eqNullSafe(ties["_tv"]))
     return out.select(*[located[c] for c in df.columns], F.col(name).cast("int").alias(name))
+
+
+def running_total_within(spark: SparkSession, df: DataFrame, group: str, order: list[str],
+                         value: str, total: str = "running_total",
+                         position: str = "seq_no") -> DataFrame:
+    """Running sum of ``value`` and 1-based position within each ``group`` in
+    ``order`` (ties broken by the order columns, which should be unique).
+
+    The rows are range-partitioned on (group, order) over all tasks; each task
+    holds one chunk of a group, so the window runs per (group, chunk) and the
+    totals of earlier chunks are added from a table of one row per chunk.
+    """
+    cols = [F.col(group).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
+    p = _positioned(spark, df, cols)
+    in_chunk = Window.partitionBy(group, "_part").orderBy(*[F.col(c).asc_nulls_first()
+                                                            for c in order]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    p = p.select("*", F.sum(value).over(in_chunk).alias("_run"),
+                 F.count(F.lit(1)).over(in_chunk).alias("_cnt"))
+    chunks = p.groupBy(F.col(group).alias("_g"), F.col("_part").alias("_cp")).agg(
+        F.sum(value).alias("_csum"), F.count(F.lit(1)).alias("_cn"))
+    before = Window.partitionBy("_g").orderBy("_cp").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("_g", "_cp",
+                           F.coalesce(F.sum("_csum").over(before), F.lit(0)).alias("_off_sum"),
+                           F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_off_n"))
+    out = p.join(chunks, p[group].eqNullSafe(chunks["_g"]) & (p["_part"] == chunks["_cp"]))
+    return out.select(*[p[c] for c in df.columns],
+                      (F.col("_off_sum") + F.col("_run")).alias(total),
+                      (F.col("_off_n") + F.col("_cnt")).cast("bigint").alias(position))

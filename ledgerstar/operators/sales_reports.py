@@ -27,33 +27,23 @@ def lines_with_dates(lines: DataFrame, headers: DataFrame, line_cols: list[str],
     return lines.select("invoice_id", *line_cols).join(h, "invoice_id")
 
 
-def running_customer_balance(headers: DataFrame) -> DataFrame:
+def running_customer_balance(spark: SparkSession, headers: DataFrame) -> DataFrame:
     """Per customer, in (trans_date, invoice_id) order: the running total of
-    invoiced amounts and the position of each invoice.
+    invoiced amounts (NULL counts as 0) and the position of each invoice.
 
-    The window runs per (customer, day), which bounds its partitions even for a
-    customer holding a large share of the invoices; the totals of all earlier
-    days come from a small per-(customer, day) table and its own running sum.
+    The running sum is computed over range-partitioned chunks (see
+    ``ledgerstar.operators.ranking``), so a customer holding a large share of
+    the invoices is spread over many tasks.
     """
+    from ledgerstar.operators.ranking import running_total_within
+
     h = headers.where(F.col("customer_id").isNotNull() & F.col("trans_date").isNotNull()) \
         .select("customer_id", "invoice_id", "trans_date", "total_amount",
                 F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(38,6)").alias("_amt"))
-    day = Window.partitionBy("customer_id", "trans_date").orderBy("invoice_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = h.select("*", F.sum("_amt").over(day).alias("_day_run"),
-                      F.count(F.lit(1)).over(day).alias("_day_pos"))
-    per_day = h.groupBy("customer_id", "trans_date").agg(
-        F.sum("_amt").alias("_day_sum"), F.count(F.lit(1)).alias("_day_n"))
-    before = Window.partitionBy("customer_id").orderBy("trans_date") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        "customer_id", "trans_date",
-        F.coalesce(F.sum("_day_sum").over(before), F.lit(0)).alias("_off_sum"),
-        F.coalesce(F.sum("_day_n").over(before), F.lit(0)).alias("_off_n"))
-    return within.join(offsets, ["customer_id", "trans_date"]).select(
-        "customer_id", "invoice_id", "trans_date", "total_amount",
-        (F.col("_off_sum") + F.col("_day_run")).cast("decimal(38,6)").alias("running_total"),
-        (F.col("_off_n") + F.col("_day_pos")).cast("bigint").alias("seq_no"))
+    out = running_total_within(spark, h, "customer_id", ["trans_date", "invoice_id"], "_amt")
+    return out.select("customer_id", "invoice_id", "trans_date", "total_amount",
+                      F.col("running_total").cast("decimal(38,6)").alias("running_total"),
+                      "seq_no")
 
 
 RUNNING_CUSTOMER_BALANCE_SQL = """

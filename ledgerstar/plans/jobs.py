@@ -171,7 +171,7 @@ def discount_by_category(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def running_customer_balance(spark, tables_dir, run: RunParams = DEFAULT_RUN):
-    return sales_reports.running_customer_balance(_raw(spark, tables_dir).invoice)
+    return sales_reports.running_customer_balance(spark, _raw(spark, tables_dir).invoice)
 
 
 def year_over_year_item_sales(spark, tables_dir, run: RunParams = DEFAULT_RUN):

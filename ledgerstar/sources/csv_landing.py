@@ -27,6 +27,11 @@ _OPTIONS = {
 }
 
 
+# On read, an unquoted empty field (a NULL) is first turned into this NUL
+# character and then into NULL, while a quoted empty field stays "".
+_NULL_ON_READ = "\u0000"
+
+
 def landing_name(entity: str, start: dt.date, end: dt.date | None = None) -> str:
     """``<entity>_<yyyyMMdd>`` or ``<entity>_<yyyyMMdd>_<yyyyMMdd>``."""
     name = f"{entity}_{start:%Y%m%d}"
@@ -38,7 +43,7 @@ def land_csv(df: DataFrame, landing_root: str, name: str) -> str:
     path = f"{landing_root.rstrip('/')}/{name}"
     df.write.mode("overwrite").options(**_OPTIONS) \
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
-        .option("quoteAll", "true").option("emptyValue", '""') \
+        .option("nullValue", "").option("emptyValue", '""') \
         .csv(path)
     return path
 
@@ -48,5 +53,5 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**_OPTIONS).schema(schema) \
         .option("multiLine", "true").option("mode", "FAILFAST") \
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
-        .option("nullValue", "").option("emptyValue", "") \
+        .option("nullValue", _NULL_ON_READ).option("emptyValue", "") \
         .csv(path)

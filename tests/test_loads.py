@@ -161,3 +161,39 @@ def test_rank_with_ties_and_null_groups(spark):
     df = spark.createDataFrame(rows, "g bigint, c bigint, v double").repartition(4)
     got = {r.c: r.rank for r in rank_desc_within(spark, df, "g", "v").collect()}
     assert got == {11: 1, 12: 1, 10: 3, 13: 4, 20: 1, 21: 1, 30: 1}
+
+
+def test_running_total_over_a_hot_group(spark):
+    from ledgerstar.operators.ranking import running_total_within
+
+    # Made-up rows: group 1 holds nearly everything, group NULL and 2 a few.
+    rows = [(1, i, float(i % 7)) for i in range(500)] + [(2, 1, 1.0), (None, 1, 2.0),
+                                                        (None, 2, 3.0)]
+    df = spark.createDataFrame(rows, "g bigint, o bigint, v double").repartition(7)
+    got = {(r.g, r.o): (r.running_total, r.seq_no)
+           for r in running_total_within(spark, df, "g", ["o"], "v").collect()}
+    acc = 0.0
+    for i in range(500):
+        acc += float(i % 7)
+        assert got[(1, i)] == (acc, i + 1)
+    assert got[(2, 1)] == (1.0, 1) and got[(None, 1)] == (2.0, 1) and got[(None, 2)] == (5.0, 2)
+
+
+def test_csv_edge_values_round_trip(spark):
+    from ledgerstar.sources.csv_landing import land_csv, scan_csv
+
+    # Made-up item rows with the awkward values a landing must keep.
+    schema = schemas.ITEM.struct()
+    base = {f.name: None for f in schemas.ITEM.fields}
+    texts = ["NA", "null", "", "  spaced  ", 'say "hi", ok', "line1\r\nline2", "Ñandú çafé",
+             "0079200860345", "\\N"]
+    rows = []
+    for i, t in enumerate(texts):
+        r = dict(base, id=i, name=t, item_type="SERVICE", notes=t, item_no=None)
+        rows.append(tuple(r[f.name] for f in schemas.ITEM.fields))
+    df = spark.createDataFrame(rows, schema)
+    root = new_workspace(spark, "csv-edges")
+    back = scan_csv(spark, land_csv(df, root, "item_20261201_20261231"), schema)
+    _same(back, df)
+    empty = scan_csv(spark, land_csv(df.limit(0), root, "item_empty"), schema)
+    assert empty.count() == 0 and empty.columns == df.columns
