@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerstar import schemas
 from ledgerstar.functions.dates import in_window
@@ -26,6 +27,10 @@ HEADERS = "invoice"
 LINES = "invoice_detail"
 
 
+_REFUSED = T.StructType([T.StructField("invoice_id", T.LongType()),
+                         T.StructField("reason", T.StringType())])
+
+
 class RunStopped(RuntimeError):
     """Raised when a run is stopped on purpose at a given step."""
 
@@ -132,6 +137,16 @@ def window_replace(store: TableStore, fetches: DataFrame, start: dt.date, end: d
         store.stage(LINES, lines_out, run_id, partitioned=True)
         store.stage(HEADERS, new_h.select(*schemas.INVOICE.columns, PART), run_id,
                     partitioned=True)
+        # The run's report: ids whose fetch failed (their stored rows are kept)
+        # and every rejected fetch or line element.
+        report = plan["failed"].select(F.lit("failed_fetch").alias("kind"),
+                                       F.col("invoice_id").alias("ref"),
+                                       F.lit(None).cast("int").alias("position"))
+        rejects = flatten.reject_split(fetches.sparkSession.createDataFrame(
+            [], schemas.API_LIST_PAGES), fetches).where(F.col("source") == "detail")
+        report = report.unionByName(rejects.select(F.col("reason").alias("kind"),
+                                                   "ref", "position"))
+        store.publish_full("window_report", store.stage("window_report", report, run_id), run_id)
         detail = ",".join("NULL" if m is None else m for m in sorted(months, key=str))
         journal.mark(run_id, "staged", detail)
     else:
@@ -154,10 +169,13 @@ def append_headers(store: TableStore, incoming: DataFrame, run_id: str) -> DataF
     stored_ids = store.read(HEADERS, schemas.INVOICE.struct()).select("invoice_id")
     fresh = incoming.join(stored_ids, "invoice_id", "left_anti")
     refused = incoming.join(stored_ids, "invoice_id", "left_semi")
+    report = store.stage("append_refused", refused.select(
+        "invoice_id", F.lit("already_stored").alias("reason")), run_id)
+    store.publish_full("append_refused", report, run_id)
     path = store.stage(HEADERS, fresh.withColumn(PART, month_key("trans_date"))
                        .select(*schemas.INVOICE.columns, PART), run_id, partitioned=True)
     store.publish_append(HEADERS, path, run_id)
-    return refused
+    return store.read("append_refused", _REFUSED)
 
 
 def latest_per_key(rows: DataFrame, spec) -> DataFrame:
@@ -202,3 +220,19 @@ def master_full_refresh(store: TableStore, pages: DataFrame, fetches: DataFrame,
     return out.join(quarantined, "entity", "left").select(
         "entity", F.col("rows_loaded").cast("bigint"),
         F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint").alias("rows_quarantined"))
+
+
+def sync_stored_totals(store: TableStore, run_id: str) -> DataFrame:
+    """Recompute the stored headers' totals from their lines and publish the
+    updated header table (every month is rewritten)."""
+    from ledgerstar.operators import billing
+
+    headers = store.read(HEADERS, schemas.INVOICE.struct())
+    lines = store.read(LINES, schemas.INVOICE_DETAIL.struct())
+    synced = billing.sync_header_totals(headers, billing.invoice_totals(lines))
+    updated = headers.drop("sub_total", "total_amount", "outstanding") \
+        .join(synced.drop("status"), "invoice_id") \
+        .select(*schemas.INVOICE.columns).withColumn(PART, month_key("trans_date"))
+    path = store.stage(HEADERS, updated, run_id, partitioned=True)
+    store.publish_full(HEADERS, path, run_id, partitioned=True)
+    return store.read(HEADERS, schemas.INVOICE.struct())

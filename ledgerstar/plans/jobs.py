@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.config import DEFAULT_RUN, RunParams, configure
-from ledgerstar.operators import billing, integrity, sales_reports, star_reports
-from ledgerstar.operators import marts
+from ledgerstar import schemas as _schemas
+from ledgerstar.config import DEFAULT_RUN, RunParams, configure, new_workspace
+from ledgerstar.operators import (billing, flatten, hierarchy, history, integrity, listing, load,
+                                  marts, quality, sales_reports, star_reports)
 from ledgerstar.operators.marts import Star
+from ledgerstar.plans import pipeline
+from ledgerstar.sources import csv_landing, detail_fetches, jdbc_store, list_pages
+from ledgerstar.sources.store import TableStore
 from ledgerstar.sources.tables import Warehouse
+from ledgerstar.streaming import late_arrival, latest_document
 
 
 def _star(spark: SparkSession, tables_dir: str, run: RunParams) -> Star:
@@ -63,12 +68,21 @@ def fact_unresolved_keys(spark: SparkSession, tables_dir: str,
 # --- billing checks and receivables ------------------------------------------------
 
 
-
 def _raw(spark: SparkSession, tables_dir: str) -> Warehouse:
     configure(spark)
     return Warehouse(spark, tables_dir)
 
 
+def sync_header_totals(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Header totals recomputed from their lines, written back to the stored
+    header table; returns the updated amounts."""
+    w = _raw(spark, tables_dir)
+    store = TableStore(spark, new_workspace(spark, "sync_header_totals"))
+    load.import_invoices(store, w.invoice, w.invoice_detail)
+    return load.sync_stored_totals(store, "sync").select(
+        "invoice_id", "status", "sub_total", "total_amount", "outstanding")
+
+
 def invoice_totals(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     return billing.invoice_totals(_raw(spark, tables_dir).invoice_detail)
 
@@ -223,10 +237,6 @@ def invoice_value_quantiles(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 # --- extracts: list pages and detail fetches ---------------------------------------------
 
-from ledgerstar import schemas as _schemas
-from ledgerstar.operators import flatten, listing, quality
-from ledgerstar.sources import detail_fetches, list_pages
-
 
 def paged_scan(spark, tables_dir, run: RunParams = DEFAULT_RUN, entity: str = "customer"):
     return list_pages.paged_scan(_raw(spark, tables_dir).list_pages, entity)
@@ -265,8 +275,13 @@ def explode_invoice_lines(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def reject_split(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Rejected units, written with their reasons; good rows flow on unchanged."""
     w = _raw(spark, tables_dir)
-    return flatten.reject_split(w.list_pages, w.doc_fetches)
+    store = TableStore(spark, new_workspace(spark, "reject_split"))
+    path = store.stage("rejects", flatten.reject_split(w.list_pages, w.doc_fetches), "rejects")
+    store.publish_full("rejects", path, "rejects")
+    return spark.read.schema("source string, entity string, ref bigint, position int, "
+                             "reason string").parquet(path)
 
 
 def invoice_listing_window(spark, tables_dir, run: RunParams = DEFAULT_RUN):
@@ -306,11 +321,6 @@ def apply_defaults(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 # --- loads and end-to-end runs --------------------------------------------------------------
 
-from ledgerstar.config import new_workspace
-from ledgerstar.operators import load
-from ledgerstar.plans import pipeline
-from ledgerstar.sources.store import PART, TableStore
-
 
 def _stored_invoices(spark, tables_dir, name):
     w = _raw(spark, tables_dir)
@@ -411,8 +421,6 @@ def fact_sales_month_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 # --- streaming --------------------------------------------------------------------------------
 
-from ledgerstar.streaming import late_arrival, latest_document
-
 
 def invoice_doc_stream_latest(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     configure(spark)
@@ -430,8 +438,6 @@ def late_arrival_report(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 # --- master data: hierarchy, change capture, history --------------------------------------
 
-from ledgerstar.operators import hierarchy, history
-
 
 def category_hierarchy(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     w = _raw(spark, tables_dir)
@@ -462,8 +468,6 @@ def customer_scd2_history(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 # --- landing files and the BI store --------------------------------------------------------------
 
-from ledgerstar.sources import csv_landing, jdbc_store
-
 
 def csv_land_and_scan(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     items = _raw(spark, tables_dir).item

@@ -175,7 +175,7 @@ def date_slices(start: dt.date, end: dt.date, months: int = 1) -> list[tuple[dt.
 
 
 def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reader,
-             run: RunParams) -> DataFrame:
+             run: RunParams, slice_months: int = 36) -> DataFrame:
     """Load every entity into its target on its own; one failing entity does
     not stop the others.  Masters are replaced in full; invoices and lines are
     appended by key, so a rerun loads no id twice.
@@ -198,20 +198,37 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
             results.append((spec.entity, "loaded", store.read(spec.stored, spec.struct()).count()))
         except Exception:  # the entity fails on its own
             results.append((spec.entity, "failed", 0))
+    # Invoices and their lines load slice by slice (disjoint date slices of
+    # the range, then one slice for documents dated outside it or undated),
+    # each slice appended by key, so a rerun or an overlapping run loads no id
+    # twice.
+    slices = date_slices(run.window_start, run.window_end, months=slice_months)
     for entity, spec, key in (("invoice", schemas.INVOICE, "invoice_id"),
                               ("invoiceDetail", schemas.INVOICE_DETAIL, "detail_id")):
         name = STORED_NAME[spec.name]
         try:
             fetches = fetches_reader()
             units = quality.batch_units(_empty_pages(spark), fetches, run.run_ts, run.age_as_of,
-                                        [entity])
+                                        ["invoice", entity])
+            heads = quality.loadable(units["invoice"]).select(
+                "invoice_id", F.col("trans_date").alias("_date"))
             rows = quality.loadable(units[entity]).drop("_page", "_position") \
                 .dropDuplicates([key])
-            stored = store.read(name, spec.struct()).select(key)
-            fresh = rows.join(stored, key, "left_anti").withColumn(
-                PART, month_key("trans_date") if entity == "invoice" else F.lit(None).cast("string"))
-            path = store.stage(name, fresh.select(*spec.columns, PART), f"{run_id}-{entity}", True)
-            store.publish_append(name, path, f"{run_id}-{entity}")
+            if entity == "invoiceDetail":
+                rows = rows.join(heads.dropDuplicates(["invoice_id"]), "invoice_id", "left")
+            else:
+                rows = rows.withColumn("_date", F.col("trans_date"))
+            rows = rows.checkpoint(eager=True)
+            month = F.date_format("_date", "yyyy-MM")
+            in_range = F.col("_date").between(run.window_start, run.window_end)
+            for n, (a, b) in enumerate([*slices, (None, None)]):
+                part = rows.where(F.col("_date").between(a, b)) if a is not None \
+                    else rows.where(~F.coalesce(in_range, F.lit(False)))
+                stored = store.read(name, spec.struct()).select(key)
+                fresh = part.join(stored, key, "left_anti").withColumn(PART, month)
+                slice_id = f"{run_id}-{entity}-{n}"
+                path = store.stage(name, fresh.select(*spec.columns, PART), slice_id, True)
+                store.publish_append(name, path, slice_id)
             results.append((entity, "loaded", store.read(name, spec.struct()).count()))
         except Exception:
             results.append((entity, "failed", 0))

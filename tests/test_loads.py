@@ -197,3 +197,7 @@ def test_csv_edge_values_round_trip(spark):
     _same(back, df)
     empty = scan_csv(spark, land_csv(df.limit(0), root, "item_empty"), schema)
     assert empty.count() == 0 and empty.columns == df.columns
+
+
+def test_jdbc_publish_reads_back_the_fact(spark, sf_small):
+    _same(jobs.jdbc_publish(spark, sf_small), jobs.fact_sales(spark, sf_small))

@@ -10,6 +10,7 @@ from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     ("invoice_totals", billing.INVOICE_TOTALS_SQL),
+    ("sync_header_totals", billing.SYNC_HEADER_TOTALS_SQL),
     ("header_line_reconciliation", billing.HEADER_LINE_RECONCILIATION_SQL),
     ("line_amount_check", billing.LINE_AMOUNT_CHECK_SQL),
     ("due_date_check", billing.DUE_DATE_CHECK_SQL),
