@@ -49,3 +49,17 @@ def outstanding_for_status(status: Column, total: Column, partial_share: str = "
         .otherwise(total)
         .cast("decimal(22,6)")
     )
+
+
+def line_pricing(quantity: Column, price: Column, discount: Column) -> tuple[Column, Column]:
+    """(gross, net) of a line: gross = quantity * price and net = gross * (1 -
+    discount), each computed exactly from the inputs and rounded half-up to 6
+    places once, so 0.001225 x 0.001225 at 10% off nets 0.000001."""
+    q = quantity.cast("decimal(22,6)")
+    p = price.cast("decimal(22,6)")
+    keep = (F.lit(1) - discount.cast("decimal(9,6)")).cast("decimal(9,6)")
+    gross = F.round(q.cast("decimal(38,12)") * p.cast("decimal(38,12)"), 6)
+    # quantity and price below 10^13 keep the three-way product exact before rounding.
+    exact = q.cast("decimal(19,6)") * p.cast("decimal(19,6)")
+    net = F.round(exact.cast("decimal(38,12)") * keep.cast("decimal(10,6)"), 6)
+    return gross.cast("decimal(22,6)"), net.cast("decimal(22,6)")

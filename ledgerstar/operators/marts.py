@@ -231,6 +231,12 @@ class Star:
         self.stg_invoice = staging.stg_invoice(raw.invoice)
         self.stg_invoice_detail = staging.stg_invoice_detail(raw.invoice_detail)
 
+    def staging(self) -> dict:
+        """The staged tables by view name (lazy projections of the raw tables)."""
+        return {"stg_branch": self.stg_branch, "stg_customer": self.stg_customer,
+                "stg_item": self.stg_item, "stg_warehouse": self.stg_warehouse,
+                "stg_invoice": self.stg_invoice, "stg_invoice_detail": self.stg_invoice_detail}
+
     def dim_branch(self):
         return dim_branch(self.stg_branch)
 

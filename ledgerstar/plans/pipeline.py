@@ -49,6 +49,9 @@ def build_marts(spark: SparkSession, store: TableStore, run: RunParams, run_id:
     """Rebuild the five dimensions and the fact in full from the stored raw
     tables; each mart is replaced in full.  Returns each mart's row count."""
     star = marts.Star(spark, StoredRaw(store), run.run_ts, run.calendar_start, run.calendar_end)
+    # Staging is exposed as views, as BI and ad-hoc SQL expect to find it.
+    for view, df in star.staging().items():
+        df.createOrReplaceTempView(view)
     staged = []
     for name in DIMENSIONS:
         staged.append((name, store.stage(name, getattr(star, name)(), run_id), False))
