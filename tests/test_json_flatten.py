@@ -58,7 +58,7 @@ def _typed(value, dtype):
     raise AssertionError(dtype)
 
 
-def reference_rows(pages_path, spec):
+def python_rows(pages_path, spec):
     table = pq.read_table(pages_path).to_pylist()
     out = []
     for row in table:
@@ -90,11 +90,11 @@ def reference_rows(pages_path, spec):
 @pytest.mark.parametrize("spec", schemas.MASTER_TABLES, ids=lambda s: s.entity)
 def test_master_flatten_matches_python_reading(spark, sf_mid, spec):
     got = jobs._flatten_master(spark, sf_mid, DEFAULT_RUN, spec).drop("extracted_at").collect()
-    want = reference_rows(os.path.join(sf_mid, "api_list_pages.parquet"), spec)
+    want = python_rows(os.path.join(sf_mid, "api_list_pages.parquet"), spec)
     assert len(got) == len(want)
     got_rows = sorted((list(r) for r in got), key=lambda r: tuple(str(x) for x in r))
     want_rows = sorted(want, key=lambda r: tuple(str(x) for x in r))
-    # Align on the key, then compare every column the reference states.
+    # Align on the key, then compare every column the Python reading states.
     by_id = {}
     for r in got_rows:
         by_id.setdefault(r[0], []).append(r)

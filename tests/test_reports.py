@@ -1,4 +1,4 @@
-"""Reports over the stored tables against their reference SQL (DuckDB)."""
+"""Reports over the stored tables against their SQL statements run in DuckDB."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, folder, name, sql):
+def test_matches_sql(spark, folder, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), sql)
 
 
