@@ -62,3 +62,35 @@ def test_surrogate_key_text(spark):
                                 surrogate_key(F.lit(dt.date(2025, 10, 3))).alias("b")).first()
     assert row.a == "c4ca4238a0b923820dcc509a6f75849b"
     assert row.b == "bf0a083522c6ac734d3d28c942c78670"
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def any_folder(request, data_root):
+    import os
+
+    return os.path.join(data_root, request.param)
+
+
+def test_fact_sales_written_matches_sql(spark, any_folder):
+    assert_same(jobs.fact_sales(spark, any_folder), duck(any_folder), marts.FACT_SALES_SQL)
+
+
+def test_late_arrival_stream_matches_sql(spark, any_folder):
+    from ledgerstar.streaming import late_arrival
+
+    assert_same(jobs.late_arrival_report(spark, any_folder), duck(any_folder),
+                late_arrival.LATE_ARRIVAL_REPORT_SQL)
+
+
+def test_mart_build_counts(spark, sf_mid, con):
+    got = {r.mart: r.row_count for r in jobs.mart_build(spark, sf_mid).collect()}
+    want = {
+        "dim_branch": con.execute("SELECT count(*) FROM raw_branch").fetchone()[0],
+        "dim_customer": con.execute("SELECT count(*) FROM raw_customer").fetchone()[0],
+        "dim_item": con.execute("SELECT count(*) FROM raw_item").fetchone()[0],
+        "dim_warehouse": con.execute("SELECT count(*) FROM raw_warehouse").fetchone()[0],
+        "dim_date": 36888,
+        "fact_sales": con.execute("SELECT count(*) FROM raw_invoice_detail l JOIN raw_invoice h "
+                                  "USING (invoice_id)").fetchone()[0],
+    }
+    assert got == want
