@@ -62,11 +62,6 @@ def build_marts(spark: SparkSession, store: TableStore, run: RunParams, run_id:
     return mart_counts(store)
 
 
-def read_mart(store: TableStore, name: str) -> DataFrame:
-    return store.spark.read.parquet(*[p for _, p in store.entries(name) if p]) \
-        if any(p for _, p in store.entries(name)) else None
-
-
 def fact_schema(spark: SparkSession):
     from pyspark.sql import types as T
 

@@ -84,9 +84,6 @@ class Table:
             [T.StructField(f.name, spark_type(f.dtype), True) for f in self.fields]
         )
 
-    def ddl(self) -> str:
-        return ", ".join(f"{f.name} {f.dtype}" for f in self.fields)
-
     @property
     def required(self) -> list[str]:
         return [f.name for f in self.fields if f.required and f.name != "extracted_at"]

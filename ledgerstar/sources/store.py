@@ -74,9 +74,6 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.version(name) > 0
 
-    def published_by(self, name: str, run_id: str) -> bool:
-        return self._state(name)[2] == run_id
-
     def _publish(self, name: str, entries: list[tuple[str, str]], run_id: str) -> None:
         version = self.version(name) + 1
         rows = [(version, part, path, run_id) for part, path in entries]
