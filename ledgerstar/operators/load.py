@@ -25,6 +25,8 @@ from ledgerstar.sources.store import PART, Journal, TableStore, month_key
 
 HEADERS = "invoice"
 LINES = "invoice_detail"
+HEADER_ORDER = ("invoice_id",)
+LINE_ORDER = ("invoice_id", "detail_id")
 
 
 _REFUSED = T.StructType([T.StructField("invoice_id", T.LongType()),
@@ -41,8 +43,10 @@ def import_invoices(store: TableStore, headers: DataFrame, lines: DataFrame,
     h = headers.withColumn(PART, month_key("trans_date"))
     months = h.select("invoice_id", F.col(PART).alias("_m")).dropDuplicates(["invoice_id"])
     ln = lines.join(months, "invoice_id", "left").withColumnRenamed("_m", PART)
-    lpath = store.stage(LINES, ln.select(*schemas.INVOICE_DETAIL.columns, PART), run_id, True)
-    hpath = store.stage(HEADERS, h.select(*schemas.INVOICE.columns, PART), run_id, True)
+    lpath = store.stage(LINES, ln.select(*schemas.INVOICE_DETAIL.columns, PART), run_id, True,
+                        LINE_ORDER)
+    hpath = store.stage(HEADERS, h.select(*schemas.INVOICE.columns, PART), run_id, True,
+                        HEADER_ORDER)
     store.publish_full(LINES, lpath, run_id, True)
     store.publish_full(HEADERS, hpath, run_id, True)
 
@@ -134,9 +138,9 @@ def window_replace(store: TableStore, fetches: DataFrame, start: dt.date, end: d
         new_l = plan["incoming_l"].join(in_months, "invoice_id", "left") \
             .withColumnRenamed("_m", PART)
         lines_out = kept_l.unionByName(new_l.select(*kept_l.columns))
-        store.stage(LINES, lines_out, run_id, partitioned=True)
+        store.stage(LINES, lines_out, run_id, partitioned=True, sort_by=LINE_ORDER)
         store.stage(HEADERS, new_h.select(*schemas.INVOICE.columns, PART), run_id,
-                    partitioned=True)
+                    partitioned=True, sort_by=HEADER_ORDER)
         # The run's report: ids whose fetch failed (their stored rows are kept)
         # and every rejected fetch or line element.
         report = plan["failed"].select(F.lit("failed_fetch").alias("kind"),

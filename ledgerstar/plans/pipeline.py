@@ -55,8 +55,8 @@ def build_marts(spark: SparkSession, store: TableStore, run: RunParams, run_id:
     staged = []
     for name in DIMENSIONS:
         staged.append((name, store.stage(name, getattr(star, name)(), run_id), False))
-    staged.append(("fact_sales", store.stage("fact_sales", fact_with_month(star), run_id, True),
-                   True))
+    staged.append(("fact_sales", store.stage("fact_sales", fact_with_month(star), run_id, True,
+                                             ("detail_nk",)), True))
     for name, path, partitioned in staged:
         store.publish_full(name, path, run_id, partitioned)
     return mart_counts(store)
@@ -102,7 +102,8 @@ def refresh_fact_months(spark: SparkSession, store: TableStore, months: set, run
             return super().raw(name)
 
     star = marts.Star(spark, _Months(store), run.run_ts, run.calendar_start, run.calendar_end)
-    path = store.stage("fact_sales", fact_with_month(star), run_id, partitioned=True)
+    path = store.stage("fact_sales", fact_with_month(star), run_id, partitioned=True,
+                       sort_by=("detail_nk",))
     store.publish_parts("fact_sales", path, months, run_id)
 
 

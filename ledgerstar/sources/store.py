@@ -130,14 +130,21 @@ class TableStore:
     def data_dir(self, name: str, run_id: str) -> str:
         return f"{self.root}/{name}/data/{run_id}"
 
-    def stage(self, name: str, df: DataFrame, run_id: str, partitioned: bool = False) -> str:
-        """Write a run's data folder (rerunning the same run rewrites it)."""
+    def stage(self, name: str, df: DataFrame, run_id: str, partitioned: bool = False,
+              sort_by: tuple = ()) -> str:
+        """Write a run's data folder (rerunning the same run rewrites it).
+
+        ``sort_by`` orders rows within each month's files, so Parquet min/max
+        statistics can skip row groups on lookups by those columns.
+        """
         path = self.data_dir(name, run_id)
         if partitioned:
             # Cluster each month's rows into few tasks; AQE splits a large
             # month over several tasks and merges small ones, so file counts
-            # stay proportional to data, not to months x tasks.
-            df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+            # stay proportional to data, not to months x tasks.  The writer
+            # sorts by month anyway, so sorting by (month, key) costs no more.
+            df.hint("rebalance", PART).sortWithinPartitions(PART, *sort_by) \
+                .write.mode("overwrite").partitionBy(PART).parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
         return path
