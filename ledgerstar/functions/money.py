@@ -33,10 +33,10 @@ def zero_sum(c: Column | str) -> Column:
 
 def discount_rate(gross: Column, net: Column) -> Column:
     """1 - net / gross, half-up to 6 places; NULL when either is NULL or gross is 0."""
-    ratio = F.try_divide(net.cast("decimal(38,6)"), gross.cast("decimal(38,6)"))
-    return F.when(gross != 0, F.round(F.lit(1).cast("decimal(38,6)") - ratio, 6)).cast(
-        "decimal(38,6)"
-    )
+    # decimal(22,6) / decimal(22,6) keeps 16 places, so the one rounding below
+    # is the only one that matters.
+    ratio = F.try_divide(net.cast("decimal(22,6)"), gross.cast("decimal(22,6)"))
+    return F.when(gross != 0, F.round(F.lit(1) - ratio, 6)).cast("decimal(38,6)")
 
 
 def outstanding_for_status(status: Column, total: Column, partial_share: str = "0.35") -> Column:
