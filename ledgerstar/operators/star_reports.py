@@ -129,3 +129,27 @@ FROM (
   UNION ALL SELECT 'warehouse_id', count(*) FILTER (WHERE ok_warehouse IS NOT TRUE),
          count(*) FILTER (WHERE warehouse_id IS NULL) FROM f)
 """
+
+
+def sales_by_root_category_month(fact: DataFrame, dim_date: DataFrame, dim_item: DataFrame,
+                                 item_tree: DataFrame) -> DataFrame:
+    """Lines and net sales per year, month and root item category.
+
+    Items name their category; the category's tree (``item_tree``: rows of
+    the category hierarchy for items) gives its root.  A name shared by
+    several categories resolves to the smallest id, an unknown name, a cycle or
+    an unresolved item key to a NULL root.
+    """
+    pre = fact.groupBy("inv_date_id", "item_id").agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum("sales_amount").alias("sales_amount"))
+    roots = item_tree.groupBy(F.col("name").alias("_cat")) \
+        .agg(F.min_by("root_name", "id").alias("root_category"))
+    items = dim_item.select(F.col("id").alias("_item_id"), "item_category_name") \
+        .dropDuplicates(["_item_id"]) \
+        .join(roots, F.col("item_category_name") == F.col("_cat"), "left")
+    joined = (pre.join(F.broadcast(_date_attrs(dim_date)),
+                       pre["inv_date_id"] == F.col("_date_id"), "left")
+              .join(items, pre["item_id"] == F.col("_item_id"), "left"))
+    return joined.groupBy("year", "month", "root_category").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        exact_sum("sales_amount").alias("sales_amount"))

@@ -511,3 +511,12 @@ def historical_backfill(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     rows = first.collect()
     pipeline.backfill(spark, store, lambda: w.list_pages, lambda: w.doc_fetches, backfill_run)
     return spark.createDataFrame(rows, first.schema)
+
+
+def sales_by_root_category_month(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    star = _star(spark, tables_dir, run)
+    w = Warehouse(spark, tables_dir)
+    tree = hierarchy.category_hierarchy(w.customer_category, w.item_category) \
+        .where("kind = 'item'")
+    return star_reports.sales_by_root_category_month(star.fact_sales(), star.dim_date(),
+                                                     star.dim_item(), tree)

@@ -64,3 +64,34 @@ def test_customer_history_is_consistent(spark, sf_mid):
         for v in versions:
             assert v.is_current == (v.valid_to is None)
             assert v.valid_to is None or v.valid_from < v.valid_to
+
+
+def test_sales_by_root_category_month(spark, sf_mid):
+    import duckdb
+
+    from ledgerstar.operators.marts import FACT_SALES_SQL, DIM_DATE_SQL
+
+    rows = {}
+    for kind, table in (("customer", "raw_customer_category"), ("item", "raw_item_category")):
+        rows[kind] = [(r["id"], r["name"], r["parent_name"])
+                      for r in pq.read_table(f"{sf_mid}/{table}.parquet").to_pylist()]
+    tree = [r for r in ref.hierarchy(rows) if r[0] == "item"]
+    root_of = {}
+    for _, cid, name, root, *_ in sorted(tree, key=lambda r: r[1]):
+        root_of.setdefault(name, root)
+    con = duckdb.connect()
+    for t in ("raw_invoice", "raw_invoice_detail", "raw_item", "raw_customer", "raw_branch",
+              "raw_warehouse"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_mid}/{t}.parquet')")
+    con.execute("CREATE TABLE roots(name VARCHAR, root VARCHAR)")
+    con.executemany("INSERT INTO roots VALUES (?, ?)", list(root_of.items()))
+    want = con.execute(f"""
+        WITH f AS ({FACT_SALES_SQL}), d AS ({DIM_DATE_SQL}),
+        i AS (SELECT md5(CAST(id AS VARCHAR)) AS id, any_value(item_category_name) AS cat
+              FROM raw_item GROUP BY 1)
+        SELECT CAST(d.year AS INTEGER), CAST(d.month AS INTEGER), r.root,
+               count(*), CAST(sum(f.sales_amount) AS DECIMAL(38,6))
+        FROM f LEFT JOIN d ON f.inv_date_id = d.id LEFT JOIN i ON f.item_id = i.id
+        LEFT JOIN roots r ON r.name = i.cat GROUP BY 1, 2, 3""").fetchall()
+    got = [tuple(r) for r in jobs.sales_by_root_category_month(spark, sf_mid).collect()]
+    assert Counter(got) == Counter(want)
