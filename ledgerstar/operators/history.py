@@ -44,27 +44,61 @@ def master_change_capture(stored: DataFrame, incoming: DataFrame, spec: Table) -
 
 
 HISTORY_COLUMNS = ("name", "category_name", "branch_id")
+VERSION_COLUMNS = ("version", "valid_from", "valid_to", "is_current")
 
 
-def scd2_history(stored: DataFrame, incoming: DataFrame, spec: Table,
-                 refreshed_at: dt.datetime) -> DataFrame:
-    """Customer versions with validity intervals after one refresh.
+def scd2_start(stored: DataFrame, spec: Table) -> DataFrame:
+    """Initial history: every stored row is version 1, valid from its
+    extraction time and still open."""
+    return stored.select(*spec.columns, F.lit(1).alias("version"),
+                         F.col("extracted_at").alias("valid_from"),
+                         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                         F.lit(True).alias("is_current"))
+
+
+def scd2_apply(history: DataFrame, incoming: DataFrame, spec: Table,
+               refreshed_at: dt.datetime) -> DataFrame:
+    """Apply one refresh to a type-2 history of full rows.
 
-    Stored rows are version 1, valid from their extraction time.  An update
-    closes it at the refresh time and opens version 2; an insert opens version
-    1 at the refresh time; a delete closes the stored version.
+    The current versions are compared with the extract: an update closes the
+    current version at the refresh time and opens the next one; an insert (a
+    new id, or one that returns after a delete) opens the next version number;
+    a delete closes the current version.  Unchanged ids and closed versions
+    are kept as they are.
     """
-    ch = master_changes(stored, incoming, spec)
     at = ts_lit(refreshed_at)
-    old_v = ch.where(F.col("old").isNotNull()).select(
-        "id", F.lit(1).alias("version"),
-        *[F.col(f"old.{c}").alias(c) for c in HISTORY_COLUMNS],
-        F.col("old.extracted_at").alias("valid_from"),
-        F.when(F.col("change").isin("update", "delete"), at).alias("valid_to"))
-    new_v = ch.where(F.col("change").isin("insert", "update")).select(
-        "id", F.when(F.col("change") == "update", 2).otherwise(1).alias("version"),
-        *[F.col(f"new.{c}").alias(c) for c in HISTORY_COLUMNS],
-        at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    out = old_v.unionByName(new_v)
-    return out.select("id", F.col("version").cast("int"), *HISTORY_COLUMNS, "valid_from",
-                      "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    current = history.where("is_current").select(*spec.columns)
+    ch = master_changes(current, incoming, spec)
+    closing = ch.where(F.col("change").isin("update", "delete")) \
+        .select(F.col("id").alias("_close_id"), F.lit(True).alias("_close"))
+    key = spec.key
+    kept = history.join(closing, (F.col(key) == F.col("_close_id")) & F.col("is_current"),
+                        "left")
+    kept = kept.select(
+        *spec.columns, "version", "valid_from",
+        F.when(F.col("_close").isNotNull(), at).otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("is_current") & F.col("_close").isNull()).alias("is_current"))
+    top = history.groupBy(F.col(key).alias("_top_id")).agg(F.max("version").alias("_top"))
+    opened = ch.where(F.col("change").isin("insert", "update")) \
+        .select("id", *[F.col(f"new.{c}").alias(c) for c in spec.columns if c != key]) \
+        .withColumnRenamed("id", key) \
+        .join(top, F.col(key) == F.col("_top_id"), "left") \
+        .select(*spec.columns,
+                (F.coalesce(F.col("_top"), F.lit(0)) + 1).cast("int").alias("version"),
+                at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                F.lit(True).alias("is_current"))
+    return kept.unionByName(opened)
+
+
+def scd2_view(history: DataFrame, spec: Table) -> DataFrame:
+    """The published projection: key, version, the tracked attributes and the
+    validity interval."""
+    return history.select(F.col(spec.key).alias("id"), F.col("version").cast("int"),
+                          *HISTORY_COLUMNS, "valid_from", "valid_to", "is_current")
+
+
+def scd2_history(stored: DataFrame, incoming: DataFrame, spec: Table,
+                 refreshed_at: dt.datetime) -> DataFrame:
+    """Customer versions with validity intervals after one refresh of the
+    stored master."""
+    return scd2_view(scd2_apply(scd2_start(stored, spec), incoming, spec, refreshed_at), spec)

@@ -95,3 +95,31 @@ def test_sales_by_root_category_month(spark, sf_mid):
         LEFT JOIN roots r ON r.name = i.cat GROUP BY 1, 2, 3""").fetchall()
     got = [tuple(r) for r in jobs.sales_by_root_category_month(spark, sf_mid).collect()]
     assert Counter(got) == Counter(want)
+
+
+def test_history_over_several_refreshes(spark):
+    import datetime as dt
+
+    from ledgerstar.operators import history
+
+    spec = schemas.CUSTOMER_CATEGORY  # a small table stands in for any master
+    t0, t1, t2 = (dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 1))
+    cols = "id bigint, name string, default_category boolean, parent_name string, " \
+           "extracted_at timestamp_ntz"
+    # Made-up snapshots: 2 changes then comes back; 3 is deleted; 4 appears.
+    s0 = spark.createDataFrame([(1, "a", None, None, t0), (2, "b", None, None, t0),
+                                (3, "c", None, None, t0)], cols)
+    s1 = spark.createDataFrame([(1, "a", None, None, t1), (2, "B", None, None, t1),
+                                (4, "d", None, None, t1)], cols)
+    s2 = spark.createDataFrame([(1, "a", None, None, t2), (2, "b", None, None, t2),
+                                (3, "c", None, None, t2), (4, "d", None, None, t2)], cols)
+    h = history.scd2_apply(history.scd2_start(s0, spec), s1, spec, t1)
+    h = history.scd2_apply(h, s2, spec, t2)
+    got = sorted((r.id, r.version, r.name, r.valid_from, r.valid_to, r.is_current)
+                 for r in h.collect())
+    assert got == [
+        (1, 1, "a", t0, None, True),
+        (2, 1, "b", t0, t1, False), (2, 2, "B", t1, t2, False), (2, 3, "b", t2, None, True),
+        (3, 1, "c", t0, t1, False), (3, 2, "c", t2, None, True),
+        (4, 1, "d", t1, None, True),
+    ]
