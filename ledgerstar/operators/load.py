@@ -205,20 +205,17 @@ def master_full_refresh(store: TableStore, pages: DataFrame, fetches: DataFrame,
         quality.batch_units(pages, fetches, run_ts, age_as_of, entities))
     q = quality.quarantine(masters)
     qpath = store.stage("quarantine", q, run_id)
-    stats = []
+    staged = []
     for spec in schemas.MASTER_TABLES:
         rows = latest_per_key(quality.loadable(masters[spec.entity]), spec)
         path = store.stage(spec.stored, rows, run_id)
-        stats.append((spec, path))
-    for spec, path in stats:
+        staged.append((spec, path, store.written[spec.stored]))
+    for spec, path, _ in staged:
         store.publish_full(spec.stored, path, run_id)
     store.publish_full("quarantine", qpath, run_id)
-    loaded = [store.read(spec.stored, spec.struct()).agg(F.count(F.lit(1)).alias("rows_loaded"))
-              .select(F.lit(spec.entity).alias("entity"), "rows_loaded")
-              for spec, _ in stats]
-    out = loaded[0]
-    for part in loaded[1:]:
-        out = out.unionByName(part)
+    spark = pages.sparkSession
+    out = spark.createDataFrame([(spec.entity, n) for spec, _, n in staged],
+                                "entity string, rows_loaded bigint")
     quarantined = store.read("quarantine", q.schema).groupBy("entity") \
         .agg(F.count(F.lit(1)).alias("rows_quarantined"))
     return out.join(quarantined, "entity", "left").select(

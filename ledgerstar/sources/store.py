@@ -16,10 +16,14 @@ place; they stop being read once a newer version is published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 PART = "load_month"
 _ALL = "*"  # the manifest part value of an unpartitioned folder
 _NULL = "__HIVE_DEFAULT_PARTITION__"
@@ -40,6 +44,8 @@ class TableStore:
         # Current (version, entries, run_id) per table, as last read or
         # published through this instance; a run is the tables' only writer.
         self._current: dict[str, tuple[int, list, str | None]] = {}
+        # Rows written by the last staging of each table, counted while writing.
+        self.written: dict[str, int] = {}
 
     # --- manifest -------------------------------------------------------------
 
@@ -138,6 +144,8 @@ class TableStore:
         statistics can skip row groups on lookups by those columns.
         """
         path = self.data_dir(name, run_id)
+        seen = Observation(f"{name}-{run_id}")
+        df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if partitioned:
             # Cluster each month's rows into few tasks; AQE splits a large
             # month over several tasks and merges small ones, so file counts
@@ -147,6 +155,8 @@ class TableStore:
                 .write.mode("overwrite").partitionBy(PART).parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
+        self.written[name] = seen.get["rows"]
+        log.info("staged %s rows of %s for run %s", self.written[name], name, run_id)
         return path
 
     def staged_parts(self, path: str) -> list[tuple[str | None, str]]:
