@@ -155,10 +155,21 @@ class TableStore:
                 .write.mode("overwrite").partitionBy(PART).parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
-        self.written[name] = seen.get["rows"]
+        self.written[name] = self._observed_rows(seen, path, partitioned)
         log.info("staged %s rows of %s for run %s", self.written[name], name, run_id)
         return path
 
+    def _observed_rows(self, seen: Observation, path: str, partitioned: bool) -> int:
+        """Rows counted while writing; an empty write may report no metrics,
+        in which case the written folder is counted (it is then tiny)."""
+        try:
+            return int(seen.get["rows"])
+        except Exception:
+            try:
+                return self.spark.read.parquet(path).count()
+            except Exception:  # nothing written at all
+                return 0
+
     def staged_parts(self, path: str) -> list[tuple[str | None, str]]:
         """(month, folder) of each partition folder of a staged partitioned write."""
         try:
