@@ -152,16 +152,27 @@ FROM raw_invoice_detail
 """
 
 
+UNIT_CHUNK = 10_000
+
+
 def serial_unit_expand(lines: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per whole unit sold of serial-numbered items, numbered 1..n."""
+    """One row per whole unit sold of serial-numbered items, numbered 1..n.
+
+    Units are generated in two steps, chunks of at most ``UNIT_CHUNK`` and then
+    the units of each chunk, so no row ever builds an array larger than one
+    chunk however large its quantity.
+    """
     serial = items.where(F.col("manage_sn")).select(F.col("id").alias("item_id")).distinct()
-    n = F.floor(F.col("quantity")).cast("int")
-    sold = lines.select("detail_id", "invoice_id", "item_id", "quantity") \
-        .join(serial, "item_id", "left_semi")
-    return sold.select(
-        "detail_id", "invoice_id", "item_id",
-        F.explode(F.when(n >= 1, F.sequence(F.lit(1), n))).alias("unit_no"),
-    )
+    n = F.floor(F.col("quantity")).cast("bigint")
+    sold = lines.select("detail_id", "invoice_id", "item_id", n.alias("_n")) \
+        .where(F.col("_n") >= 1).join(serial, "item_id", "left_semi")
+    chunks = sold.select("detail_id", "invoice_id", "item_id", "_n", F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / UNIT_CHUNK).cast("bigint"))
+    ).alias("_chunk"))
+    first = F.col("_chunk") * UNIT_CHUNK + 1
+    last = F.least(F.col("_n"), (F.col("_chunk") + 1) * UNIT_CHUNK)
+    return chunks.select("detail_id", "invoice_id", "item_id",
+                         F.explode(F.sequence(first, last)).cast("int").alias("unit_no"))
 
 
 SERIAL_UNIT_EXPAND_SQL = """

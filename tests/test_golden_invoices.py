@@ -79,3 +79,16 @@ def test_lateral_expand_guards_zero(spark):
     items = spark.createDataFrame([(5, True)], "id long, manage_sn boolean")
     got = sorted((r.detail_id, r.unit_no) for r in serial_unit_expand(lines, items).collect())
     assert got == [(1, 1), (1, 2)]
+
+
+def test_unit_expand_crosses_chunks(spark):
+    from ledgerstar.operators import integrity
+
+    lines = spark.createDataFrame([(1, 9, 5, Decimal("25000.9"))],
+                                  "detail_id long, invoice_id long, item_id long, "
+                                  "quantity decimal(22,6)")
+    items = spark.createDataFrame([(5, True)], "id long, manage_sn boolean")
+    units = integrity.serial_unit_expand(lines, items)
+    r = units.agg(F.count("*"), F.min("unit_no"), F.max("unit_no"),
+                  F.countDistinct("unit_no")).first()
+    assert tuple(r) == (25000, 1, 25000, 25000)
