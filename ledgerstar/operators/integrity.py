@@ -172,7 +172,8 @@ def serial_unit_expand(lines: DataFrame, items: DataFrame) -> DataFrame:
     first = F.col("_chunk") * UNIT_CHUNK + 1
     last = F.least(F.col("_n"), (F.col("_chunk") + 1) * UNIT_CHUNK)
     return chunks.select("detail_id", "invoice_id", "item_id",
-                         F.explode(F.sequence(first, last)).cast("int").alias("unit_no"))
+                         F.explode(F.sequence(first.cast("int"), last.cast("int")))
+                         .alias("unit_no"))
 
 
 SERIAL_UNIT_EXPAND_SQL = """
