@@ -6,7 +6,7 @@
     spark-submit --py-files ledgerstar.zip ledgerstar/__main__.py sales_summary /data/warehouse
 
 Without ``--out`` the result's first rows are printed; with it the result is
-written as Parquet, so nothing large passes through the driver.
+written as Parquet to that new path, so nothing large passes through the driver.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"ledgerstar-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables_dir, run)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
     return 0

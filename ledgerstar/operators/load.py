@@ -12,6 +12,7 @@ the journal lets a stopped run resume from its staged folders.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,9 +139,9 @@ def window_replace(store: TableStore, fetches: DataFrame, start: dt.date, end: d
         new_l = plan["incoming_l"].join(in_months, "invoice_id", "left") \
             .withColumnRenamed("_m", PART)
         lines_out = kept_l.unionByName(new_l.select(*kept_l.columns))
-        store.stage(LINES, lines_out, run_id, partitioned=True, sort_by=LINE_ORDER)
-        store.stage(HEADERS, new_h.select(*schemas.INVOICE.columns, PART), run_id,
-                    partitioned=True, sort_by=HEADER_ORDER)
+        lines_path = store.stage(LINES, lines_out, run_id, partitioned=True, sort_by=LINE_ORDER)
+        headers_path = store.stage(HEADERS, new_h.select(*schemas.INVOICE.columns, PART), run_id,
+                                   partitioned=True, sort_by=HEADER_ORDER)
         # The run's report: ids whose fetch failed (their stored rows are kept)
         # and every rejected fetch or line element.
         report = plan["failed"].select(F.lit("failed_fetch").alias("kind"),
@@ -151,18 +152,19 @@ def window_replace(store: TableStore, fetches: DataFrame, start: dt.date, end: d
         report = report.unionByName(rejects.select(F.col("reason").alias("kind"),
                                                    "ref", "position"))
         store.publish_full("window_report", store.stage("window_report", report, run_id), run_id)
-        detail = ",".join("NULL" if m is None else m for m in sorted(months, key=str))
-        journal.mark(run_id, "staged", detail)
+        journal.mark(run_id, "staged", json.dumps({
+            "months": sorted(months, key=str), "lines": lines_path, "headers": headers_path}))
     else:
-        months = {None if m == "NULL" else m for m in staged.split(",") if m}
+        saved = json.loads(staged)
+        months, lines_path, headers_path = set(saved["months"]), saved["lines"], saved["headers"]
     if stop_after == "staged":
         raise RunStopped(run_id)
     if journal.done(run_id, "lines_published") is None:
-        store.publish_parts(LINES, store.data_dir(LINES, run_id), months, run_id)
+        store.publish_parts(LINES, lines_path, months, run_id)
         journal.mark(run_id, "lines_published")
     if stop_after == "lines_published":
         raise RunStopped(run_id)
-    store.publish_parts(HEADERS, store.data_dir(HEADERS, run_id), months, run_id)
+    store.publish_parts(HEADERS, headers_path, months, run_id)
     journal.mark(run_id, "headers_published")
     return {"run_id": run_id, "months": months, "resumed": staged is not None}
 

@@ -17,6 +17,7 @@ place; they stop being read once a newer version is published.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -134,11 +135,13 @@ class TableStore:
     # --- writing ----------------------------------------------------------------
 
     def data_dir(self, name: str, run_id: str) -> str:
-        return f"{self.root}/{name}/data/{run_id}"
+        """A new folder for one attempt of a run: attempts never share or
+        replace each other's files."""
+        return f"{self.root}/{name}/data/{run_id}-{uuid.uuid4().hex[:8]}"
 
     def stage(self, name: str, df: DataFrame, run_id: str, partitioned: bool = False,
               sort_by: tuple = ()) -> str:
-        """Write a run's data folder (rerunning the same run rewrites it).
+        """Write a new data folder for this attempt of a run; returns its path.
 
         ``sort_by`` orders rows within each month's files, so Parquet min/max
         statistics can skip row groups on lookups by those columns.
@@ -152,9 +155,9 @@ class TableStore:
             # stay proportional to data, not to months x tasks.  The writer
             # sorts by month anyway, so sorting by (month, key) costs no more.
             df.hint("rebalance", PART).sortWithinPartitions(PART, *sort_by) \
-                .write.mode("overwrite").partitionBy(PART).parquet(path)
+                .write.mode("errorifexists").partitionBy(PART).parquet(path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
         self.written[name] = self._observed_rows(seen, path, partitioned)
         log.info("staged %s rows of %s for run %s", self.written[name], name, run_id)
         return path
