@@ -194,7 +194,7 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
             rows = load.latest_per_key(quality.loadable(units[spec.entity]), spec)
             path = store.stage(spec.stored, rows, f"{run_id}-{spec.entity}")
             store.publish_full(spec.stored, path, f"{run_id}-{spec.entity}")
-            results.append((spec.entity, "loaded", store.read(spec.stored, spec.struct()).count()))
+            results.append((spec.entity, "loaded", store.written[spec.stored]))
         except Exception:  # the entity fails on its own
             results.append((spec.entity, "failed", 0))
     # Invoices and their lines load slice by slice (disjoint date slices of
@@ -218,6 +218,7 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
             else:
                 rows = rows.withColumn("_date", F.col("trans_date"))
             rows = rows.checkpoint(eager=True)
+            total = store.read(name, spec.struct()).count() if store.exists(name) else 0
             month = F.date_format("_date", "yyyy-MM")
             in_range = F.col("_date").between(run.window_start, run.window_end)
             for n, (a, b) in enumerate([*slices, (None, None)]):
@@ -228,7 +229,8 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
                 slice_id = f"{run_id}-{entity}-{n}"
                 path = store.stage(name, fresh.select(*spec.columns, PART), slice_id, True)
                 store.publish_append(name, path, slice_id)
-            results.append((entity, "loaded", store.read(name, spec.struct()).count()))
+                total += store.written[name]
+            results.append((entity, "loaded", total))
         except Exception:
             results.append((entity, "failed", 0))
     return spark.createDataFrame(results, "entity string, status string, rows_loaded bigint")
