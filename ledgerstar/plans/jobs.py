@@ -28,32 +28,39 @@ def _star(spark: SparkSession, tables_dir: str, run: RunParams) -> Star:
 
 
 def dim_branch(spark: SparkSession, tables_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Branch dimension: hashed key and address of every stored branch."""
     return _star(spark, tables_dir, run).dim_branch()
 
 
 def dim_customer(spark: SparkSession, tables_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Customer dimension: hashed key, billing address, credit-limit flags, version columns."""
     return _star(spark, tables_dir, run).dim_customer()
 
 
 def dim_item(spark: SparkSession, tables_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Item dimension: hashed key, prices, tax label, ledger accounts, version columns."""
     return _star(spark, tables_dir, run).dim_item()
 
 
 def dim_warehouse(spark: SparkSession, tables_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Warehouse dimension: hashed key, location, person in charge, type and status labels."""
     return _star(spark, tables_dir, run).dim_warehouse()
 
 
 def dim_date(spark: SparkSession, tables_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Calendar dimension over the run's calendar range (end excluded)."""
     return _star(spark, tables_dir, run).dim_date()
 
 
 def sales_summary(spark: SparkSession, tables_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Lines, quantity, gross and net sales per year, month and customer category."""
     star = _star(spark, tables_dir, run)
     return star_reports.sales_summary(star.fact_sales(), star.dim_date(), star.dim_customer())
 
 
 def sales_by_branch_month(spark: SparkSession, tables_dir: str,
                           run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Line count and net sales per year, month and branch."""
     star = _star(spark, tables_dir, run)
     return star_reports.sales_by_branch_month(star.fact_sales(), star.dim_date(),
                                               star.dim_branch())
@@ -61,6 +68,7 @@ def sales_by_branch_month(spark: SparkSession, tables_dir: str,
 
 def fact_unresolved_keys(spark: SparkSession, tables_dir: str,
                          run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Fact rows whose dimension keys did not resolve, per key column."""
     star = _star(spark, tables_dir, run)
     return star_reports.fact_unresolved_keys(star.fact_sales(keep_natural_keys=True))
 
@@ -84,36 +92,44 @@ def sync_header_totals(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def invoice_totals(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Line count and gross/net totals per invoice id, orphan lines included."""
     return billing.invoice_totals(_raw(spark, tables_dir).invoice_detail)
 
 
 def header_line_reconciliation(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Headers whose subtotal or total disagrees with their lines."""
     w = _raw(spark, tables_dir)
     return billing.header_line_reconciliation(w.invoice, w.invoice_detail)
 
 
 def line_amount_check(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Recomputed gross per line, whether it agrees, and the effective discount."""
     return billing.line_amount_check(_raw(spark, tables_dir).invoice_detail)
 
 
 def due_date_check(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Invoices whose due date disagrees with their payment term."""
     return billing.due_date_check(_raw(spark, tables_dir).invoice)
 
 
 def overdue_receivables(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Invoices past due at the run's as-of date with an amount outstanding."""
     return billing.overdue_receivables(_raw(spark, tables_dir).invoice, run.as_of)
 
 
 def receivables_aging(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Outstanding amounts per customer and currency in days-past-due buckets."""
     return billing.receivables_aging(_raw(spark, tables_dir).invoice, run.as_of)
 
 
 def credit_limit_breach(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Customers whose open receivables exceed their set credit limit."""
     w = _raw(spark, tables_dir)
     return billing.credit_limit_breach(w.customer, w.invoice)
 
 
 def invoice_status_summary(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Counts and amounts per payment status and currency."""
     return billing.invoice_status_summary(_raw(spark, tables_dir).invoice)
 
 
@@ -127,56 +143,68 @@ def _raw_tables(w: Warehouse) -> dict:
 
 
 def table_counts(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Row count of each stored raw table."""
     return integrity.table_counts(_raw_tables(_raw(spark, tables_dir)))
 
 
 def lines_per_invoice(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Invoices that have lines, and their smallest and largest line count."""
     return integrity.lines_per_invoice(_raw(spark, tables_dir).invoice_detail)
 
 
 def orphan_invoice_lines(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Lines whose invoice header is not stored, per invoice id."""
     w = _raw(spark, tables_dir)
     return integrity.orphan_invoice_lines(w.invoice, w.invoice_detail)
 
 
 def foreign_key_orphans(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Non-null references that resolve to no master row, per reference and value."""
     return integrity.foreign_key_orphans(_raw_tables(_raw(spark, tables_dir)))
 
 
 def duplicate_invoice_numbers(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Invoice numbers carried by more than one invoice id."""
     return integrity.duplicate_invoice_numbers(_raw(spark, tables_dir).invoice)
 
 
 def date_window(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Each header marked inside or outside the run's load window."""
     return integrity.date_window(_raw(spark, tables_dir).invoice, run.window_start,
                                  run.window_end)
 
 
 def global_line_ids(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Gapless numbers for all stored lines in invoice and line order."""
     return integrity.global_line_ids(spark, _raw(spark, tables_dir).invoice_detail)
 
 
 def serial_unit_expand(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """One row per whole unit sold of serial-numbered items."""
     w = _raw(spark, tables_dir)
     return integrity.serial_unit_expand(w.invoice_detail, w.item)
 
 
 def invoice_customer_enrich(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Master customer name and branch on headers whose customer exists."""
     w = _raw(spark, tables_dir)
     return integrity.invoice_customer_enrich(w.invoice, w.customer)
 
 
 def line_enrich(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Item, item category (by name) and warehouse master data on each line."""
     w = _raw(spark, tables_dir)
     return integrity.line_enrich(w.invoice_detail, w.item, w.item_category, w.warehouse)
 
 
 def item_price_drift(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Charged prices against each item's master price."""
     w = _raw(spark, tables_dir)
     return integrity.item_price_drift(w.invoice_detail, w.item)
 
 
 def discount_by_category(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Gross and net sales per item category and the share given away."""
     w = _raw(spark, tables_dir)
     return integrity.discount_by_category(w.invoice_detail, w.item_category)
 
@@ -185,30 +213,36 @@ def discount_by_category(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def running_customer_balance(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Running invoiced total per customer in date order."""
     return sales_reports.running_customer_balance(spark, _raw(spark, tables_dir).invoice)
 
 
 def year_over_year_item_sales(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Net sales per item and month, 2026 against 2025, with growth."""
     w = _raw(spark, tables_dir)
     return sales_reports.year_over_year_item_sales(w.invoice_detail, w.invoice, 2026)
 
 
 def top_items_by_month(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """The ten best-selling items of each month by net sales."""
     w = _raw(spark, tables_dir)
     return sales_reports.top_items_by_month(w.invoice_detail, w.invoice, 10)
 
 
 def customer_rank_in_branch(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Customers of each branch ranked by 2026 net sales."""
     w = _raw(spark, tables_dir)
     return sales_reports.customer_rank_in_branch(spark, w.invoice_detail, w.invoice, 2026)
 
 
 def warehouse_monthly_volume(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Quantity shipped per warehouse and month, in sales and base units."""
     w = _raw(spark, tables_dir)
     return sales_reports.warehouse_monthly_volume(w.invoice_detail, w.invoice)
 
 
 def daily_sales_calendar(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Invoices and totals for every day of 2026, empty days as zero."""
     import datetime as dt
 
     return sales_reports.daily_sales_calendar(spark, _raw(spark, tables_dir).invoice,
@@ -216,22 +250,27 @@ def daily_sales_calendar(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def weekday_sales_profile(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Invoices and invoiced amount per day of week, with shares."""
     return sales_reports.weekday_sales_profile(_raw(spark, tables_dir).invoice)
 
 
 def customer_purchase_span(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """First and last invoice, invoices, active months and total per customer."""
     return sales_reports.customer_purchase_span(_raw(spark, tables_dir).invoice)
 
 
 def monthly_cohort_retention(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Active customers of each first-purchase cohort in each later month."""
     return sales_reports.monthly_cohort_retention(_raw(spark, tables_dir).invoice)
 
 
 def approx_distinct_customers_monthly(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Invoices and an HLL estimate of distinct customers per branch and month."""
     return sales_reports.approx_distinct_customers_monthly(_raw(spark, tables_dir).invoice)
 
 
 def invoice_value_quantiles(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Approximate median, 90th and 99th percentile rupiah invoice totals per branch."""
     return sales_reports.invoice_value_quantiles(_raw(spark, tables_dir).invoice)
 
 
@@ -239,6 +278,7 @@ def invoice_value_quantiles(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def paged_scan(spark, tables_dir, run: RunParams = DEFAULT_RUN, entity: str = "customer"):
+    """The list records of one entity as raw JSON, one row per record."""
     return list_pages.paged_scan(_raw(spark, tables_dir).list_pages, entity)
 
 
@@ -247,30 +287,37 @@ def _flatten_master(spark, tables_dir, run, spec):
 
 
 def flatten_customer_category(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Typed customer-category rows from the list extract."""
     return _flatten_master(spark, tables_dir, run, _schemas.CUSTOMER_CATEGORY)
 
 
 def flatten_item_category(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Typed item-category rows from the list extract."""
     return _flatten_master(spark, tables_dir, run, _schemas.ITEM_CATEGORY)
 
 
 def flatten_warehouse(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Typed warehouse rows from the list extract."""
     return _flatten_master(spark, tables_dir, run, _schemas.WAREHOUSE)
 
 
 def flatten_customer(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Typed customer rows, sub-objects included, from the list extract."""
     return _flatten_master(spark, tables_dir, run, _schemas.CUSTOMER)
 
 
 def flatten_item(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Typed item rows, sub-objects included, from the list extract."""
     return _flatten_master(spark, tables_dir, run, _schemas.ITEM)
 
 
 def flatten_invoice(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """One typed header row per chosen invoice document."""
     return flatten.flatten_invoice(_raw(spark, tables_dir).doc_fetches, run.run_ts, run.age_as_of)
 
 
 def explode_invoice_lines(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """One typed line row per valid detailItem element of the chosen documents."""
     return flatten.explode_invoice_lines(_raw(spark, tables_dir).doc_fetches, run.run_ts)
 
 
@@ -285,14 +332,17 @@ def reject_split(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def invoice_listing_window(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Distinct listed invoice ids with their last listed number and date."""
     return listing.invoice_listing_window(_raw(spark, tables_dir).list_pages)
 
 
 def detail_fetch_status(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Attempts, failures, last status and usability per requested invoice id."""
     return detail_fetches.detail_fetch_status(_raw(spark, tables_dir).doc_fetches)
 
 
 def listing_fetch_gap(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Ids listed but never usable, and ids fetched but never listed."""
     w = _raw(spark, tables_dir)
     return listing.listing_fetch_gap(w.list_pages, w.doc_fetches)
 
@@ -303,18 +353,22 @@ def _units(spark, tables_dir, run):
 
 
 def check_unique(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Key values repeated within an incoming batch, per entity."""
     return quality.check_unique(_units(spark, tables_dir, run))
 
 
 def check_not_null(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """NULL counts of the required columns, per entity of an incoming batch."""
     return quality.check_not_null(_units(spark, tables_dir, run))
 
 
 def check_bounds(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Values too long or not typable, per entity of an incoming batch."""
     return quality.check_bounds(_units(spark, tables_dir, run))
 
 
 def apply_defaults(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """A branch list without address or extraction time given the full raw schema."""
     branches = _raw(spark, tables_dir).branch.select("id", "name")
     return quality.apply_defaults(branches, _schemas.BRANCH, run.run_ts)
 
@@ -337,11 +391,13 @@ def _replace(spark, tables_dir, run, name, stop_after=None):
 
 
 def invoice_window_replace(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """The header table after replacing the load window with the fetched documents."""
     _, store = _replace(spark, tables_dir, run, "invoice_window_replace")
     return store.read(load.HEADERS, _schemas.INVOICE.struct())
 
 
 def window_replace_lines(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """The line table after the window replace."""
     _, store = _replace(spark, tables_dir, run, "window_replace_lines")
     return store.read(load.LINES, _schemas.INVOICE_DETAIL.struct())
 
@@ -361,6 +417,7 @@ def window_replace_restart(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def append_load(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """The header table after appending new headers by key (twice, to show idempotence)."""
     w = _raw(spark, tables_dir)
     store = TableStore(spark, new_workspace(spark, "append_load"))
     store.adopt(load.HEADERS, f"{tables_dir.rstrip('/')}/raw_invoice.parquet")
@@ -373,6 +430,7 @@ def append_load(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def master_full_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Validate and replace the five master tables; rows loaded and quarantined."""
     w = _raw(spark, tables_dir)
     store = TableStore(spark, new_workspace(spark, "master_full_refresh"))
     return load.master_full_refresh(store, w.list_pages, w.doc_fetches, run.run_ts,
@@ -380,6 +438,7 @@ def master_full_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def validate_batch(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Quarantine counts per entity and reason; quarantined units are written."""
     w = _raw(spark, tables_dir)
     units = quality.classify_all(
         quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of))
@@ -390,6 +449,7 @@ def validate_batch(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def fact_sales(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Build and write the sales fact; returns the written table."""
     star = _star(spark, tables_dir, run)
     store = TableStore(spark, new_workspace(spark, "fact_sales"))
     path = store.stage("fact_sales", pipeline.fact_with_month(star), "fact", partitioned=True)
@@ -398,6 +458,7 @@ def fact_sales(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def mart_build(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Rebuild staging and all marts in full (twice); row count of each mart."""
     configure(spark)
     store = TableStore(spark, new_workspace(spark, "mart_build"))
     pipeline.adopt_raw(store, tables_dir, pipeline.STORED_NAME)
@@ -406,6 +467,7 @@ def mart_build(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def fact_sales_month_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """The fact after a window replace and a refresh of the touched months only."""
     w, store = _stored_invoices(spark, tables_dir, "fact_sales_month_refresh")
     pipeline.adopt_raw(store, tables_dir, ["raw_branch", "raw_warehouse", "raw_customer",
                                            "raw_item"])
@@ -423,6 +485,7 @@ def fact_sales_month_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def invoice_doc_stream_latest(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Newest usable document per invoice, kept as streaming state."""
     configure(spark)
     return latest_document.run_latest_documents(
         spark, tables_dir, new_workspace(spark, "invoice_doc_stream_latest"),
@@ -430,6 +493,7 @@ def invoice_doc_stream_latest(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def late_arrival_report(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Per transaction month, invoices extracted more than a week late (streamed)."""
     configure(spark)
     return late_arrival.run_late_arrivals(spark, tables_dir,
                                           new_workspace(spark, "late_arrival_report"),
@@ -440,6 +504,7 @@ def late_arrival_report(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def category_hierarchy(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Root, depth, path and cycle flag of every customer and item category."""
     w = _raw(spark, tables_dir)
     return hierarchy.category_hierarchy(w.customer_category, w.item_category)
 
@@ -451,12 +516,14 @@ def _incoming_customers(w: Warehouse, run: RunParams):
 
 
 def master_change_capture(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Customers inserted, updated or deleted by the new extract, with changed columns."""
     w = _raw(spark, tables_dir)
     return history.master_change_capture(w.customer, _incoming_customers(w, run),
                                          _schemas.CUSTOMER)
 
 
 def customer_scd2_history(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Customer versions with validity intervals after the refresh; written."""
     w = _raw(spark, tables_dir)
     hist = history.scd2_history(w.customer, _incoming_customers(w, run), _schemas.CUSTOMER,
                                 run.run_ts)
@@ -470,6 +537,7 @@ def customer_scd2_history(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def csv_land_and_scan(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Land the item table as CSV and read it back with the declared schema."""
     items = _raw(spark, tables_dir).item
     root = new_workspace(spark, "landing")
     name = csv_landing.landing_name("item", run.window_start, run.window_end)
@@ -485,6 +553,7 @@ EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 def jdbc_publish(spark, tables_dir, run: RunParams = DEFAULT_RUN, url: str = EMBEDDED_BI_STORE,
                  properties: dict | None = None):
+    """Publish the sales fact to the BI store in batches and read it back."""
     props = properties or EMBEDDED_DRIVER
     fact = fact_sales(spark, tables_dir, run)
     jdbc_store.publish_jdbc(fact, url, "FACT_SALES", props, batch_size=500)
@@ -494,12 +563,14 @@ def jdbc_publish(spark, tables_dir, run: RunParams = DEFAULT_RUN, url: str = EMB
 
 
 def weekly_incremental_run(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Master refresh, window replace and mart rebuild; rows per written table."""
     w, store = _stored_invoices(spark, tables_dir, "weekly_incremental_run")
     pipeline.adopt_raw(store, tables_dir, ["raw_branch"])
     return pipeline.weekly_run(spark, store, w.list_pages, w.doc_fetches, run)
 
 
 def historical_backfill(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Load every entity of the extract into empty targets; status per entity."""
     import datetime as dt
 
     w = _raw(spark, tables_dir)
@@ -514,6 +585,7 @@ def historical_backfill(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def sales_by_root_category_month(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Lines and net sales per year, month and root item category."""
     star = _star(spark, tables_dir, run)
     w = Warehouse(spark, tables_dir)
     tree = hierarchy.category_hierarchy(w.customer_category, w.item_category) \
