@@ -118,8 +118,10 @@ def window_replace(store: TableStore, fetches: DataFrame, start: dt.date, end: d
                    run_ts: dt.datetime, age_as_of: dt.date, stop_after: str | None = None) -> dict:
     """Replace the stored invoices of [start, end] with the fetched documents.
 
-    Returns the failed ids and affected months.  ``stop_after`` ('staged' or
-    'lines_published') stops the run there, as a crash would.
+    Failed ids and rejected documents are written to the ``window_report``
+    table.  Returns the run id, the months rewritten and whether a stopped run
+    was resumed.  ``stop_after`` ('staged' or 'lines_published') stops the run
+    there, as a crash would.
     """
     journal = Journal(store)
     run_id = window_run_id(start, end, run_ts)
