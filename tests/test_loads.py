@@ -21,10 +21,17 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    import os
+
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def direct(spark, sf_mid):
+def direct(spark, folder):
     """The window replace computed on whole tables, without month partitions."""
-    w = Warehouse(spark, sf_mid)
+    w = Warehouse(spark, folder)
     inc_h = flatten.flatten_invoice(w.doc_fetches, RUN.run_ts, RUN.age_as_of)
     inc_l = flatten.explode_invoice_lines(w.doc_fetches, RUN.run_ts)
     failed = w.doc_fetches.select("invoice_id").distinct().join(
@@ -37,16 +44,16 @@ def direct(spark, sf_mid):
     return heads.cache(), lines.cache()
 
 
-def test_window_replace_headers(spark, sf_mid, direct):
-    _same(jobs.invoice_window_replace(spark, sf_mid), direct[0])
+def test_window_replace_headers(spark, folder, direct):
+    _same(jobs.invoice_window_replace(spark, folder), direct[0])
 
 
-def test_window_replace_lines(spark, sf_mid, direct):
-    _same(jobs.window_replace_lines(spark, sf_mid), direct[1])
+def test_window_replace_lines(spark, folder, direct):
+    _same(jobs.window_replace_lines(spark, folder), direct[1])
 
 
-def test_restart_and_rerun_give_one_clean_state(spark, sf_mid, direct):
-    w = Warehouse(spark, sf_mid)
+def test_restart_and_rerun_give_one_clean_state(spark, folder, direct):
+    w = Warehouse(spark, folder)
     store = TableStore(spark, new_workspace(spark, "restart-test"))
     load.import_invoices(store, w.invoice, w.invoice_detail)
     args = (store, w.doc_fetches, RUN.window_start, RUN.window_end, RUN.run_ts, RUN.age_as_of)
@@ -73,10 +80,10 @@ def test_stop_before_publish_leaves_tables(spark, sf_mid):
     _same(store.read(load.LINES, schemas.INVOICE_DETAIL.struct()), w.invoice_detail)
 
 
-def test_month_refresh_equals_full_rebuild(spark, sf_mid, direct):
+def test_month_refresh_equals_full_rebuild(spark, folder, direct):
     from ledgerstar.operators.marts import FACT_COLUMNS, Star
 
-    refreshed = jobs.fact_sales_month_refresh(spark, sf_mid)
+    refreshed = jobs.fact_sales_month_refresh(spark, folder)
 
     class Replaced:
         def __init__(self, base):
@@ -88,7 +95,7 @@ def test_month_refresh_equals_full_rebuild(spark, sf_mid, direct):
         invoice = property(lambda self: direct[0])
         invoice_detail = property(lambda self: direct[1])
 
-    star = Star(spark, Replaced(Warehouse(spark, sf_mid)), RUN.run_ts)
+    star = Star(spark, Replaced(Warehouse(spark, folder)), RUN.run_ts)
     _same(refreshed.select(*FACT_COLUMNS), star.fact_sales())
 
 
