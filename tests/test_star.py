@@ -94,3 +94,37 @@ def test_mart_build_counts(spark, sf_mid, con):
                                   "USING (invoice_id)").fetchone()[0],
     }
     assert got == want
+
+
+def test_fact_properties(spark, sf_mid):
+    from ledgerstar.operators.marts import FACT_KEYS
+    from ledgerstar.sources.tables import Warehouse
+
+    star = marts.Star(spark, Warehouse(spark, sf_mid), dt.datetime(2027, 1, 4, 2, 15))
+    fact = star.fact_sales().cache()
+    assert fact.count() == fact.select("id").distinct().count()
+    dims = {"item_id": star.dim_item(), "customer_id": star.dim_customer(),
+            "branch_id": star.dim_branch(), "warehouse_id": star.dim_warehouse()}
+    for key in FACT_KEYS:
+        dim = dims.get(key, star.dim_date())
+        unresolved = fact.where(F.col(key).isNotNull()).join(
+            dim.select(F.col("id").alias(key)), key, "left_anti")
+        assert unresolved.count() == 0, key
+    w = Warehouse(spark, sf_mid)
+    with_header = w.invoice_detail.join(w.invoice.select("invoice_id").distinct(), "invoice_id",
+                                        "left_semi")
+    sums = [F.sum(c).alias(c) for c in ("quantity", "gross_amount", "sales_amount")]
+    assert tuple(fact.agg(*sums).first()) == tuple(with_header.agg(*sums).first())
+    fact.unpersist()
+
+
+def test_replace_leaves_rows_outside_the_window(spark, sf_mid):
+    from ledgerstar.sources.tables import Warehouse
+
+    w = Warehouse(spark, sf_mid)
+    after = jobs.invoice_window_replace(spark, sf_mid)
+    fetched = w.doc_fetches.select("invoice_id").distinct()
+    outside = w.invoice.where(~F.coalesce(F.col("trans_date").between(
+        dt.date(2026, 12, 1), dt.date(2026, 12, 31)), F.lit(False)))
+    untouched = outside.join(fetched, "invoice_id", "left_anti")
+    assert untouched.exceptAll(after).count() == 0
