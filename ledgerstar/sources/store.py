@@ -245,26 +245,32 @@ JOURNAL = T.StructType([
 
 
 class Journal:
-    """Steps completed by each run, so that a restarted run resumes."""
+    """Steps completed by each run, so that a restarted run resumes.
+
+    A run's steps are read once, when first asked for, and kept up to date
+    as this instance marks new ones.
+    """
 
     def __init__(self, store: TableStore):
         self.spark = store.spark
         self.path = f"{store.root}/_journal"
+        self._steps: dict[str, dict[str, str]] = {}
 
-    def _rows(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(JOURNAL).parquet(self.path)
-        except Exception:
-            return None
+    def _run_steps(self, run_id: str) -> dict[str, str]:
+        if run_id not in self._steps:
+            try:
+                rows = self.spark.read.schema(JOURNAL).parquet(self.path) \
+                    .where(F.col("run_id") == run_id).collect()
+            except Exception:  # nothing journaled yet
+                rows = []
+            self._steps[run_id] = {r.step: (r.detail or "") for r in rows}
+        return self._steps[run_id]
 
     def done(self, run_id: str, step: str) -> str | None:
         """The detail recorded with a completed step, or None if not done."""
-        rows = self._rows()
-        if rows is None:
-            return None
-        hit = rows.where((F.col("run_id") == run_id) & (F.col("step") == step)).limit(1).collect()
-        return (hit[0].detail or "") if hit else None
+        return self._run_steps(run_id).get(step)
 
     def mark(self, run_id: str, step: str, detail: str = "") -> None:
         self.spark.createDataFrame([(run_id, step, detail)], JOURNAL).coalesce(1) \
             .write.mode("append").parquet(self.path)
+        self._run_steps(run_id)[step] = detail
