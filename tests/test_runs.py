@@ -123,3 +123,12 @@ def test_history_over_several_refreshes(spark):
         (3, 1, "c", t0, t1, False), (3, 2, "c", t2, None, True),
         (4, 1, "d", t1, None, True),
     ]
+
+
+def test_command_line_writes_a_result(spark, sf_small, tmp_path):
+    from ledgerstar.__main__ import main
+
+    out = str(tmp_path / "status")
+    assert main(["invoice_status_summary", sf_small, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == jobs.invoice_status_summary(spark, sf_small).count()
