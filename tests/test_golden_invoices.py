@@ -92,3 +92,23 @@ def test_unit_expand_crosses_chunks(spark):
     r = units.agg(F.count("*"), F.min("unit_no"), F.max("unit_no"),
                   F.countDistinct("unit_no")).first()
     assert tuple(r) == (25000, 1, 25000, 25000)
+
+
+def test_apply_defaults_fills_only_absent_columns(spark):
+    import datetime as dt
+
+    from ledgerstar import schemas
+    from ledgerstar.operators.quality import apply_defaults
+
+    run = dt.datetime(2027, 1, 4, 2, 15)
+    # Made-up branch rows: street present but NULL, extraction time present.
+    given = spark.createDataFrame([(1, "A", None, dt.datetime(2020, 1, 1))],
+                                  "id long, name string, street string, "
+                                  "extracted_at timestamp_ntz")
+    r = apply_defaults(given, schemas.BRANCH, run).first()
+    assert r.asDict() == {"id": 1, "name": "A", "street": None, "city": None, "province": None,
+                          "country": None, "zip_code": None,
+                          "extracted_at": dt.datetime(2020, 1, 1)}
+    bare = apply_defaults(given.select("id", "name"), schemas.BRANCH, run).first()
+    assert bare.extracted_at == run
+    assert apply_defaults(given, schemas.BRANCH, run).columns == schemas.BRANCH.columns
