@@ -208,3 +208,19 @@ def test_csv_edge_values_round_trip(spark):
 
 def test_jdbc_publish_reads_back_the_fact(spark, sf_small):
     _same(jobs.jdbc_publish(spark, sf_small), jobs.fact_sales(spark, sf_small))
+
+
+def test_stream_state_compaction(spark, sf_mid, tmp_path):
+    from ledgerstar.streaming import latest_document
+    from ledgerstar.streaming.sink import compact_state, latest_state
+
+    fetches = Warehouse(spark, sf_mid).doc_fetches
+    src = str(tmp_path / "fetches")
+    fetches.orderBy(F.rand(3)).repartition(4).write.parquet(src)
+    ws = new_workspace(spark, "compaction-test")
+    before = latest_document.run_latest_documents(spark, src, ws)
+    state = f"{ws}/state"
+    upto = compact_state(spark, state, ["invoice_id"], latest_document.RESULT)
+    assert upto is not None
+    assert compact_state(spark, state, ["invoice_id"], latest_document.RESULT) == upto
+    _same(latest_state(spark, state, ["invoice_id"], latest_document.RESULT), before)
