@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+_GATHERED = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
@@ -156,6 +157,17 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return step + np.arange(total, dtype=step.dtype)
 
 
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The values of all ranges [start, start + size), end to end; little memory beyond the result."""
+    ends = np.cumsum(sizes)
+    out = np.empty(int(ends[-1]) if len(ends) else 0, flat.dtype)
+    cuts = np.searchsorted(ends, np.arange(_GATHERED, len(out), _GATHERED)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(sizes)]):
+        if a < b:
+            out[ends[a] - sizes[a]:ends[b - 1]] = flat[ranges(starts[a:b], sizes[a:b])]
+    return out
+
+
 def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``n`` places lie in any of the ranges [start, end)."""
     change = np.zeros(n + 1, np.int64)

@@ -71,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, columns: list[str] | None = None)
     added = ("kept", "n_words", "n_removed")
     kept = [c for c in columns or docs.columns if c not in added]
     spans = repeated_spans(docs.select("doc_id", "text"), LENGTH, GRAM, _words_as_symbols,
-                           _factors_in_bucket, "phrases")
+                           _factors_in_bucket)
     named = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)]
     joined = with_spans(docs.select("doc_id", "text", *named), spans, "phrases") \
         .select(*[f"_{i}" for i in range(len(kept))], "text", "_spans")

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from ledgerstar.llm import arrays
 from ledgerstar.llm.tables import saved, text_bytes
 
-BUCKET_BYTES = 4 << 20      # text of the corpus for each bucket
-FLUSH_BYTES = 32 << 20
-_SLICE = 2 << 20
+BUCKET_BYTES = 3 << 20      # text of the corpus for each bucket
+FLUSH_BYTES = 16 << 20
+_SLICE = 1 << 20
 _PLACE = np.uint64((1 << 32) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _NUMBERS = ("doc", "version", "anchor", "lead", "count", "gram", "size")
@@ -50,7 +50,7 @@ class Pieces:
     def take(self, rows: np.ndarray) -> Pieces:
         start = np.cumsum(self.size) - self.size
         return Pieces(*(getattr(self, n)[rows] for n in _NUMBERS),
-                      self.text[arrays.ranges(start[rows], self.size[rows])])
+                      arrays.gather(self.text, start[rows], self.size[rows]))
 
     def meeting(self) -> Pieces:
         """The pieces whose anchor occurs in more than one document."""
@@ -65,7 +65,7 @@ class Pieces:
 
 def version(text: Column) -> Column:
     """A small number that differs between most different texts."""
-    return F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("int")
+    return F.pmod(F.xxhash64(text), F.lit(1 << 7)).cast("int")
 
 
 def find_pieces(grams: np.ndarray, first: np.ndarray, window: int, gram: int) \
@@ -108,14 +108,20 @@ def _repeats(flat: np.ndarray, begin: np.ndarray, size: np.ndarray, salt: np.nda
     return out
 
 
+_ZSTD = pa.Codec("zstd", compression_level=3)
+
+
 def _pack(x: np.ndarray) -> bytes:
-    return len(x.tobytes()).to_bytes(8, "little") + pa.compress(x.tobytes(), "zstd", asbytes=True)
+    """Compressed numbers: all their first bytes, then all second bytes, and so on."""
+    planes = x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + _ZSTD.compress(planes, asbytes=True)
 
 
 def _unpack(x: pa.Scalar, kind) -> np.ndarray:
     data = x.as_buffer()
     size = int.from_bytes(data[:8].to_pybytes(), "little")
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd"), kind)
+    planes = np.frombuffer(_ZSTD.decompress(data[8:], size), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 _KINDS = {"doc": np.int64, "version": np.int32, "anchor": np.int64, "lead": np.int32,
@@ -144,14 +150,16 @@ def _dealt_rows(parts: list[tuple[np.ndarray, Pieces]], settled: bool) -> Iterat
 
 def repeated_spans(docs: DataFrame, window: int, gram: int,
                    symbols: Callable[[np.ndarray, np.ndarray], tuple],
-                   compare: Callable[[Pieces], tuple], name: str) -> DataFrame:
+                   compare: Callable[[Pieces], tuple],
+                   gram_again: Callable[[Pieces], np.ndarray] | None = None) -> DataFrame:
     """Spans of symbols covered by windows that also start in a document of a smaller id.
 
     ``symbols`` gives, for texts end to end, each text's first symbol, the start
     and end byte of each symbol (None where symbols are bytes) and the grams'
     hashes.  ``compare`` finds the repeats among the pieces of one bucket, as
-    (row, start, stop) in places of the document.  Returns doc, version, start,
-    stop; spans may overlap.
+    (row, start, stop) in places of the document.  ``gram_again`` may find the
+    anchors' hashes in the pieces' text, so that they need not travel.  Returns
+    doc, version, start, stop; spans may overlap.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -179,12 +187,17 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
                               grams[anchor], size, flat)
                 new = np.flatnonzero(~settled)
                 sent = Pieces(*(getattr(here, n)[new] for n in _NUMBERS),
-                              flat[arrays.ranges(begin[new], size[new])])
-                waiting.append(((arrays.mix(sent.gram) % np.uint64(buckets)).astype(np.int64), sent))
+                              arrays.gather(flat, begin[new], size[new]))
+                bucket = (arrays.mix(sent.gram) % np.uint64(buckets)).astype(np.int64)
+                if gram_again:
+                    sent.gram = np.zeros_like(sent.gram)
+                waiting.append((bucket, sent))
                 if settled.any():
                     # joined over all pieces of the slice, so that a repeated text is one span
-                    at_start, at_end = arrays.merged(start[settled], last[settled] + 1)
-                    text = np.searchsorted(first, at_start, side="right") - 1
+                    text = text[settled]  # added, so that runs of two texts never touch
+                    at_start, at_end = arrays.merged(start[settled] + text, last[settled] + 1 + text)
+                    text = np.searchsorted(first + np.arange(len(first)), at_start, "right") - 1
+                    at_start, at_end = at_start - text, at_end - text
                     none = np.zeros(len(text), np.int64)
                     spans = Pieces(ids[a:b][text], versions[a:b][text], at_start - first[text],
                                    none, at_end - at_start, none.astype(np.uint64), none, flat[:0])
@@ -215,7 +228,10 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
             p = unpacked(done)
             yield out(p, slice(None), p.anchor, p.anchor + p.count)
         if len(new):
-            p = unpacked(new).meeting()
+            p = unpacked(new)
+            if gram_again:
+                p.gram = gram_again(p)
+            p = p.meeting()
             if len(p.doc):
                 yield out(p, *compare(p))
 

@@ -27,13 +27,28 @@ GRAM = 12
 _BEFORE = LENGTH - GRAM
 
 
+def _hashed(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Hashes of grams, given their first eight and last four bytes as numbers."""
+    return arrays.mix(low * np.uint64(0x9E3779B97F4A7C15)
+                      ^ high * np.uint64(0xD6E8FEB86659FD93))
+
+
+def _grams(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``GRAM`` bytes from every place on, as two numbers."""
+    n = max(0, len(flat) - GRAM + 1)
+    flat = np.ascontiguousarray(flat) if n else np.zeros(GRAM, np.uint8)
+    return np.ndarray((n,), "<u8", flat, strides=(1,)), np.ndarray((n,), "<u4", flat, 8, (1,))
+
+
 def _bytes_as_symbols(flat: np.ndarray, at: np.ndarray) -> tuple:
     """Each byte is a symbol; the hash of the ``GRAM`` bytes from it on is its gram."""
-    n = max(0, len(flat) - GRAM + 1)
-    padded = np.concatenate([flat, np.zeros(8, np.uint8)])
-    grams = np.ndarray((n,), "<u8", padded, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
-    grams ^= np.ndarray((n,), "<u4", padded, 8, (1,)) * np.uint64(0xD6E8FEB86659FD93)
-    return at, None, None, arrays.mix(grams)
+    return at, None, None, _hashed(*_grams(flat))
+
+
+def _anchor_grams(p: Pieces) -> np.ndarray:
+    low, high = _grams(p.text)
+    at = np.cumsum(p.size) - p.size + p.lead
+    return _hashed(low[at], high[at])
 
 
 def _sorted_contexts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +113,7 @@ def remove_repeated_text(docs: DataFrame, columns: list[str] | None = None,
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     kept = [c for c in columns or docs.columns if c not in added]
     spans = repeated_spans(docs.select("doc_id", "text"), LENGTH, GRAM, _bytes_as_symbols,
-                           _repeats_in_bucket, "suffixes")
+                           _repeats_in_bucket, _anchor_grams)
     named = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)]
     joined = with_spans(docs.select("doc_id", "text", *named), spans, "suffixes") \
         .select(*[f"_{i}" for i in range(len(kept))], "text", "_spans")
@@ -109,13 +124,12 @@ def remove_repeated_text(docs: DataFrame, columns: list[str] | None = None,
                 part = batch.slice(a, b - a)
                 flat, at = arrays.texts(part.column(-2))
                 rows, start, stop = span_arrays(part.column(-1))
-                start, stop = arrays.merged(at[rows] + start, at[rows] + stop)
-                gone = arrays.covered(len(flat), start, stop)
+                gone = arrays.covered(len(flat), at[rows] + start, at[rows] + stop)
                 if whole_characters and len(flat):
                     begin = np.flatnonzero(flat & 0xC0 != 0x80)
                     gone = np.repeat(np.logical_or.reduceat(gone, begin),
                                      np.diff(begin, append=len(flat)))
-                # joined runs of neighbouring texts are cut at the texts' borders
+                # a run ends where its text does
                 first = gone & ~np.append(False, gone[:-1])
                 border = at[:-1][at[:-1] < len(flat)]
                 first[border] = gone[border]
