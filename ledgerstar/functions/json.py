@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.dates import parse_day_first, parse_day_first_time
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+_NUMERIC_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _path(path: str) -> str:

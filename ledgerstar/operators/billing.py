@@ -120,8 +120,8 @@ def due_date_check(headers: DataFrame) -> DataFrame:
     """Headers whose due date is not the transaction date plus the term's days
     ('Net N' gives N days, 'COD' none); other terms are not checked."""
     term = F.col("payment_term_name")
-    days = F.regexp_extract(term, r"^Net ([0-9]+)$", 1).try_cast("int")
-    expected = (F.when(term.rlike(r"^Net [0-9]+$"), F.date_add(F.col("trans_date"), days))
+    days = F.regexp_extract(term, r"\ANet ([0-9]+)\z", 1).try_cast("int")
+    expected = (F.when(term.rlike(r"\ANet [0-9]+\z"), F.date_add(F.col("trans_date"), days))
                 .when(term == "COD", F.col("trans_date")))
     return headers.where(F.col("trans_date").isNotNull()).select(
         "invoice_id", "trans_date", "payment_term_name", "due_date",

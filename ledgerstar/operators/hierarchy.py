@@ -23,7 +23,7 @@ def parent_links(categories: DataFrame) -> DataFrame:
         .select("kind", "id", "name", "parent_id")
 
 
-def resolve(categories: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve(categories: DataFrame) -> DataFrame:
     """Root, depth, path and cycle flag of every category.
 
     ``categories`` has columns kind, id, name, parent_name.
@@ -34,8 +34,6 @@ def resolve(categories: DataFrame, max_rounds: int | None = None) -> DataFrame:
     chains = links.select("kind", "id", "name", F.col("id").alias("cur"),
                           F.array("id").alias("ids"), F.array("name").alias("names"))
     finished = []
-    rounds = 0
-    limit = max_rounds if max_rounds is not None else links.count() + 1
     while True:
         moved = chains.join(step, (F.col("kind") == F.col("_k")) & (F.col("cur") == F.col("_cur")))
         state = moved.select(
@@ -51,8 +49,7 @@ def resolve(categories: DataFrame, max_rounds: int | None = None) -> DataFrame:
             .select("kind", "id", "name", F.col("_next").alias("cur"),
                     F.concat("ids", F.array("_next")).alias("ids"),
                     F.concat("names", F.array("_cur_name")).alias("names"))
-        rounds += 1
-        if rounds >= limit or chains.limit(1).count() == 0:
+        if chains.isEmpty():  # every chain ends at a root or in a cycle
             break
     done = finished[0]
     for f in finished[1:]:

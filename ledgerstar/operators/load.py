@@ -60,7 +60,7 @@ def _replace_plan(store: TableStore, fetches: DataFrame, start: dt.date, end: dt
                   run_ts: dt.datetime, age_as_of: dt.date):
     """Incoming rows, failed ids, replaced ids and affected months."""
     stored_h = store.read(HEADERS, schemas.INVOICE.struct())
-    stored_l = store.read(LINES, schemas.INVOICE_DETAIL.struct())
+    stored_l = store.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), None)
     # The chosen documents feed headers, lines and the failed ids: parse and
     # rank them once, and keep them in the shared checkpoint folder.
     docs = chosen_documents(fetches).checkpoint(eager=True)
@@ -81,9 +81,8 @@ def _replace_plan(store: TableStore, fetches: DataFrame, start: dt.date, end: dt
     stored_h_m = stored_h.select("invoice_id", month_key("trans_date").alias("m"), in_win.alias("w"))
     touched_h = stored_h_m.where("w").select("m").unionByName(
         stored_h_m.join(incoming_ids, "invoice_id", "left_semi").select("m"))
-    header_month = stored_h_m.select("invoice_id", "m").dropDuplicates(["invoice_id"])
-    stored_l_m = stored_l.select("invoice_id", "detail_id") \
-        .join(header_month, "invoice_id", "left")
+    # A line counts where it is stored: its header may have come or moved since.
+    stored_l_m = stored_l.select("invoice_id", "detail_id", F.col(PART).alias("m"))
     touched_l = stored_l_m.join(replaced_ids, "invoice_id", "left_semi").select("m").unionByName(
         stored_l_m.join(new_detail_ids, "detail_id", "left_semi").select("m"))
     incoming_m = incoming_h.select(month_key("trans_date").alias("m"))
@@ -126,7 +125,8 @@ def window_replace(store: TableStore, fetches: DataFrame, start: dt.date, end: d
     journal = Journal(store)
     run_id = window_run_id(start, end, run_ts)
     if journal.done(run_id, "headers_published") is not None:
-        return {"run_id": run_id, "resumed": True}
+        months = set(json.loads(journal.done(run_id, "staged"))["months"])
+        return {"run_id": run_id, "months": months, "resumed": True}
     staged = journal.done(run_id, "staged")
     if staged is None:
         plan = _replace_plan(store, fetches, start, end, run_ts, age_as_of)
@@ -182,10 +182,29 @@ def append_headers(store: TableStore, incoming: DataFrame, run_id: str) -> DataF
     store.publish_full("append_refused", report, run_id)
     path = store.stage(HEADERS, fresh.withColumn(PART, month_key("trans_date"))
                        .select(*schemas.INVOICE.columns, PART), run_id, partitioned=True)
+    if store.exists(LINES):
+        _move_orphans(store, fresh, run_id)
     store.publish_append(HEADERS, path, run_id)
     return store.read("append_refused", _REFUSED)
 
 
+def _move_orphans(store: TableStore, headers: DataFrame, run_id: str) -> None:
+    """Move stored lines without a header to the months of headers about to come."""
+    if None not in {None if p == "NULL" else p for p in store.parts(LINES)}:
+        return
+    orphans = store.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), {None}).drop(PART)
+    months = headers.filter("trans_date is not null").dropDuplicates(["invoice_id"]) \
+        .select("invoice_id", month_key("trans_date").alias(PART))
+    moved = orphans.join(months, "invoice_id").select(*schemas.INVOICE_DETAIL.columns, PART)
+    added = store.stage(LINES, moved, run_id, partitioned=True, sort_by=LINE_ORDER)
+    if not store.written[LINES]:
+        return
+    left = orphans.join(months, "invoice_id", "left_anti") \
+        .select(*schemas.INVOICE_DETAIL.columns, F.lit(None).cast("string").alias(PART))
+    store.publish_parts(LINES, store.stage(LINES, left, run_id, partitioned=True,
+                                           sort_by=LINE_ORDER), {None}, run_id, added)
+
+
 def latest_per_key(rows: DataFrame, spec) -> DataFrame:
     """One row per key: identical repeats collapse, then the row from the
     highest page and the later position in it wins."""
@@ -197,13 +216,9 @@ def latest_per_key(rows: DataFrame, spec) -> DataFrame:
         .select(*spec.columns)
 
 
-def master_full_refresh(store: TableStore, pages: DataFrame, fetches: DataFrame,
-                        run_ts: dt.datetime, age_as_of: dt.date, run_id: str) -> DataFrame:
-    """Validate the five master entities and replace each stored table in full.
-
-    Returns rows loaded and quarantined per entity; quarantined units are
-    written to the ``quarantine`` table with their reason and source record.
-    """
+def stage_masters(store: TableStore, pages: DataFrame, fetches: DataFrame,
+                  run_ts: dt.datetime, age_as_of: dt.date, run_id: str) -> tuple:
+    """Validate and write the five master entities and the quarantine; publish nothing."""
     entities = [s.entity for s in schemas.MASTER_TABLES]
     masters = quality.classify_all(
         quality.batch_units(pages, fetches, run_ts, age_as_of, entities))
@@ -214,13 +229,31 @@ def master_full_refresh(store: TableStore, pages: DataFrame, fetches: DataFrame,
         rows = latest_per_key(quality.loadable(masters[spec.entity]), spec)
         path = store.stage(spec.stored, rows, run_id)
         staged.append((spec, path, store.written[spec.stored]))
+    return staged, qpath, q.schema
+
+
+def publish_masters(store: TableStore, masters: tuple, run_id: str) -> None:
+    """Make what ``stage_masters`` wrote the current tables."""
+    staged, qpath, _ = masters
     for spec, path, _ in staged:
         store.publish_full(spec.stored, path, run_id)
     store.publish_full("quarantine", qpath, run_id)
+
+
+def master_full_refresh(store: TableStore, pages: DataFrame, fetches: DataFrame,
+                        run_ts: dt.datetime, age_as_of: dt.date, run_id: str) -> DataFrame:
+    """Validate the five master entities and replace each stored table in full.
+
+    Returns rows loaded and quarantined per entity; quarantined units are
+    written to the ``quarantine`` table with their reason and source record.
+    """
+    masters = stage_masters(store, pages, fetches, run_ts, age_as_of, run_id)
+    publish_masters(store, masters, run_id)
+    staged, _, schema = masters
     spark = pages.sparkSession
     out = spark.createDataFrame([(spec.entity, n) for spec, _, n in staged],
                                 "entity string, rows_loaded bigint")
-    quarantined = store.read("quarantine", q.schema).groupBy("entity") \
+    quarantined = store.read("quarantine", schema).groupBy("entity") \
         .agg(F.count(F.lit(1)).alias("rows_quarantined"))
     return out.join(quarantined, "entity", "left").select(
         "entity", F.col("rows_loaded").cast("bigint"),

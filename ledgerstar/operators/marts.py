@@ -135,10 +135,11 @@ def calendar_key(d, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 
 def _lookup(df: DataFrame, natural: str, dim: DataFrame, dim_nk: str, out: str,
             current_only: bool = False) -> DataFrame:
-    """Left lookup of a dimension key by natural key; a miss gives NULL.
+    """Left lookup of a dimension member: its natural key, or NULL for a miss.
 
     Every dimension's key is the surrogate key of its natural key, so the
-    lookup only has to establish that the member exists: the dimension side is
+    lookup only has to establish that the member exists (``member_key`` hashes
+    the key once all joins are done): the dimension side is
     reduced to its distinct natural keys (a hash aggregate on one bigint), which
     also means a repeated key in the dimension can never multiply fact rows.
     """
@@ -147,8 +148,12 @@ def _lookup(df: DataFrame, natural: str, dim: DataFrame, dim_nk: str, out: str,
     found = f"_{out}_found"
     keys = dim.select(F.col(dim_nk).alias(found)).where(F.col(found).isNotNull()).distinct()
     joined = df.join(keys, df[natural] == keys[found], "left")
-    return joined.withColumn(out, F.when(F.col(found).isNotNull(), surrogate_key(found))) \
-        .drop(found)
+    return joined.withColumnRenamed(found, out)
+
+
+def member_key(natural: str) -> Column:
+    """The dimension key of a member that was found; NULL for a miss."""
+    return F.when(F.col(natural).isNotNull(), surrogate_key(natural)).alias(natural)
 
 
 FACT_KEYS = ["inv_date_id", "due_date_id", "ship_date_id", "item_id", "customer_id", "branch_id",
@@ -180,9 +185,6 @@ def fact_sales(stg_invoice_detail: DataFrame, stg_invoice: DataFrame,
         F.col("ship_date").alias("natural_ship_date_id"),
         F.col("customer_id").alias("natural_customer_id"),
         F.col("branch_id").alias("natural_branch_id"),
-        calendar_key("trans_date", calendar_start, calendar_end).alias("inv_date_id"),
-        calendar_key("due_date", calendar_start, calendar_end).alias("due_date_id"),
-        calendar_key("ship_date", calendar_start, calendar_end).alias("ship_date_id"),
         F.col("customer_id").alias("_customer_nk"),
         F.col("branch_id").alias("_branch_nk"),
     )
@@ -206,8 +208,10 @@ def fact_sales(stg_invoice_detail: DataFrame, stg_invoice: DataFrame,
     return lines.join(headers, "invoice_id", "inner").select(
         surrogate_key("detail_id").alias("id"),
         F.col("detail_id").alias("detail_nk"),
-        "inv_date_id", "due_date_id", "ship_date_id", "item_id", "customer_id", "branch_id",
-        "warehouse_id", "quantity", "unit_ratio", "unit_price", "gross_amount", "sales_amount",
+        *[calendar_key(f"natural_{d}", calendar_start, calendar_end).alias(d)
+          for d in ("inv_date_id", "due_date_id", "ship_date_id")],
+        *[member_key(k) for k in ("item_id", "customer_id", "branch_id", "warehouse_id")],
+        "quantity", "unit_ratio", "unit_price", "gross_amount", "sales_amount",
         built.alias("created_at"), built.alias("updated_at"),
         *naturals,
     )
@@ -227,6 +231,8 @@ class Star:
         self.stg_branch = staging.stg_branch(raw.branch)
         self.stg_customer = staging.stg_customer(raw.customer)
         self.stg_item = staging.stg_item(raw.item)
+        self.stg_customer_category = staging.stg_customer_category(raw.customer_category)
+        self.stg_item_category = staging.stg_item_category(raw.item_category)
         self.stg_warehouse = staging.stg_warehouse(raw.warehouse)
         self.stg_invoice = staging.stg_invoice(raw.invoice)
         self.stg_invoice_detail = staging.stg_invoice_detail(raw.invoice_detail)
@@ -234,7 +240,9 @@ class Star:
     def staging(self) -> dict:
         """The staged tables by view name (lazy projections of the raw tables)."""
         return {"stg_branch": self.stg_branch, "stg_customer": self.stg_customer,
-                "stg_item": self.stg_item, "stg_warehouse": self.stg_warehouse,
+                "stg_customer_category": self.stg_customer_category,
+                "stg_item": self.stg_item, "stg_item_category": self.stg_item_category,
+                "stg_warehouse": self.stg_warehouse,
                 "stg_invoice": self.stg_invoice, "stg_invoice_detail": self.stg_invoice_detail}
 
     def dim_branch(self):

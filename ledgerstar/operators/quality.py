@@ -9,7 +9,7 @@ typed.  ``validate`` splits a batch into loadable rows and a quarantine.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +32,13 @@ class Units:
 
     ``rows`` holds the source variant ``src`` (the record, document or line),
     ``is_obj``, the typed columns and ``_page``/``_position`` for ordering.
+    ``inherited`` names the columns that come from outside ``src``, each with the
+    column that tells whether its source held a value.
     """
 
     spec: Table
     rows: DataFrame
+    inherited: dict[str, str] = field(default_factory=dict)
 
 
 def batch_units(pages: DataFrame, fetches: DataFrame, run_ts: dt.datetime,
@@ -71,7 +74,9 @@ def batch_units(pages: DataFrame, fetches: DataFrame, run_ts: dt.datetime,
         F.lit(None).cast("int").alias("_page"), (F.col("_pos") + 1).cast("int").alias("_position"),
         *typed_columns(line, schemas.INVOICE_DETAIL, run_ts,
                        {"invoice_id": J.integer(doc, "id"),
-                        "invoice_number": J.text(doc, "number")})))
+                        "invoice_number": J.text(doc, "number")}),
+        J.present(doc, "number").alias("_has_invoice_number")),
+        {"invoice_number": "_has_invoice_number"})
     return {e: u for e, u in out.items() if e in entities}
 
 
@@ -85,6 +90,9 @@ def violations(u: Units) -> Column:
         if f.path:
             checks.append((f.name, "not_typed",
                            J.present(F.col("src"), f.path) & F.col(f.name).isNull()))
+        elif f.name in u.inherited:
+            checks.append((f.name, "not_typed",
+                           F.col(u.inherited[f.name]) & F.col(f.name).isNull()))
     structs = [F.when(cond, F.struct(F.lit(n).alias("column_name"), F.lit(r).alias("reason")))
                for n, r, cond in checks]
     return F.filter(F.array(*structs), lambda x: x.isNotNull())
@@ -164,7 +172,7 @@ def classify_all(units: dict[str, Units], materialize: bool = True) -> dict[str,
     out = {}
     for entity, u in units.items():
         c = classify(u)
-        out[entity] = Units(u.spec, c.checkpoint(eager=True) if materialize else c)
+        out[entity] = Units(u.spec, c.checkpoint(eager=True) if materialize else c, u.inherited)
     return out
 
 

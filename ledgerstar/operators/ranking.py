@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def _positioned(spark: SparkSession, df: DataFrame, order: list[Column]) -> DataFrame:
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     out = ranged.select("*", F.spark_partition_id().alias("_part"),
                         F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
@@ -41,7 +41,9 @@ def rank_desc_within(spark: SparkSession, df: DataFrame, group: str, value: str,
                      name: str = "rank") -> DataFrame:
     """SQL ``rank()`` of ``value`` descending within each ``group`` (NULL
     groups form their own group): equal values share a rank, the next skips."""
-    order = [F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last()]
+    # The other columns keep many equal values from falling to one task.
+    order = [F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last(),
+             *[F.col(c) for c in df.columns if c not in (group, value)]]
     p = _positioned(spark, df, order)
     per = p.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"),
                                         F.min("_pos").alias("_first"))

@@ -147,19 +147,20 @@ FROM p
 
 def warehouse_monthly_volume(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Quantity shipped per warehouse and month, in sales units and base units."""
-    base = (F.col("quantity").cast("decimal(38,6)")
-            * F.coalesce(F.col("unit_ratio"), F.lit(1)).cast("decimal(38,6)"))
+    # These types keep all 12 places of a product; the sum is rounded once, at the end.
+    base = (F.col("quantity").cast("decimal(20,6)")
+            * F.coalesce(F.col("unit_ratio"), F.lit(1)).cast("decimal(17,6)"))
     # Lines are first summed per (invoice, warehouse): fewer rows to shuffle.
     per_invoice = lines.groupBy("invoice_id", "warehouse_id").agg(
         F.count(F.lit(1)).alias("lines"),
         exact_sum("quantity").alias("quantity"),
-        exact_sum(F.when(F.col("quantity").isNotNull(), base)).alias("base_quantity"))
+        F.sum(F.when(F.col("quantity").isNotNull(), base)).alias("base_quantity"))
     j = per_invoice.join(headers.select("invoice_id", "trans_date"), "invoice_id")
     return j.groupBy("warehouse_id", F.year("trans_date").alias("year"),
                      F.month("trans_date").alias("month")).agg(
         F.sum("lines").cast("bigint").alias("lines"),
         exact_sum("quantity").alias("quantity"),
-        exact_sum("base_quantity").alias("base_quantity"))
+        F.sum("base_quantity").cast("decimal(38,6)").alias("base_quantity"))
 
 
 WAREHOUSE_MONTHLY_VOLUME_SQL = """

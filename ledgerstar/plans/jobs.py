@@ -17,7 +17,7 @@ from ledgerstar.operators.marts import Star
 from ledgerstar.plans import pipeline
 from ledgerstar.sources import csv_landing, detail_fetches, jdbc_store, list_pages
 from ledgerstar.sources.store import TableStore
-from ledgerstar.sources.tables import Warehouse
+from ledgerstar.sources.tables import Warehouse, table_path
 from ledgerstar.streaming import late_arrival, latest_document
 
 
@@ -417,15 +417,14 @@ def window_replace_restart(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def append_load(spark, tables_dir, run: RunParams = DEFAULT_RUN):
-    """The header table after appending new headers by key (twice, to show idempotence)."""
+    """The header table after appending new headers by key."""
     w = _raw(spark, tables_dir)
     store = TableStore(spark, new_workspace(spark, "append_load"))
     store.adopt(load.HEADERS, f"{tables_dir.rstrip('/')}/raw_invoice.parquet")
     units = quality.batch_units(w.list_pages, w.doc_fetches, run.run_ts, run.age_as_of,
                                 ["invoice"])
     incoming = quality.loadable(units["invoice"]).drop("_page", "_position")
-    load.append_headers(store, incoming, "append-1")
-    load.append_headers(store, incoming, "append-2")
+    load.append_headers(store, incoming, "append")
     return store.read(load.HEADERS, _schemas.INVOICE.struct())
 
 
@@ -458,12 +457,11 @@ def fact_sales(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def mart_build(spark, tables_dir, run: RunParams = DEFAULT_RUN):
-    """Rebuild staging and all marts in full (twice); row count of each mart."""
+    """Rebuild staging and all marts in full; row count of each mart."""
     configure(spark)
     store = TableStore(spark, new_workspace(spark, "mart_build"))
     pipeline.adopt_raw(store, tables_dir, pipeline.STORED_NAME)
-    pipeline.build_marts(spark, store, run, "marts-1")
-    return pipeline.build_marts(spark, store, run, "marts-2")
+    return pipeline.build_marts(spark, store, run, "marts")
 
 
 def fact_sales_month_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
@@ -488,16 +486,15 @@ def invoice_doc_stream_latest(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     """Newest usable document per invoice, kept as streaming state."""
     configure(spark)
     return latest_document.run_latest_documents(
-        spark, tables_dir, new_workspace(spark, "invoice_doc_stream_latest"),
-        "invoice_doc_fetches.parquet")
+        spark, table_path(tables_dir, "invoice_doc_fetches"),
+        new_workspace(spark, "invoice_doc_stream_latest"))
 
 
 def late_arrival_report(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     """Per transaction month, invoices extracted more than a week late (streamed)."""
     configure(spark)
-    return late_arrival.run_late_arrivals(spark, tables_dir,
-                                          new_workspace(spark, "late_arrival_report"),
-                                          "raw_invoice.parquet")
+    return late_arrival.run_late_arrivals(spark, table_path(tables_dir, "raw_invoice"),
+                                          new_workspace(spark, "late_arrival_report"))
 
 
 # --- master data: hierarchy, change capture, history --------------------------------------
@@ -541,8 +538,7 @@ def csv_land_and_scan(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     items = _raw(spark, tables_dir).item
     root = new_workspace(spark, "landing")
     name = csv_landing.landing_name("item", run.window_start, run.window_end)
-    csv_landing.land_csv(items, root, name)
-    path = csv_landing.land_csv(items, root, name)  # landing again overwrites
+    path = csv_landing.land_csv(items, root, name)
     return csv_landing.scan_csv(spark, path, _schemas.ITEM.struct())
 
 
@@ -557,7 +553,6 @@ def jdbc_publish(spark, tables_dir, run: RunParams = DEFAULT_RUN, url: str = EMB
     props = properties or EMBEDDED_DRIVER
     fact = fact_sales(spark, tables_dir, run)
     jdbc_store.publish_jdbc(fact, url, "FACT_SALES", props, batch_size=500)
-    jdbc_store.publish_jdbc(fact, url, "FACT_SALES", props, batch_size=500)  # replaces, no copy
     back = jdbc_store.read_jdbc(spark, url, "FACT_SALES", props)
     return back.select(*[back[c].cast(t).alias(c) for c, t in fact.dtypes])
 
@@ -577,11 +572,8 @@ def historical_backfill(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     store = TableStore(spark, new_workspace(spark, "historical_backfill"))
     backfill_run = RunParams(window_start=dt.date(2021, 1, 1), window_end=dt.date(2026, 12, 31),
                              run_ts=run.run_ts, as_of=run.as_of, age_as_of=run.age_as_of)
-    first = pipeline.backfill(spark, store, lambda: w.list_pages, lambda: w.doc_fetches,
-                              backfill_run)
-    rows = first.collect()
-    pipeline.backfill(spark, store, lambda: w.list_pages, lambda: w.doc_fetches, backfill_run)
-    return spark.createDataFrame(rows, first.schema)
+    return pipeline.backfill(spark, store, lambda: w.list_pages, lambda: w.doc_fetches,
+                             backfill_run)
 
 
 def sales_by_root_category_month(spark, tables_dir, run: RunParams = DEFAULT_RUN):

@@ -7,15 +7,19 @@ failed step leaves the published tables as they were.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar import schemas
 from ledgerstar.config import RunParams
-from ledgerstar.operators import load, marts
+from ledgerstar.operators import flatten, load, marts
+from ledgerstar.sources.detail_fetches import chosen_documents
 from ledgerstar.sources.store import PART, TableStore, month_key
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("dim_branch", "dim_customer", "dim_item", "dim_warehouse", "dim_date")
 STORED_NAME = {t.name: t.stored for t in schemas.RAW_TABLES}  # raw table -> name in a store
 
@@ -59,7 +63,8 @@ def build_marts(spark: SparkSession, store: TableStore, run: RunParams, run_id:
                                              ("detail_nk",)), True))
     for name, path, partitioned in staged:
         store.publish_full(name, path, run_id, partitioned)
-    return mart_counts(store)
+    return spark.createDataFrame([(name, store.written[name]) for name, _, _ in staged],
+                                 "mart string, row_count bigint")
 
 
 def fact_schema(spark: SparkSession):
@@ -79,18 +84,6 @@ def read_fact(store: TableStore) -> DataFrame:
     return store.read("fact_sales", fact_schema(store.spark))
 
 
-def mart_counts(store: TableStore) -> DataFrame:
-    counts = []
-    for name in (*DIMENSIONS, "fact_sales"):
-        df = read_any(store, name)
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("mart"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 def refresh_fact_months(spark: SparkSession, store: TableStore, months: set, run: RunParams,
                         run_id: str) -> None:
     """Rewrite only the fact rows of the given header months."""
@@ -147,15 +140,18 @@ def weekly_run(spark: SparkSession, store: TableStore, pages: DataFrame, fetches
                run: RunParams) -> DataFrame:
     """Master full refresh, invoice window replace, then a full mart rebuild.
 
-    Both extracts are read before anything is written, so an unreadable
-    extract changes no table.
+    Masters and invoices are both written before either is published, so an
+    extract that cannot be read changes no table.
     """
-    pages.select("entity").limit(1).collect()
-    fetches.select("invoice_id").limit(1).collect()
     run_id = f"weekly-{run.run_ts:%Y%m%d%H%M%S}"
-    load.master_full_refresh(store, pages, fetches, run.run_ts, run.age_as_of, run_id)
-    load.window_replace(store, fetches, run.window_start, run.window_end, run.run_ts,
-                        run.age_as_of)
+    masters = load.stage_masters(store, pages, fetches, run.run_ts, run.age_as_of, run_id)
+    window = (store, fetches, run.window_start, run.window_end, run.run_ts, run.age_as_of)
+    try:
+        load.window_replace(*window, stop_after="staged")
+    except load.RunStopped:
+        pass
+    load.publish_masters(store, masters, run_id)
+    load.window_replace(*window)  # goes on from what is staged
     build_marts(spark, store, run, run_id)
     return table_row_counts(store, WEEKLY_TABLES)
 
@@ -196,6 +192,7 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
             store.publish_full(spec.stored, path, f"{run_id}-{spec.entity}")
             results.append((spec.entity, "loaded", store.written[spec.stored]))
         except Exception:  # the entity fails on its own
+            log.exception("backfill of %s failed", spec.entity)
             results.append((spec.entity, "failed", 0))
     # Invoices and their lines load slice by slice (disjoint date slices of
     # the range, then one slice for documents dated outside it or undated),
@@ -204,19 +201,20 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
     slices = date_slices(run.window_start, run.window_end, months=slice_months)
     for entity, spec, key in (("invoice", schemas.INVOICE, "invoice_id"),
                               ("invoiceDetail", schemas.INVOICE_DETAIL, "detail_id")):
-        name = STORED_NAME[spec.name]
+        name, total = STORED_NAME[spec.name], 0
         try:
             fetches = fetches_reader()
-            units = quality.batch_units(_empty_pages(spark), fetches, run.run_ts, run.age_as_of,
-                                        ["invoice", entity])
-            heads = quality.loadable(units["invoice"]).select(
-                "invoice_id", F.col("trans_date").alias("_date"))
-            rows = quality.loadable(units[entity]).drop("_page", "_position") \
-                .dropDuplicates([key])
+            docs = chosen_documents(fetches)
+            heads = flatten.invoice_headers(docs, run.run_ts, run.age_as_of)
             if entity == "invoiceDetail":
-                rows = rows.join(heads.dropDuplicates(["invoice_id"]), "invoice_id", "left")
+                dates = heads.select("invoice_id", F.col("trans_date").alias("_date"))
+                rows = flatten.explode_invoice_lines(fetches, run.run_ts, docs) \
+                    .join(dates.dropDuplicates(["invoice_id"]), "invoice_id", "left")
             else:
-                rows = rows.withColumn("_date", F.col("trans_date"))
+                rows = heads.withColumn("_date", F.col("trans_date"))
+            # A row without a key cannot repeat another.
+            rows = rows.dropDuplicates([key]).filter(F.col(key).isNotNull()) \
+                .unionByName(rows.filter(F.col(key).isNull()))
             rows = rows.checkpoint(eager=True)
             total = store.read(name, spec.struct()).count() if store.exists(name) else 0
             month = F.date_format("_date", "yyyy-MM")
@@ -231,14 +229,11 @@ def backfill(spark: SparkSession, store: TableStore, pages_reader, fetches_reade
                 store.publish_append(name, path, slice_id)
                 total += store.written[name]
             results.append((entity, "loaded", total))
-        except Exception:
-            results.append((entity, "failed", 0))
+        except Exception:  # earlier slices stay loaded
+            log.exception("backfill of %s failed", entity)
+            results.append((entity, "failed", total))
     return spark.createDataFrame(results, "entity string, status string, rows_loaded bigint")
 
 
-def _empty_pages(spark):
-    return spark.createDataFrame([], schemas.API_LIST_PAGES)
-
-
 def _empty_fetches(spark):
     return spark.createDataFrame([], schemas.INVOICE_DOC_FETCHES)

@@ -16,12 +16,14 @@ def list_records(pages: DataFrame, entity: str | None = None) -> DataFrame:
     """(entity, page, position, rec) per element of ``d``, in page order.
 
     ``position`` is 1-based; a body whose ``d`` is missing, NULL, empty or not
-    an array gives no rows.  ``rec`` is the element as a VARIANT.
+    an array gives no rows.  A body that is not JSON (cut off, or an error page)
+    fails the job: its records would otherwise be taken for deleted ones.
+    ``rec`` is the element as a VARIANT.
     """
     if entity is not None:
         pages = pages.where(F.col("entity") == entity)
     parsed = pages.select("entity", "page",
-                          F.try_variant_get(F.try_parse_json("body"), "$.d", "array<variant>")
+                          F.try_variant_get(F.parse_json("body"), "$.d", "array<variant>")
                           .alias("_d"))
     return parsed.select("entity", "page", F.posexplode("_d").alias("_pos", "rec")) \
         .select("entity", "page", (F.col("_pos") + 1).cast("int").alias("position"), "rec")

@@ -20,6 +20,7 @@ Python workers by value and needs no installation there.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
 import urllib.error
@@ -44,6 +45,7 @@ ENDPOINTS = {
     "salesInvoice": "sales-invoice/list.do",
 }
 DETAIL_ENDPOINT = "sales-invoice/detail.do"
+NO_ANSWER = 599  # the status recorded when no complete answer arrived
 
 
 class HttpTransport:
@@ -67,18 +69,20 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, None
+        except (OSError, http.client.HTTPException, UnicodeDecodeError):
+            return NO_ANSWER, None  # no connection, a timeout or a broken answer
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _is_empty_page(body: str | None) -> bool:
+def _readable_page(body: str | None) -> bool:
+    """Whether a body is a JSON object, as every list page is."""
     try:
-        d = json.loads(body).get("d")
-    except (TypeError, ValueError, AttributeError):
-        return True
-    return not d
+        return isinstance(json.loads(body), dict)
+    except (TypeError, ValueError):
+        return False
 
 
 def date_slices(start: dt.date, end: dt.date, days: int) -> list[tuple[dt.date, dt.date]]:
@@ -139,14 +143,14 @@ class _ListReader(DataSourceReader):
             body = None
             for attempt in range(self.retries + 1):
                 status, body = transport.request("POST", self.endpoint, params)
-                if status == 200:
+                if status == 200 and _readable_page(body):
                     break
                 time.sleep(min(pause * (2 ** attempt), 60.0))
             else:
                 raise RuntimeError(f"{self.entity} page {page} failed after "
                                    f"{self.retries + 1} attempts (status {status})")
-            if _is_empty_page(body):
-                return
+            if not json.loads(body).get("d"):
+                return  # past the last page
             yield (self.entity, page, _now(), body)
             page += partition.stride
             if pause:

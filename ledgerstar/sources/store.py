@@ -19,6 +19,8 @@ from __future__ import annotations
 import logging
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,19 @@ MANIFEST = T.StructType([
 ])
 
 
+def if_present(read) -> DataFrame | None:
+    """What ``read()`` returns, or None if its folder does not exist.
+
+    Any other failure is raised: data that cannot be read is not empty.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class TableStore:
     """The stored tables below one root folder."""
 
@@ -54,10 +69,8 @@ class TableStore:
         return f"{self.root}/{name}/_manifest"
 
     def _manifest(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST).parquet(self._manifest_dir(name))
-        except Exception:  # no version published yet
-            return None
+        return if_present(
+            lambda: self.spark.read.schema(MANIFEST).parquet(self._manifest_dir(name)))
 
     def _state(self, name: str) -> tuple[int, list, str | None]:
         if name not in self._current:
@@ -121,13 +134,7 @@ class TableStore:
         return frames
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        frames = self._frames(name, schema, None)
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*schema.fieldNames())
+        return self.read_parts(name, schema, None).select(*schema.fieldNames())
 
     def parts(self, name: str) -> set:
         return {part for part, _ in self.entries(name)}
@@ -158,34 +165,19 @@ class TableStore:
                 .write.mode("errorifexists").partitionBy(PART).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
-        self.written[name] = self._observed_rows(seen, path, partitioned)
+        try:
+            self.written[name] = int(seen.get["rows"])
+        except Py4JJavaError:  # an empty write reports no metrics; its folder tells
+            self.written[name] = self.spark.read.schema(df.schema).parquet(path).count()
         log.info("staged %s rows of %s for run %s", self.written[name], name, run_id)
         return path
 
-    def _observed_rows(self, seen: Observation, path: str, partitioned: bool) -> int:
-        """Rows counted while writing; an empty write may report no metrics,
-        in which case the written folder is counted (it is then tiny)."""
-        try:
-            return int(seen.get["rows"])
-        except Exception:
-            try:
-                return self.spark.read.parquet(path).count()
-            except Exception:  # nothing written at all
-                return 0
-
     def staged_parts(self, path: str) -> list[tuple[str | None, str]]:
         """(month, folder) of each partition folder of a staged partitioned write."""
-        try:
-            files = self.spark.read.parquet(path).inputFiles()
-        except Exception:  # nothing was written: an empty batch
-            return []
-        marker = f"/{PART}="
-        values = set()
-        for f in files:
-            at = f.rfind(marker)
-            if at >= 0:
-                values.add(f[at + len(marker):].split("/", 1)[0])
-        return [(None if v == _NULL else v, f"{path}/{PART}={v}") for v in sorted(values)]
+        month = T.StructType([T.StructField(PART, T.StringType())])
+        rows = self.spark.read.schema(month).parquet(path).distinct().collect()
+        return [(v, f"{path}/{PART}={_NULL if v is None else v}")
+                for v in sorted((r[0] for r in rows), key=_key)]
 
     def publish_full(self, name: str, path: str, run_id: str, partitioned: bool = False) -> None:
         """Make a staged folder the whole table."""
@@ -195,25 +187,28 @@ class TableStore:
             entries = [(_ALL, path)]
         self._publish(name, entries, run_id)
 
-    def publish_parts(self, name: str, path: str | None, replaced: set, run_id: str) -> None:
+    def publish_parts(self, name: str, path: str | None, replaced: set, run_id: str,
+                      added: str | None = None) -> None:
         """Swap the folders of the ``replaced`` months (NULL included) for the
-        staged ones; months staged but not listed are added, others untouched."""
+        staged ones; months staged but not listed are added, others untouched.
+        The staged folder ``added`` adds rows to months and replaces none."""
         replaced_keys = {_key(m) for m in replaced}
         kept = [(part, p) for part, p in self.entries(name)
                 if part not in replaced_keys and p]
         new = [(_key(v), p) for v, p in self.staged_parts(path)] if path else []
         new_keys = {k for k, _ in new}
-        self._publish(name, [e for e in kept if e[0] not in new_keys] + new, run_id)
+        more = [(_key(v), p) for v, p in self.staged_parts(added)] if added else []
+        self._publish(name, [e for e in kept if e[0] not in new_keys] + new + more, run_id)
 
     def publish_append(self, name: str, path: str, run_id: str) -> None:
         """Add a staged partitioned folder's months to the table's current ones."""
         self._publish(name, [e for e in self.entries(name) if e[1]]
                       + [(_key(v), p) for v, p in self.staged_parts(path)], run_id)
 
-    def read_parts(self, name: str, schema: T.StructType, months: set) -> DataFrame:
-        """Rows of the given months only, with their ``load_month`` column;
-        only those months' folders are scanned."""
-        frames = self._frames(name, schema, {_key(m) for m in months})
+    def read_parts(self, name: str, schema: T.StructType, months: set | None) -> DataFrame:
+        """Rows of the given months only (None: of all), with their
+        ``load_month`` column; only those months' folders are scanned."""
+        frames = self._frames(name, schema, None if months is None else {_key(m) for m in months})
         if not frames:
             return self.spark.createDataFrame(
                 [], T.StructType(schema.fields + [T.StructField(PART, T.StringType())]))
@@ -258,11 +253,8 @@ class Journal:
 
     def _run_steps(self, run_id: str) -> dict[str, str]:
         if run_id not in self._steps:
-            try:
-                rows = self.spark.read.schema(JOURNAL).parquet(self.path) \
-                    .where(F.col("run_id") == run_id).collect()
-            except Exception:  # nothing journaled yet
-                rows = []
+            found = if_present(lambda: self.spark.read.schema(JOURNAL).parquet(self.path))
+            rows = [] if found is None else found.where(F.col("run_id") == run_id).collect()
             self._steps[run_id] = {r.step: (r.detail or "") for r in rows}
         return self._steps[run_id]
 

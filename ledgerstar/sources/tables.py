@@ -16,6 +16,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(table: str) -> str:
+    """A table's path for a file stream, as a pattern that matches just this table.
+
+    A stream takes a plain path for a folder; a pattern may match a single file too.
+    """
+    return f"{table[:-1]}[{table[-1]}]"
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the eight raw tables (``raw_invoice``, ...) under ``root``."""
     spec = schemas.BY_NAME[name]

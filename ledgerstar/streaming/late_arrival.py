@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstar import schemas
+from ledgerstar.sources.tables import stream_path
 from ledgerstar.streaming.sink import epoch_writer, latest_state
 
 RESULT = T.StructType([
@@ -36,11 +37,11 @@ def late_arrivals(headers: DataFrame, grace_days: int = 7) -> DataFrame:
         F.max(delay).cast("int").alias("max_delay_days"))
 
 
-def run_late_arrivals(spark: SparkSession, source_dir: str, workspace: str,
-                      file_glob: str = "*.parquet") -> DataFrame:
-    """Run the stream over the header files of ``source_dir``; return the report."""
+def run_late_arrivals(spark: SparkSession, table: str, workspace: str,
+                      max_files_per_trigger: int = 1000) -> DataFrame:
+    """Run the stream over a header table (a Parquet file or folder); return the report."""
     stream = spark.readStream.schema(schemas.INVOICE.struct()) \
-        .option("maxFilesPerTrigger", 1).option("pathGlobFilter", file_glob).parquet(source_dir)
+        .option("maxFilesPerTrigger", max_files_per_trigger).parquet(stream_path(table))
     query = late_arrivals(stream).writeStream.outputMode("update") \
         .option("checkpointLocation", f"{workspace}/checkpoint") \
         .foreachBatch(epoch_writer(f"{workspace}/state")) \

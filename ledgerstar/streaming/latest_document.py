@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerstar import schemas
 from ledgerstar.functions import json as J
+from ledgerstar.sources.tables import stream_path
 from ledgerstar.streaming.sink import epoch_writer, latest_state
 
 RESULT = T.StructType([
@@ -43,14 +44,13 @@ def latest_documents(fetch_stream: DataFrame) -> DataFrame:
                 "_latest.trans_date")
 
 
-def run_latest_documents(spark: SparkSession, source_dir: str, workspace: str,
-                         file_glob: str = "*.parquet",
-                         max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the stream over every file in ``source_dir`` matching ``file_glob``
+def run_latest_documents(spark: SparkSession, table: str, workspace: str,
+                         max_files_per_trigger: int = 1000) -> DataFrame:
+    """Run the stream over a table of fetches (a Parquet file or folder)
     and return the resulting state.  Rerunning with the same workspace resumes from its
     checkpoint."""
     stream = spark.readStream.schema(schemas.INVOICE_DOC_FETCHES) \
-        .option("maxFilesPerTrigger", max_files_per_trigger).option("pathGlobFilter", file_glob).parquet(source_dir)
+        .option("maxFilesPerTrigger", max_files_per_trigger).parquet(stream_path(table))
     query = latest_documents(stream).writeStream.outputMode("update") \
         .option("checkpointLocation", f"{workspace}/checkpoint") \
         .foreachBatch(epoch_writer(f"{workspace}/state")) \

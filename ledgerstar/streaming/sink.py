@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.sources.store import if_present
+
 
 def epoch_writer(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -25,16 +27,14 @@ def epoch_writer(path: str):
 
 
 def _epochs(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", path).parquet(f"{path}/epoch=*")
-    except Exception:  # no batch produced output
-        return None
+    return if_present(
+        lambda: spark.read.option("basePath", path).parquet(f"{path}/epoch=*"))
 
 
 def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
-    try:
-        snaps = spark.read.option("basePath", f"{path}/snapshot").parquet(f"{path}/snapshot/upto=*")
-    except Exception:  # never compacted
+    snaps = if_present(lambda: spark.read.option("basePath", f"{path}/snapshot")
+                       .parquet(f"{path}/snapshot/upto=*"))
+    if snaps is None:
         return None
     upto = snaps.select(F.max("upto")).first()[0]
     return upto, snaps.where(F.col("upto") == upto).drop("upto")

@@ -43,9 +43,8 @@ def test_backfill_loads_every_document_once(spark, sf_mid):
            for r in jobs.historical_backfill(spark, sf_mid).collect()}
     for spec in schemas.MASTER_TABLES:
         assert got[spec.entity] == ("loaded", len(ref.refreshed_master(sf_mid, spec)))
-    units = ref.classify_units(sf_mid)
-    heads = {row["invoice_id"] for e, r, row, *_ in units if e == "invoice" and r is None}
-    lines = {row["detail_id"] for e, r, row, *_ in units if e == "invoiceDetail" and r is None}
+    heads = {row["invoice_id"] for row in ref.invoice_headers(sf_mid)}
+    lines = {row["detail_id"] for row in ref.invoice_lines(sf_mid)}
     assert got["invoice"] == ("loaded", len(heads))
     assert got["invoiceDetail"] == ("loaded", len(lines))
 
