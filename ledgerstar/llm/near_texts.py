@@ -234,7 +234,8 @@ def _exact_links(members: DataFrame, docs: DataFrame) -> DataFrame:
                 batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _compare(pa.Table.from_batches(list(batches)))
 
-    return docs.join(members, ["doc", "version"]).dropDuplicates(["doc", "version", "tile"]) \
+    # Members grow with the corpus, so they are never broadcast.
+    return docs.join(members.hint("merge"), ["doc", "version"]).dropDuplicates(["doc", "version", "tile"]) \
         .select("tile", "doc", "text", F.pmod("tile", F.lit(groups)).alias("task")) \
         .groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
