@@ -300,3 +300,41 @@ def invoice_value_quantiles(headers: DataFrame, currency: str = "IDR",
     return h.groupBy("branch_id").agg(F.count(F.lit(1)).alias("invoices"), q.alias("_q")) \
         .select("branch_id", "invoices", F.col("_q")[0].alias("p50"),
                 F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def bought_together_items(lines: DataFrame, top: int = 10) -> DataFrame:
+    """For every item, the ``top`` items most often on the same invoice.
+
+    Each pair is counted once, with the smaller item first, and mirrored after
+    counting; ties go to the smaller partner id.
+    """
+    held = lines.where(F.col("item_id").isNotNull()).select("invoice_id", "item_id").distinct()
+    other = held.select("invoice_id", F.col("item_id").alias("partner_item_id"))
+    pairs = held.join(other, "invoice_id").where("item_id < partner_item_id") \
+        .groupBy("item_id", "partner_item_id").agg(F.count(F.lit(1)).alias("shared_invoices"))
+    both = F.array(F.struct("item_id", "partner_item_id"),
+                   F.struct(F.col("partner_item_id").alias("item_id"),
+                            F.col("item_id").alias("partner_item_id")))
+    mirrored = pairs.select(F.explode(both).alias("_pair"), "shared_invoices") \
+        .select("_pair.*", "shared_invoices")
+    best = Window.partitionBy("item_id").orderBy(F.col("shared_invoices").desc(), "partner_item_id")
+    ranked = mirrored.withColumn("partner_rank", F.row_number().over(best).cast("int")) \
+        .where(F.col("partner_rank") <= top)
+    holding = held.groupBy("item_id").agg(F.count(F.lit(1)).alias("_invoices"))
+    return ranked.join(holding, "item_id").select(
+        "item_id", "partner_rank", "partner_item_id", "shared_invoices",
+        (F.col("shared_invoices") / F.col("_invoices")).alias("share"))
+
+
+BOUGHT_TOGETHER_ITEMS_SQL = """
+WITH h AS (SELECT DISTINCT invoice_id, item_id FROM raw_invoice_detail WHERE item_id IS NOT NULL),
+p AS (SELECT a.item_id, b.item_id AS partner_item_id, count(*) AS shared_invoices
+      FROM h a JOIN h b ON a.invoice_id = b.invoice_id AND a.item_id <> b.item_id GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY item_id
+                     ORDER BY shared_invoices DESC, partner_item_id) AS INTEGER) AS partner_rank
+      FROM p)
+SELECT r.item_id, partner_rank, partner_item_id, shared_invoices::BIGINT AS shared_invoices,
+       shared_invoices / n.invoices AS share
+FROM r JOIN (SELECT item_id, count(*) AS invoices FROM h GROUP BY 1) n ON n.item_id = r.item_id
+WHERE partner_rank <= 10
+"""

@@ -60,3 +60,31 @@ STAGING = {
     "stg_invoice": (schemas.INVOICE, stg_invoice),
     "stg_invoice_detail": (schemas.INVOICE_DETAIL, stg_invoice_detail),
 }
+
+
+def staging_profile(views: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of the given views.
+
+    Values are counted per column and value first, so frequent ones are summed
+    before the shuffle; the second step only adds up those counts.
+    """
+    spark = next(iter(views.values())).sparkSession
+    cells = None
+    for name, view in views.items():
+        # Every type's text tells its values apart, and texts stay as they are.
+        cell = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                  F.col(c).cast("string").alias("value")) for c in view.columns])
+        part = view.select(F.lit(name).alias("view_name"), F.explode(cell).alias("_c")) \
+            .select("view_name", "_c.*")
+        cells = part if cells is None else cells.unionByName(part)
+    counted = cells.groupBy("view_name", "column_name", "value") \
+        .agg(F.count(F.lit(1)).alias("n")).groupBy("view_name", "column_name").agg(
+            F.sum("n").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+            F.count("value").alias("distinct_count"))
+    columns = spark.createDataFrame([(n, c) for n, v in views.items() for c in v.columns],
+                                    "view_name string, column_name string")
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+               for c in ("row_count", "null_count", "distinct_count")]
+    return columns.join(counted, ["view_name", "column_name"], "left") \
+        .select("view_name", "column_name", *numbers)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar import schemas as _schemas
 from ledgerstar.config import DEFAULT_RUN, RunParams, configure, new_workspace
-from ledgerstar.operators import (billing, flatten, hierarchy, history, integrity, listing, load,
-                                  marts, quality, sales_reports, star_reports)
+from ledgerstar.operators import (billing, customer_reports, flatten, hierarchy, history, integrity,
+                                  listing, load, marts, quality, sales_reports, staging,
+                                  star_reports)
 from ledgerstar.operators.marts import Star
 from ledgerstar.plans import pipeline
 from ledgerstar.sources import csv_landing, detail_fetches, jdbc_store, list_pages
@@ -274,6 +275,38 @@ def invoice_value_quantiles(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     return sales_reports.invoice_value_quantiles(_raw(spark, tables_dir).invoice)
 
 
+def bought_together_items(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """The ten items most often bought with each item, for cross-selling."""
+    return sales_reports.bought_together_items(_raw(spark, tables_dir).invoice_detail)
+
+
+def customer_deep_dive(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Sales, last purchase, range of items and best-selling item of every customer."""
+    star = _star(spark, tables_dir, run)
+    return customer_reports.customer_deep_dive(star.fact_sales(), star.dim_date(),
+                                               star.dim_customer(), star.dim_item())
+
+
+def customer_duplicate_groups(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Customers entered more than once, grouped by shared e-mail, phone or tax number."""
+    return customer_reports.customer_duplicate_groups(_raw(spark, tables_dir).customer)
+
+
+def customer_scd2_fact_join(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Every sales line with the customer version valid on its transaction date."""
+    w = _raw(spark, tables_dir)
+    versions = customer_reports.customer_versions(w.customer_refreshes, _schemas.CUSTOMER)
+    return customer_reports.customer_scd2_fact_join(w.invoice, w.invoice_detail, versions)
+
+
+def staging_profile(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Expose the staging views and count rows, NULLs and distinct values per column."""
+    views = _star(spark, tables_dir, run).staging()
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return staging.staging_profile(views)
+
+
 # --- extracts: list pages and detail fetches ---------------------------------------------
 
 

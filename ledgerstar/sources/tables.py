@@ -8,6 +8,7 @@ the wrong type fails the scan instead of flowing on silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerstar import schemas
 
@@ -87,3 +88,10 @@ class Warehouse:
     @property
     def doc_fetches(self):
         return self.extract("invoice_doc_fetches")
+
+    @property
+    def customer_refreshes(self):
+        """The customer master as each kept full refresh loaded it."""
+        kept = [f for f in schemas.CUSTOMER.struct() if f.name != "extracted_at"]
+        schema = T.StructType([*kept, T.StructField("refreshed_at", T.TimestampNTZType())])
+        return self.spark.read.schema(schema).parquet(table_path(self.root, "customer_refreshes"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerstar.operators import billing, integrity, sales_reports
+from ledgerstar import schemas
+from ledgerstar.operators import billing, customer_reports, integrity, sales_reports, staging
 from ledgerstar.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -39,6 +40,10 @@ CASES = [
     ("weekday_sales_profile", sales_reports.WEEKDAY_SALES_PROFILE_SQL),
     ("customer_purchase_span", sales_reports.CUSTOMER_PURCHASE_SPAN_SQL),
     ("monthly_cohort_retention", sales_reports.MONTHLY_COHORT_RETENTION_SQL),
+    ("bought_together_items", sales_reports.BOUGHT_TOGETHER_ITEMS_SQL),
+    ("customer_deep_dive", customer_reports.CUSTOMER_DEEP_DIVE_SQL),
+    ("customer_duplicate_groups", customer_reports.CUSTOMER_DUPLICATE_GROUPS_SQL),
+    ("customer_scd2_fact_join", customer_reports.CUSTOMER_SCD2_FACT_JOIN_SQL),
 ]
 
 
@@ -86,3 +91,25 @@ def test_invoice_value_quantiles_within_bounds(spark, sf_mid):
         for q, est in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             exact = values[max(0, math.ceil(q * len(values)) - 1)]
             assert abs(est - exact) <= 0.05 * abs(exact) + 1e-9
+
+
+def test_staging_profile_counts_each_column(spark, folder):
+    con = duck(folder)
+    got = {(r.view_name, r.column_name): tuple(r)[2:]
+           for r in jobs.staging_profile(spark, folder).collect()}
+    seen = 0
+    for spec in schemas.RAW_TABLES:
+        for field in spec.fields:
+            want = con.execute(f"SELECT count(*), count(*) - count({field.name}), "
+                               f"count(DISTINCT {field.name}) FROM {spec.name}").fetchone()
+            view = spec.name.replace("raw_", "stg_")
+            assert got[view, field.stg_name or field.name] == want
+            seen += 1
+    assert len(got) == seen
+    assert spark.table("stg_item_category").columns[0] == "item_category_id"
+
+
+def test_staging_profile_of_an_empty_view(spark):
+    empty = spark.createDataFrame([], "a int, b string")
+    assert sorted(map(tuple, staging.staging_profile({"v": empty}).collect())) == \
+        [("v", "a", 0, 0, 0), ("v", "b", 0, 0, 0)]
