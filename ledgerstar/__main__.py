@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-time", type=dt.datetime.fromisoformat,
                         help="extraction and build time of the run")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="as-of date of reports")
+    parser.add_argument("--warehouse", help="folder of the lasting warehouse that load runs "
+                        "build on; made by the first run")
     parser.add_argument("--out", help="write the result here as Parquet")
     args = parser.parse_args(argv)
 
@@ -45,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         run_ts=args.run_time or DEFAULT_RUN.run_ts,
         as_of=args.as_of or DEFAULT_RUN.as_of,
         age_as_of=(args.run_time.date() if args.run_time else DEFAULT_RUN.age_as_of),
+        warehouse=args.warehouse,
     )
     spark = SparkSession.builder.appName(f"ledgerstar-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables_dir, run)

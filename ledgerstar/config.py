@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +28,8 @@ class RunParams:
     age_as_of: dt.date = dt.date(2027, 1, 4)
     calendar_start: dt.date = CALENDAR_START
     calendar_end: dt.date = CALENDAR_END
-    extra: dict = field(default_factory=dict)
+    # Folder of the lasting warehouse that load runs build on; None: a new one.
+    warehouse: str | None = None
 
 
 DEFAULT_RUN = RunParams()

@@ -7,7 +7,11 @@ the load window and the run time default to ``ledgerstar.config.DEFAULT_RUN``.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar import schemas as _schemas
 from ledgerstar.config import DEFAULT_RUN, RunParams, configure, new_workspace
@@ -16,7 +20,7 @@ from ledgerstar.operators import (billing, customer_reports, flatten, hierarchy,
                                   star_reports)
 from ledgerstar.operators.marts import Star
 from ledgerstar.plans import pipeline
-from ledgerstar.sources import csv_landing, detail_fetches, jdbc_store, list_pages
+from ledgerstar.sources import csv_landing, detail_fetches, extract, jdbc_store, list_pages
 from ledgerstar.sources.store import TableStore
 from ledgerstar.sources.tables import Warehouse, table_path
 from ledgerstar.streaming import late_arrival, latest_document
@@ -244,8 +248,6 @@ def warehouse_monthly_volume(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 def daily_sales_calendar(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     """Invoices and totals for every day of 2026, empty days as zero."""
-    import datetime as dt
-
     return sales_reports.daily_sales_calendar(spark, _raw(spark, tables_dir).invoice,
                                               dt.date(2026, 1, 1), dt.date(2026, 12, 31))
 
@@ -590,17 +592,60 @@ def jdbc_publish(spark, tables_dir, run: RunParams = DEFAULT_RUN, url: str = EMB
     return back.select(*[back[c].cast(t).alias(c) for c, t in fact.dtypes])
 
 
+def _warehouse(spark, tables_dir, run, name, history=True):
+    configure(spark)
+    return pipeline.open_warehouse(spark, run.warehouse or new_workspace(spark, name), tables_dir,
+                                   history)
+
+
 def weekly_incremental_run(spark, tables_dir, run: RunParams = DEFAULT_RUN):
-    """Master refresh, window replace and mart rebuild; rows per written table."""
-    w, store = _stored_invoices(spark, tables_dir, "weekly_incremental_run")
-    pipeline.adopt_raw(store, tables_dir, ["raw_branch"])
+    """Master refresh, window replace and mart rebuild; rows per written table.
+
+    With ``run.warehouse`` it builds on what earlier runs left in that folder.
+    """
+    w = _raw(spark, tables_dir)
+    store = _warehouse(spark, tables_dir, run, "weekly_incremental_run")
     return pipeline.weekly_run(spark, store, w.list_pages, w.doc_fetches, run)
 
 
+def consecutive_weekly_runs(spark, tables_dir, run: RunParams = DEFAULT_RUN,
+                            first_end: dt.date = dt.date(2026, 12, 15)):
+    """The load window in two runs on one warehouse, split after ``first_end``;
+    rows per run and table."""
+    w = _raw(spark, tables_dir)
+    root = run.warehouse or new_workspace(spark, "consecutive_weekly_runs")
+    early, late = pipeline.fetches_dated(w.doc_fetches, first_end)
+    windows = ((early, run.window_start, first_end),
+               (late, first_end + dt.timedelta(days=1), run.window_end))
+    counts = []
+    for number, (fetches, start, end) in enumerate(windows, start=1):
+        part = replace(run, warehouse=root, window_start=start, window_end=end)
+        # Each run opens the warehouse anew, as a process of its own would.
+        store = _warehouse(spark, tables_dir, part, "")
+        rows = pipeline.weekly_run(spark, store, w.list_pages, fetches, part)
+        counts.append(rows.select(F.lit(number).alias("run"), "table_name", "row_count"))
+    return counts[0].unionByName(counts[1])
+
+
+def new_warehouse_from_api(spark, tables_dir, run: RunParams = DEFAULT_RUN,
+                           transport_factory=None):
+    """Set up a new warehouse from an API extract; rows per written table.
+
+    ``transport_factory`` builds the API's client and makes the job fetch the
+    extract first.  Without it the extract already landed in ``tables_dir`` is
+    loaded.  Only the branch list comes from ``tables_dir`` in both cases.
+    """
+    store = _warehouse(spark, tables_dir, run, "new_warehouse_from_api", history=False)
+    landed = tables_dir
+    if transport_factory is not None:
+        landed = new_workspace(spark, "extract")
+        extract.land_extract(spark, transport_factory, landed, run.window_start, run.window_end)
+    w = _raw(spark, landed)
+    return pipeline.new_warehouse(spark, store, w.list_pages, w.doc_fetches, run)
+
+
 def historical_backfill(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     """Load every entity of the extract into empty targets; status per entity."""
-    import datetime as dt
-
     w = _raw(spark, tables_dir)
     store = TableStore(spark, new_workspace(spark, "historical_backfill"))
     backfill_run = RunParams(window_start=dt.date(2021, 1, 1), window_end=dt.date(2026, 12, 31),

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerstar import schemas
 from ledgerstar.config import RunParams
+from ledgerstar.functions.json import day_first_date
 from ledgerstar.operators import flatten, load, marts
+from ledgerstar.operators.listing import invoice_listing_window
 from ledgerstar.sources.detail_fetches import chosen_documents
-from ledgerstar.sources.store import PART, TableStore, month_key
+from ledgerstar.sources.store import PART, Journal, TableStore, month_key
+from ledgerstar.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +111,24 @@ def adopt_raw(store: TableStore, source_dir: str, names) -> None:
         store.adopt(STORED_NAME[name], table_path(source_dir, name))
 
 
+def open_warehouse(spark: SparkSession, root: str, tables_dir: str,
+                   history: bool = True) -> TableStore:
+    """The warehouse in folder ``root``, which runs build on one after the other.
+
+    The stored invoices of ``tables_dir`` are taken over the first time only
+    (never without ``history``); its branch list is copied each time, since no
+    extract brings it.
+    """
+    store = TableStore(spark, root)
+    journal = Journal(store)
+    source = Warehouse(spark, tables_dir)
+    if history and journal.done("history", "imported") is None:
+        load.import_invoices(store, source.invoice, source.invoice_detail)
+        journal.mark("history", "imported")
+    store.publish_full("branch", store.stage("branch", source.branch, "branches"), "branches")
+    return store
+
+
 WEEKLY_TABLES = ("customer_category", "item_category", "warehouse", "customer", "item",
                  "invoice", "invoice_detail", *DIMENSIONS, "fact_sales")
 
@@ -156,6 +177,33 @@ def weekly_run(spark: SparkSession, store: TableStore, pages: DataFrame, fetches
     return table_row_counts(store, WEEKLY_TABLES)
 
 
+def fetches_dated(fetches: DataFrame, until: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The fetches of invoices dated up to ``until``, and those of all others.
+
+    Ids without a usable document are in both, so each run sees them fail.
+    """
+    early = F.coalesce(day_first_date(F.col("doc"), "transDate") <= until, F.lit(False))
+    dated = chosen_documents(fetches).select("invoice_id", early.alias("_early")) \
+        .checkpoint(eager=True)
+    return tuple(fetches.join(dated.where(other), "invoice_id", "left_anti").select(fetches.columns)
+                 for other in (~F.col("_early"), F.col("_early")))
+
+
+def new_warehouse(spark: SparkSession, store: TableStore, pages: DataFrame, fetches: DataFrame,
+                  run: RunParams) -> DataFrame:
+    """Fill an empty warehouse from an extract and build its marts; rows per table.
+
+    Only listed invoices are loaded.  An entity that fails stays empty, its error
+    is logged, and the marts are built from the others.
+    """
+    listed = invoice_listing_window(pages).select("invoice_id")
+    wanted = fetches.join(listed, "invoice_id", "left_semi").select(fetches.columns)
+    for row in backfill(spark, store, lambda: pages, lambda: wanted, run).collect():
+        log.info("%s: %s, %s rows", row.entity, row.status, row.rows_loaded)
+    build_marts(spark, store, run, f"new-{run.run_ts:%Y%m%d%H%M%S}")
+    return table_row_counts(store, WEEKLY_TABLES)
+
+
 def date_slices(start: dt.date, end: dt.date, months: int = 1) -> list[tuple[dt.date, dt.date]]:
     """Disjoint inclusive slices covering [start, end], ``months`` long each."""
     slices = []

@@ -85,6 +85,15 @@ def _readable_page(body: str | None) -> bool:
         return False
 
 
+def _document(body: str | None, root: str) -> str | None:
+    """The member ``root`` of an answer; the answer as it came if it has none."""
+    if root and _readable_page(body):
+        answer = json.loads(body)
+        if root in answer:
+            return json.dumps(answer[root], ensure_ascii=False)
+    return body
+
+
 def date_slices(start: dt.date, end: dt.date, days: int) -> list[tuple[dt.date, dt.date]]:
     """Disjoint inclusive slices of ``days`` days covering [start, end]."""
     out = []
@@ -196,10 +205,12 @@ def read_list_pages(spark: SparkSession, transport_factory: Callable, entity: st
 
 
 def fetch_details(ids: DataFrame, transport_factory: Callable, partitions: int = 1,
-                  requests_per_second: float = 10 / 3, retries: int = 2) -> DataFrame:
+                  requests_per_second: float = 10 / 3, retries: int = 2,
+                  root: str = "") -> DataFrame:
     """One ``invoice_doc_fetches`` row per detail request for the ids in
     column ``invoice_id``; failed requests are rows too, retried up to
-    ``retries`` times when the status is 429 or 5xx."""
+    ``retries`` times when the status is 429 or 5xx.  With ``root`` the document
+    is that member of the answer."""
     cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
     pause = partitions / requests_per_second if requests_per_second > 0 else 0
 
@@ -215,7 +226,7 @@ def fetch_details(ids: DataFrame, transport_factory: Callable, partitions: int =
                     out["invoice_id"].append(invoice_id)
                     out["fetched_at"].append(_now())
                     out["http_status"].append(status)
-                    out["body"].append(body if status == 200 else None)
+                    out["body"].append(_document(body, root) if status == 200 else None)
                     if pause:
                         time.sleep(pause)
                     if status != 429 and status < 500:

@@ -9,7 +9,9 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from ledgerstar.sources import rest_api
+from ledgerstar.sources import extract, rest_api
+from ledgerstar.sources.detail_fetches import detail_fetch_status
+from ledgerstar.sources.tables import read_extract
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,3 +85,26 @@ def test_detail_fetch_logs_every_attempt(spark):
         by_id.setdefault(r.invoice_id, []).append(r.http_status)
     assert by_id == {7: [200], 404: [404], 429: [429, 429, 429]}
     assert all((r.body is None) == (r.http_status != 200) for r in rows)
+
+
+class WrappedApi(FakeApi):
+    """Made-up answers: one page for each list, details wrapped in "d", one of them failing."""
+
+    def request(self, method, path, params):
+        if path == rest_api.DETAIL_ENDPOINT:
+            i = int(params["id"])
+            return (rest_api.NO_ANSWER, None) if i == 11 else (200, json.dumps({"d": {"id": i}}))
+        first = int(params["sp.page"]) == 1 and \
+            params.get("filter.transDate.val[0]", "01/12/2026") == "01/12/2026"
+        return 200, json.dumps({"d": [{"id": 10}, {"id": 11}] if first else []})
+
+
+def test_extract_lands_both_tables(spark, tmp_path):
+    extract.land_extract(spark, WrappedApi, str(tmp_path), dt.date(2026, 12, 1),
+                         dt.date(2026, 12, 31), requests_per_second=0, details_per_second=0,
+                         detail_root="d")
+    pages = read_extract(spark, str(tmp_path), "api_list_pages").collect()
+    assert sorted(p.entity for p in pages) == sorted(rest_api.ENDPOINTS)
+    status = {r.invoice_id: (r.attempts, r.last_status, r.usable) for r in detail_fetch_status(
+        read_extract(spark, str(tmp_path), "invoice_doc_fetches")).collect()}
+    assert status == {10: (1, 200, True), 11: (3, rest_api.NO_ANSWER, False)}

@@ -8,7 +8,11 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from ledgerstar import schemas
-from ledgerstar.plans import jobs
+from ledgerstar.config import RunParams
+from ledgerstar.operators.listing import invoice_listing_window
+from ledgerstar.plans import jobs, pipeline
+from ledgerstar.sources.store import TableStore
+from ledgerstar.sources.tables import Warehouse
 from tests import reference_json as ref
 
 
@@ -131,3 +135,32 @@ def test_command_line_writes_a_result(spark, sf_small, tmp_path):
     assert main(["invoice_status_summary", sf_small, "--out", out]) == 0
     written = spark.read.parquet(out)
     assert written.count() == jobs.invoice_status_summary(spark, sf_small).count()
+
+
+def _stored(spark, root, name, spec):
+    return TableStore(spark, root).read(name, spec.struct())
+
+
+def test_two_weekly_runs_build_on_each_other(spark, sf_mid, tmp_path):
+    both, one = str(tmp_path / "both"), str(tmp_path / "one")
+    rows = jobs.consecutive_weekly_runs(spark, sf_mid, RunParams(warehouse=both)).collect()
+    assert len(rows) == 26 and {r.run for r in rows} == {1, 2}
+    jobs.weekly_incremental_run(spark, sf_mid, RunParams(warehouse=one))
+    for name, spec in (("invoice", schemas.INVOICE), ("invoice_detail", schemas.INVOICE_DETAIL)):
+        got, want = (_stored(spark, root, name, spec) for root in (both, one))
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        assert got.count() == next(r.row_count for r in rows if (r.run, r.table_name) == (2, name))
+
+
+def test_new_warehouse_loads_listed_invoices_only(spark, sf_mid, tmp_path):
+    w = Warehouse(spark, sf_mid)
+    # Without the first invoice page, some fetched invoices are not listed.
+    pages = w.list_pages.where("not (entity = 'salesInvoice' and page = 1)")
+    store = pipeline.open_warehouse(spark, str(tmp_path / "new"), sf_mid, history=False)
+    got = {r.table_name: r.row_count for r in
+           pipeline.new_warehouse(spark, store, pages, w.doc_fetches, RunParams()).collect()}
+    listed = {r.invoice_id for r in invoice_listing_window(pages).collect()}
+    fetched = {row["invoice_id"] for row in ref.invoice_headers(sf_mid)}
+    assert got["invoice"] == len(listed & fetched) < len(fetched)
+    assert got["customer"] == len(ref.refreshed_master(sf_mid, schemas.CUSTOMER))
+    assert len(got) == 13 and got["fact_sales"] == got["invoice_detail"]
