@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm import arrays
 from ledgerstar.llm.components import connected_components, spanning_links
-from ledgerstar.llm.pieces import version
+from ledgerstar.llm.pieces import doc_key
 from ledgerstar.llm.tables import corpus_table, saved
 
 SHINGLE = 5
@@ -255,10 +255,11 @@ def group_similar(docs: DataFrame, tile: int = TILE) -> DataFrame:
     doc_id counts as larger than all others, and rows with the same doc_id form
     one component.  Other columns are ignored.
     """
-    given = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"),
-                        version(F.col("text")).alias("version"), "text")
+    # Rows with one id but different texts are told apart by the text's hash.
+    given = docs.select(doc_key(F.col("doc_id")).alias("doc"),
+                        F.xxhash64("text").alias("version"), "text")
     sketches = saved(given.mapInArrow(
-        _sketches, "doc bigint, version int, n bigint, same binary, keys array<bigint>, "
+        _sketches, "doc bigint, version bigint, n bigint, same binary, keys array<bigint>, "
                    "sketch binary"), "shingles")
     groups = sketches.groupBy("same", "n").agg(
         F.min(F.struct("doc", "version")).alias("first"), F.count(F.lit(1)).alias("copies"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm import arrays
-from ledgerstar.llm.pieces import Pieces, repeated_spans, span_arrays, with_spans
+from ledgerstar.llm.pieces import Pieces, repeated_spans, span_arrays, with_spans, with_version
 from ledgerstar.llm.tables import corpus_table
 
 LENGTH = 50
@@ -70,10 +70,10 @@ def remove_repeated_passages(docs: DataFrame, columns: list[str] | None = None)
     """
     added = ("kept", "n_words", "n_removed")
     kept = [c for c in columns or docs.columns if c not in added]
-    spans = repeated_spans(docs.select("doc_id", "text"), LENGTH, GRAM, _words_as_symbols,
-                           _factors_in_bucket)
     named = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)]
-    joined = with_spans(docs.select("doc_id", "text", *named), spans, "phrases") \
+    given = with_version(docs.select("doc_id", "text", *named))
+    spans = repeated_spans(given, LENGTH, GRAM, _words_as_symbols, _factors_in_bucket)
+    joined = with_spans(given, spans, "phrases") \
         .select(*[f"_{i}" for i in range(len(kept))], "text", "_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

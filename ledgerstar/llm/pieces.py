@@ -31,7 +31,7 @@ _SLICE = 1 << 20
 _PLACE = np.uint64((1 << 32) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _NUMBERS = ("doc", "version", "anchor", "lead", "count", "gram", "size")
-SPANS = "doc bigint, version int, start bigint, stop bigint"
+SPANS = "doc bigint, version bigint, start bigint, stop bigint"
 
 
 @dataclass
@@ -63,9 +63,22 @@ class Pieces:
         return self.take(order[np.repeat(many, np.diff(at, append=len(gram)))])
 
 
-def version(text: Column) -> Column:
-    """A small number that differs between most different texts."""
-    return F.pmod(F.xxhash64(text), F.lit(1 << 7)).cast("int")
+def doc_key(doc_id: Column) -> Column:
+    """A document's id for comparing; null counts as the largest."""
+    return F.coalesce(doc_id, F.lit((1 << 63) - 1))
+
+
+def with_version(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column _version, which tells rows with one doc_id but different texts apart.
+
+    It is the text's hash where an id is repeated and zero elsewhere, so that it
+    takes next to no room in the pieces.
+    """
+    again = saved(docs.groupBy(doc_key(F.col("doc_id")).alias("_again")).count()
+                  .filter("count > 1").select("_again"), "repeated-ids")
+    return docs.join(again, doc_key(F.col("doc_id")) == F.col("_again"), "left").withColumn(
+        "_version", F.when(F.col("_again").isNotNull(), F.xxhash64("text")).otherwise(0)) \
+        .drop("_again")
 
 
 def find_pieces(grams: np.ndarray, first: np.ndarray, window: int, gram: int) \
@@ -124,7 +137,7 @@ def _unpack(x: pa.Scalar, kind) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-_KINDS = {"doc": np.int64, "version": np.int32, "anchor": np.int64, "lead": np.int32,
+_KINDS = {"doc": np.int64, "version": np.int64, "anchor": np.int64, "lead": np.int32,
           "count": np.int32, "gram": np.uint64, "size": np.int32}
 _DEALT = "bucket int, settled boolean, " + ", ".join(f"{n} binary" for n in (*_NUMBERS, "text"))
 
@@ -154,18 +167,18 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
                    gram_again: Callable[[Pieces], np.ndarray] | None = None) -> DataFrame:
     """Spans of symbols covered by windows that also start in a document of a smaller id.
 
-    ``symbols`` gives, for texts end to end, each text's first symbol, the start
-    and end byte of each symbol (None where symbols are bytes) and the grams'
-    hashes.  ``compare`` finds the repeats among the pieces of one bucket, as
-    (row, start, stop) in places of the document.  ``gram_again`` may find the
-    anchors' hashes in the pieces' text, so that they need not travel.  Returns
-    doc, version, start, stop; spans may overlap.
+    ``docs`` comes from ``with_version``.  ``symbols`` gives, for texts end to
+    end, each text's first symbol, the start and end byte of each symbol (None
+    where symbols are bytes) and the grams' hashes.  ``compare`` finds the repeats
+    among the pieces of one bucket, as (row, start, stop) in places of the
+    document.  ``gram_again`` may find the anchors' hashes in the pieces' text, so
+    that they need not travel.  Returns doc, version, start, stop; spans may
+    overlap.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(parts, -(-text_bytes(docs) // BUCKET_BYTES))
-    given = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"),
-                        version(F.col("text")).alias("version"), "text")
+    given = docs.select(doc_key(F.col("doc_id")).alias("doc"), "_version", "text")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, done, held = [], [], 0
@@ -217,7 +230,7 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
 
     def out(p: Pieces, rows, start, stop) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
-            "doc": pa.array(p.doc[rows], pa.int64()), "version": pa.array(p.version[rows], pa.int32()),
+            "doc": pa.array(p.doc[rows], pa.int64()), "version": pa.array(p.version[rows], pa.int64()),
             "start": pa.array(start, pa.int64()), "stop": pa.array(stop, pa.int64())})
 
     def find(key: tuple[pa.Scalar, ...],
@@ -239,11 +252,11 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
-    """``docs`` with the column _spans: each row's spans (null where it has none)."""
+    """``docs`` (from ``with_version``) and the column _spans: each row's spans, null for none."""
     listed = saved(spans, name + "-spans").groupBy("doc", "version") \
         .agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    return docs.join(listed, (F.coalesce("doc_id", F.lit((1 << 63) - 1)) == F.col("doc"))
-                     & (version(F.col("text")) == F.col("version")), "left").drop("doc", "version")
+    return docs.join(listed, (doc_key(F.col("doc_id")) == F.col("doc"))
+                     & (F.col("_version") == F.col("version")), "left").drop("doc", "version")
 
 
 def span_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -138,3 +138,22 @@ def test_null_ids_and_repeated_rows(spark):
     assert len(remove_repeated_text(df).collect()) == 4
     groups = sorted((r.doc_id or 0, r.component_id) for r in group_similar(df).collect())
     assert groups == [(0, 1), (1, 1), (1, 1), (2, 2)]
+
+
+def test_many_texts_with_one_id(spark):
+    """Texts that share an id, or have none, keep their own words and shingles."""
+    base = " ".join(f"b{k}" for k in range(60))
+    texts = [" ".join(f"w{i}x{k}" for k in range(5 + i % 40)) for i in range(400)]
+    texts = [f"{base} {t}" if i % 4 == 0 else t for i, t in enumerate(texts)]
+    rows = [(0, base)] + [(None if i % 2 else 7, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    want = sorted([(0, 60, 0, base)] + [
+        (-1 if i % 2 else 7, len(t.split()), 60 * (i % 4 == 0), t.removeprefix(base).strip())
+        for i, t in enumerate(texts)])
+    got = [(-1 if r.doc_id is None else r.doc_id, r.n_words, r.n_removed, r.kept)
+           for r in remove_repeated_passages(df).collect()]
+    assert sorted(got) == want
+    removed = sum(r.n_removed for r in remove_repeated_text(df).collect())
+    assert removed >= 100 * len(base)
+    shingles = sorted(r.n_shingles for r in group_similar(df).collect())
+    assert shingles == sorted(len(t.split()) - 4 for _, t in rows)
