@@ -97,13 +97,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: DataFrame | None
                                                 repeats.alias("_repeat"))
         .select("size", finish(F.col("_repeat")).alias("_finish"), F.lit(0).alias("_all")),
         "_all", ["_finish", "size"], "size", total="_total", position="_place")
-    budget = sizes.agg((F.sum("source_size") * F.lit(budget_share)).alias("_budget"))
-    last = served.crossJoin(F.broadcast(budget)) \
-        .filter(F.col("_total") - F.col("size") / 2 <= F.col("_budget")) \
-        .agg(F.max("_finish").alias("_last"))  # one row
+    budget = sizes.agg((F.sum("source_size") * F.lit(budget_share)).alias("budget"))
+    last = served.filter(F.col("_total") - F.col("size") / 2 <= budget.scalar()) \
+        .agg(F.max("_finish"))
     copies = sum((F.when(finish(F.lit(r)) <= F.col("_last"), 1).otherwise(0)
                   for r in range(max_repeats)), F.lit(0))
-    return queued.crossJoin(F.broadcast(last)) \
+    return queued.withColumn("_last", last.scalar()) \
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0)) \
         .select("doc_id", "source", "size", "source_size", "target", "copies",
                 (F.col("copies") * F.col("size")).cast("bigint").alias("taken"))
