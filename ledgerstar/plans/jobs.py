@@ -588,7 +588,7 @@ def jdbc_publish(spark, tables_dir, run: RunParams = DEFAULT_RUN, url: str = EMB
     props = properties or EMBEDDED_DRIVER
     fact = fact_sales(spark, tables_dir, run)
     jdbc_store.publish_jdbc(fact, url, "FACT_SALES", props, batch_size=500)
-    back = jdbc_store.read_jdbc(spark, url, "FACT_SALES", props)
+    back = jdbc_store.read_jdbc(spark, url, "FACT_SALES", props, column="detail_nk")
     return back.select(*[back[c].cast(t).alias(c) for c, t in fact.dtypes])
 
 

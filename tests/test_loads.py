@@ -207,7 +207,9 @@ def test_csv_edge_values_round_trip(spark):
 
 
 def test_jdbc_publish_reads_back_the_fact(spark, sf_small):
-    _same(jobs.jdbc_publish(spark, sf_small), jobs.fact_sales(spark, sf_small))
+    back = jobs.jdbc_publish(spark, sf_small)
+    assert back.rdd.getNumPartitions() > 1  # read over several connections
+    _same(back, jobs.fact_sales(spark, sf_small))
 
 
 def test_stream_state_compaction(spark, sf_mid, tmp_path):
