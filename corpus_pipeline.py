@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.contamination import find_contamination
 from ledgerstar.llm.mixing import mix_sources
-from ledgerstar.llm.near_texts import group_similar
+from ledgerstar.llm.near_texts import first_of_similar
+from ledgerstar.llm.pieces import with_version
 from ledgerstar.llm.quality import THRESHOLD, score_quality
 from ledgerstar.llm.suffix_dedup import remove_repeated_text
 from ledgerstar.llm.tables import corpus_table, saved
@@ -26,10 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that of the smallest id."""
-    first = group_similar(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi") \
-        .dropDuplicates(["doc_id"])
+    return first_of_similar(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,9 +46,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the final mix, with how often each is used."""
-    chosen = mix_sources(spark, docs).filter("copies > 0") \
-        .select(F.col("doc_id").alias("_id"), "size", "source_size", "target", "copies", "taken")
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    # Texts that share an id are told apart; rows equal in id, text and source are used alike.
+    named = with_version(docs).withColumn("_version", F.nullif("_version", F.lit(0)))
+    key = {"_id": "doc_id", "_text": "_version", "_source": "source"}
+    sizes = ["size", "source_size", "target"]
+    chosen = mix_sources(spark, named, key=("doc_id", "_version")).filter("copies > 0") \
+        .select(*[F.col(c).alias(k) for k, c in key.items()], *sizes, "copies", "taken") \
+        .groupBy(*key, *sizes).agg(F.min("copies").alias("copies"), F.min("taken").alias("taken"))
+    same = [F.col(c).eqNullSafe(F.col(k)) for k, c in key.items()]
+    return named.join(chosen, same).drop(*key, "_version")
 
 
 STAGES = [

@@ -62,31 +62,32 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float = B
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: DataFrame | None = None,
-                budget_share: float = BUDGET_SHARE, max_repeats: int = MAX_REPEATS) -> DataFrame:
+                budget_share: float = BUDGET_SHARE, max_repeats: int = MAX_REPEATS,
+                key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """How often each document goes into the mix: one row per row of ``docs``.
 
-    Returns doc_id, source, size (words), source_size, target (of the source, in
+    Returns ``key`` (the columns that name a document), source, size (words), source_size, target (of the source, in
     words), copies and taken (size * copies).  ``weights`` (source, weight > 0)
     defaults to ``cyclic_weights``.
 
     A null source is a source of its own; null and empty texts have size 0 and
     take nothing from the budget.  Repeated rows are separate documents.  The
-    order is a hash of doc_id, so reruns agree; the last document is taken if at
+    order is a hash of ``key``, so reruns agree; the last document is taken if at
     least half of it fits the budget.  Other columns of ``docs`` are ignored.  An
     empty table gives an empty result.
     """
-    sized = saved(docs.select("doc_id", F.col("source").cast("string").alias("source"),
+    sized = saved(docs.select(*key, F.col("source").cast("string").alias("source"),
                               word_count(F.col("text")).alias("size")), "mix-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(sizes, weights if weights is not None
                                    else cyclic_weights(sizes), budget_share, max_repeats),
                     "mix-targets")
     queued = running_total_within(
-        spark, sized.withColumn("_shuffled", F.xxhash64(F.lit("mix"), "doc_id")),
-        "source", ["_shuffled", "doc_id", "size"], "size", total="_served", position="_place")
+        spark, sized.withColumn("_shuffled", F.xxhash64(F.lit("mix"), *key)),
+        "source", ["_shuffled", *key, "size"], "size", total="_served", position="_place")
     t = F.broadcast(targets.withColumnRenamed("source", "_s"))  # one row per source
     queued = saved(queued.join(t, F.col("source").eqNullSafe(F.col("_s"))).select(
-        "doc_id", "source", "size", "source_size", "target", "weight", "_served"), "mix-queues")
+        *key, "source", "size", "source_size", "target", "weight", "_served"), "mix-queues")
 
     def finish(repeat) -> Column:
         return (F.col("_served") + repeat * F.col("source_size")) / F.col("weight")
@@ -104,7 +105,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: DataFrame | None
                   for r in range(max_repeats)), F.lit(0))
     return queued.withColumn("_last", last.scalar()) \
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0)) \
-        .select("doc_id", "source", "size", "source_size", "target", "copies",
+        .select(*key, "source", "size", "source_size", "target", "copies",
                 (F.col("copies") * F.col("size")).cast("bigint").alias("taken"))
 
 

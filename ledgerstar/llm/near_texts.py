@@ -103,8 +103,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _families(keyed: pa.Table) -> np.ndarray:
     """Pairs of documents that may be similar, connecting all such in one group of keys."""
-    key, doc = keyed["key"].to_numpy(), keyed["doc"].to_numpy()
-    order = np.lexsort((doc, key))
+    key, node = keyed["key"].to_numpy(), keyed["node"].to_numpy()
+    order = np.lexsort((node, key))
     at = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
     size = np.diff(at, append=len(order))
     many = np.repeat(size > 1, size)
@@ -113,14 +113,14 @@ def _families(keyed: pa.Table) -> np.ndarray:
     packed = np.frombuffer(b"".join(keyed["sketch"].take(pa.array(order)).to_pylist()), np.uint8) \
         .reshape(len(order), SKETCH // 2)
     sketch = np.concatenate([packed >> 4, packed & 15], 1)
-    doc, at = doc[order], np.cumsum(size) - size
+    node, at = node[order], np.cumsum(size) - size
     two = at[size == 2]
     alike = (sketch[two] == sketch[two + 1]).mean(1) >= MIN_SHARED
-    pairs = [np.stack([doc[two], doc[two + 1]], 1)[alike]]
+    pairs = [np.stack([node[two], node[two + 1]], 1)[alike]]
     for a, n in zip(at[size > 2], size[size > 2]):
         group = sketch[a:a + n]
         found = spanning_links(n, lambda i, rest: (group[rest] == group[i]).mean(1) >= MIN_SHARED)
-        pairs.append(doc[a + found])
+        pairs.append(node[a + found])
     return np.concatenate(pairs)
 
 
@@ -204,9 +204,9 @@ def similar_pairs(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Links within each tile of a task's rows (tile, doc, text)."""
-    rows = rows.sort_by([("tile", "ascending"), ("doc", "ascending")]).combine_chunks()
-    tile, doc = rows["tile"].to_numpy(), rows["doc"].to_numpy()
+    """Links within each tile of a task's rows (tile, node, text)."""
+    rows = rows.sort_by([("tile", "ascending"), ("node", "ascending")]).combine_chunks()
+    tile, node = rows["tile"].to_numpy(), rows["node"].to_numpy()
     at = np.append(np.flatnonzero(np.diff(tile, prepend=~tile[:1])), len(tile))
     text = rows["text"].combine_chunks()
     sets, first = [], [np.zeros(1, np.int64)]
@@ -219,13 +219,13 @@ def _compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     for a, b in zip(at[:-1], at[1:]):
         if b - a > 1:
             pairs = similar_pairs(sets[first[a]:first[b]], first[a:b + 1] - first[a])
-            links.append(doc[a + pairs])
+            links.append(node[a + pairs])
     links = np.concatenate(links)
     yield pa.RecordBatch.from_pydict({"a": links[:, 0], "b": links[:, 1]})
 
 
 def _exact_links(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Similar pairs among the documents of each tile; members has doc, version, tile."""
+    """Similar pairs among the documents of each tile; members has node, doc, version, tile."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = max(4 * parts, -(-members.count() // 512))
@@ -236,7 +236,7 @@ def _exact_links(members: DataFrame, docs: DataFrame) -> DataFrame:
 
     # Members grow with the corpus, so they are never broadcast.
     return docs.join(members.hint("merge"), ["doc", "version"]).dropDuplicates(["doc", "version", "tile"]) \
-        .select("tile", "doc", "text", F.pmod("tile", F.lit(groups)).alias("task")) \
+        .select("tile", "node", "text", F.pmod("tile", F.lit(groups)).alias("task")) \
         .groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
 
@@ -252,21 +252,52 @@ def group_similar(docs: DataFrame, tile: int = TILE) -> DataFrame:
     ``PERCENT``; component_id is the smallest doc_id reachable by links.
 
     Documents without words have no shingles and link with nothing.  A null
-    doc_id counts as larger than all others, and rows with the same doc_id form
-    one component.  Other columns are ignored.
+    doc_id counts as larger than all others.  Different texts are different
+    documents, also if they share a doc_id or have none.  Other columns are
+    ignored.
     """
-    # Rows with one id but different texts are told apart by the text's hash.
-    given = docs.select(doc_key(F.col("doc_id")).alias("doc"),
-                        F.xxhash64("text").alias("version"), "text")
+    given = docs.select(*_name(), "text")
+    return given.drop("text").join(_groups(given, tile), ["doc", "version"], "left").select(
+        F.when(F.col("doc") < (1 << 63) - 1, F.col("doc")).alias("doc_id"),
+        F.coalesce("n", F.lit(0)).alias("n_shingles"),
+        F.coalesce("first_doc", "doc").alias("_c")) \
+        .select("doc_id", "n_shingles",
+                F.when(F.col("_c") < (1 << 63) - 1, F.col("_c")).alias("component_id"))
+
+
+def first_of_similar(docs: DataFrame, tile: int = TILE) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that of the smallest doc_id.
+
+    Groups are those of ``group_similar``.  Documents without words are all kept,
+    but rows with the same doc_id and text count as one.
+    """
+    doc, version = _name()
+    named = docs.withColumns({"_doc": doc, "_version": version})
+    later = _groups(named.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"),
+                                 "text"), tile) \
+        .filter("doc != first_doc or version != first_version") \
+        .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
+    return named.join(later, ["_doc", "_version"], "left_anti") \
+        .dropDuplicates(["_doc", "_version"]).select(docs.columns)
+
+
+def _name() -> tuple[Column, Column]:
+    """doc and version, which name a text: texts that share an id are told apart by their hash."""
+    return doc_key(F.col("doc_id")).alias("doc"), F.xxhash64("text").alias("version")
+
+
+def _groups(given: DataFrame, tile: int) -> DataFrame:
+    """Each text with words (doc, version), its shingles (n) and the first text of its group."""
     sketches = saved(given.mapInArrow(
         _sketches, "doc bigint, version bigint, n bigint, same binary, keys array<bigint>, "
                    "sketch binary"), "shingles")
     groups = sketches.groupBy("same", "n").agg(
         F.min(F.struct("doc", "version")).alias("first"), F.count(F.lit(1)).alias("copies"))
-    first = saved(groups.select("same", "n", "first.*"), "shingle-sets")
+    first = saved(groups.select("same", "n", F.xxhash64("same", "n").alias("node"), "first.*"),
+                  "shingle-sets")
     distinct = sketches.join(first, ["same", "n", "doc", "version"]) \
         .dropDuplicates(["doc", "version"])
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(given.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pair(key: tuple[pa.Scalar, ...],
              batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,25 +305,22 @@ def group_similar(docs: DataFrame, tile: int = TILE) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
 
     tasks = max(4 * parts, -(-first.count() // 4096))
-    may = distinct.select("doc", "sketch", F.explode("keys").alias("key")) \
+    may = distinct.select("node", "sketch", F.explode("keys").alias("key")) \
         .withColumn("task", F.pmod("key", F.lit(tasks))) \
         .groupBy("task").applyInArrow(pair, "a bigint, b bigint")
     families = saved(connected_components(may.distinct()), "families")
-    members = first.join(families, F.col("doc") == F.col("node")) \
-        .select("doc", "version", F.col("component").alias("family"))
+    members = first.join(families, "node") \
+        .select("node", "doc", "version", F.col("component").alias("family"))
     links = _links_in_families(saved(members, "family-members"), given, tile)
-    parts_of = saved(connected_components(links), "similar")
-    of_set = first.join(parts_of, F.col("doc") == F.col("node"), "left") \
-        .select("same", "n", F.coalesce("component", "doc").alias("component"))
-    sized = saved(sketches.select("doc", "version", "same", "n").join(of_set, ["same", "n"])
-                  .groupBy("doc", "version").agg(F.max("n").alias("n"),
-                                                 F.min("component").alias("component")), "similar-docs")
-    return given.drop("text").join(sized, ["doc", "version"], "left").select(
-        F.when(F.col("doc") < (1 << 63) - 1, F.col("doc")).alias("doc_id"),
-        F.coalesce("n", F.lit(0)).alias("n_shingles"),
-        F.coalesce("component", "doc").alias("_c")) \
-        .select("doc_id", "n_shingles",
-                F.when(F.col("_c") < (1 << 63) - 1, F.col("_c")).alias("component_id"))
+    parts_of = first.join(saved(connected_components(links), "similar"), "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    least = parts_of.groupBy("component").agg(F.min(F.struct("doc", "version")).alias("least"))
+    of_set = parts_of.join(least, "component").select(
+        "same", "n", F.col("least.doc").alias("first_doc"),
+        F.col("least.version").alias("first_version"))
+    return saved(sketches.select("doc", "version", "same", "n").join(of_set, ["same", "n"])
+                 .dropDuplicates(["doc", "version"])
+                 .select("doc", "version", "n", "first_doc", "first_version"), "similar-docs")
 
 
 def _links_in_families(members: DataFrame, given: DataFrame, tile: int) -> DataFrame:
@@ -301,31 +329,31 @@ def _links_in_families(members: DataFrame, given: DataFrame, tile: int) -> DataF
                   .select("family", F.ceil(F.col("count") / tile).cast("int").alias("tiles")),
                   "large-families")
     small = members.join(large, "family", "left_anti") \
-        .select("doc", "version", _tile("family").alias("tile"))
+        .select("node", "doc", "version", _tile("family").alias("tile"))
     if large.isEmpty():
         return _exact_links(small, given)
-    own = F.pmod(F.xxhash64("doc"), "tiles").cast("int")
+    own = F.pmod(F.xxhash64("node"), "tiles").cast("int")
     split = members.join(large, "family").withColumn("own", own)
-    place = Window.partitionBy("family").orderBy(F.xxhash64("doc", "version"), "doc")
+    place = Window.partitionBy("family").orderBy(F.xxhash64("doc", "version"), "node")
     shared = split.withColumn("place", F.row_number().over(place)) \
         .filter(F.col("place") <= SHARED_BY_TILES) \
         .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("place")
-    one = split.union(shared).select("doc", "version", _tile("family", "own").alias("tile"))
+    one = split.union(shared).select("node", "doc", "version", _tile("family", "own").alias("tile"))
     links = saved(_exact_links(small.union(one), given), "similar-links")
     # What is still apart from the largest group of its family meets every tile.
-    apart = saved(split.join(connected_components(links), F.col("doc") == F.col("node"), "left")
-                  .withColumn("group", F.coalesce("component", "doc"))
-                  .select("doc", "version", "family", "tiles", "own", "group"), "family-groups")
+    apart = saved(split.join(connected_components(links), "node", "left")
+                  .withColumn("group", F.coalesce("component", "node"))
+                  .select("node", "doc", "version", "family", "tiles", "own", "group"), "family-groups")
     main = apart.groupBy("family", "group").count().groupBy("family") \
         .agg(F.max_by("group", F.struct("count", "group")).alias("main"))
     rest = saved(apart.join(main, "family").filter("group != main")
-                 .withColumn("block", F.pmod(F.xxhash64("doc", F.lit(1)), "tiles").cast("int"))
-                 .select("doc", "version", "family", "tiles", "block"), "family-rest")
+                 .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "tiles").cast("int"))
+                 .select("node", "doc", "version", "family", "tiles", "block"), "family-rest")
     blocks = rest.select("family", "block").distinct()
     meets = split.join(blocks, "family").select(
-        "doc", "version", _tile("family", "own", "block").alias("tile"))
+        "node", "doc", "version", _tile("family", "own", "block").alias("tile"))
     every = rest.withColumn("own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))) \
-        .select("doc", "version", _tile("family", "own", "block").alias("tile"))
+        .select("node", "doc", "version", _tile("family", "own", "block").alias("tile"))
     return links.union(_exact_links(meets.union(every), given))
 
 

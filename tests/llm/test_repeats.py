@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from ledgerstar.llm.near_texts import group_similar
 from ledgerstar.llm.near_vectors import link_vectors
 from ledgerstar.llm.phrase_dedup import remove_repeated_passages
@@ -157,3 +158,20 @@ def test_many_texts_with_one_id(spark):
     assert removed >= 100 * len(base)
     shingles = sorted(r.n_shingles for r in group_similar(df).collect())
     assert shingles == sorted(len(t.split()) - 4 for _, t in rows)
+
+
+def test_unrelated_texts_without_id_stay(spark):
+    """Of made-up texts, only near copies are dropped, and none is used for another."""
+    def text(name, n=80):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    rows = [(1, text("a")), (2, text("b")), (None, text("a", 79)), (None, text("b", 79)),
+            (None, text("c")), (None, text("d")), (5, text("e")), (5, text("f"))]
+    df = spark.createDataFrame([(*r, "web") for r in rows], "doc_id bigint, text string, source string")
+    want = sorted(t for i, t in rows if len(t.split()) == 80)
+    kept = corpus_pipeline.keep_one_of_similar(spark, df, "")
+    assert sorted(r.text for r in kept.collect()) == want
+    assert {r.doc_id: r.component_id for r in group_similar(df).collect() if r.doc_id} \
+        == {1: 1, 2: 2, 5: 5}
+    mixed = corpus_pipeline.mix(spark, kept, "").collect()
+    assert len({r.text for r in mixed}) == len(mixed) >= 4
