@@ -11,7 +11,8 @@
 Documents with equal shingle sets are compared once.  Only links that connect
 something new are looked for, so a large family of copies needs few comparisons.
 A family above ``TILE`` documents is split; some of its documents are given to
-all parts, and what stays apart is compared with every part in a second pass.
+all parts, and what stays apart is compared in a second pass with the documents
+that share a key with it.
 """
 
 from __future__ import annotations
@@ -311,7 +312,8 @@ def _groups(given: DataFrame, tile: int) -> DataFrame:
     families = saved(connected_components(may.distinct()), "families")
     members = first.join(families, "node") \
         .select("node", "doc", "version", F.col("component").alias("family"))
-    links = _links_in_families(saved(members, "family-members"), given, tile)
+    links = _links_in_families(saved(members, "family-members"),
+                               distinct.select("node", "keys"), given, tile)
     parts_of = first.join(saved(connected_components(links), "similar"), "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     least = parts_of.groupBy("component").agg(F.min(F.struct("doc", "version")).alias("least"))
@@ -323,8 +325,12 @@ def _groups(given: DataFrame, tile: int) -> DataFrame:
                  .select("doc", "version", "n", "first_doc", "first_version"), "similar-docs")
 
 
-def _links_in_families(members: DataFrame, given: DataFrame, tile: int) -> DataFrame:
-    """Similar pairs that connect all similar documents of each family."""
+def _links_in_families(members: DataFrame, keys: DataFrame, given: DataFrame,
+                       tile: int) -> DataFrame:
+    """Similar pairs that connect all similar documents of each family.
+
+    ``keys`` has the MinHash keys of each node.
+    """
     large = saved(members.groupBy("family").count().filter(F.col("count") > tile)
                   .select("family", F.ceil(F.col("count") / tile).cast("int").alias("tiles")),
                   "large-families")
@@ -340,21 +346,31 @@ def _links_in_families(members: DataFrame, given: DataFrame, tile: int) -> DataF
         .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("place")
     one = split.union(shared).select("node", "doc", "version", _tile("family", "own").alias("tile"))
     links = saved(_exact_links(small.union(one), given), "similar-links")
-    # What is still apart from the largest group of its family meets every tile.
-    apart = saved(split.join(connected_components(links), "node", "left")
+    # What is still apart from the largest group of its family meets, in blocks, the
+    # members that share a key with the block but are not yet in one group with it.
+    apart = saved(split.join(connected_components(links), "node", "left").join(keys, "node")
                   .withColumn("group", F.coalesce("component", "node"))
-                  .select("node", "doc", "version", "family", "tiles", "own", "group"), "family-groups")
+                  .select("node", "doc", "version", "family", "group", "keys"), "family-groups")
     main = apart.groupBy("family", "group").count().groupBy("family") \
         .agg(F.max_by("group", F.struct("count", "group")).alias("main"))
-    rest = saved(apart.join(main, "family").filter("group != main")
-                 .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "tiles").cast("int"))
-                 .select("node", "doc", "version", "family", "tiles", "block"), "family-rest")
-    blocks = rest.select("family", "block").distinct()
-    meets = split.join(blocks, "family").select(
-        "node", "doc", "version", _tile("family", "own", "block").alias("tile"))
-    every = rest.withColumn("own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))) \
-        .select("node", "doc", "version", _tile("family", "own", "block").alias("tile"))
-    return links.union(_exact_links(meets.union(every), given))
+    outside = apart.join(main, "family").filter("group != main")
+    blocks = outside.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / tile).alias("blocks"))
+    rest = saved(outside.join(blocks, "family")
+                 .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "blocks"))
+                 .select("node", "doc", "version", "family", "group", "keys", "block"), "family-rest")
+    asked = rest.withColumn("key", F.explode("keys")).groupBy("family", "key", "block") \
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    near = saved(apart.withColumn("key", F.explode("keys")).join(asked, ["family", "key"])
+                 .filter("low != group or high != group")
+                 .select("node", "doc", "version", "family", "block").distinct(), "family-near")
+    tiles = near.groupBy("family", "block") \
+        .agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("tiles"))
+    meets = near.join(tiles, ["family", "block"]).withColumn("own", own)
+    every = rest.join(tiles, ["family", "block"]) \
+        .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    both = [x.select("node", "doc", "version", _tile("family", "own", "block").alias("tile"))
+            for x in (meets, every)]
+    return links.union(_exact_links(both[0].union(both[1]), given))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

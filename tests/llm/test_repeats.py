@@ -8,6 +8,7 @@ import re
 import pytest
 
 import corpus_pipeline
+from ledgerstar.llm import near_texts
 from ledgerstar.llm.near_texts import group_similar
 from ledgerstar.llm.near_vectors import link_vectors
 from ledgerstar.llm.phrase_dedup import remove_repeated_passages
@@ -175,3 +176,22 @@ def test_unrelated_texts_without_id_stay(spark):
         == {1: 1, 2: 2, 5: 5}
     mixed = corpus_pipeline.mix(spark, kept, "").collect()
     assert len({r.text for r in mixed}) == len(mixed) >= 4
+
+
+def test_large_family_with_texts_apart(spark, monkeypatch):
+    """Texts apart from a large family's main group are not compared with it once for each tile."""
+    base = [f"w{k}" for k in range(200)]
+    rows = [" ".join([*base, f"copy{i}"]) for i in range(200)]
+    # These share about 65 % of their shingles with the copies, too few for a link.
+    rows += [" ".join([*base[:158], *(f"other{i}x{k}" for k in range(40))]) for i in range(12)]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    sent, compare = [], near_texts._exact_links
+
+    def counted(members, docs):
+        sent.append(members.count())
+        return compare(members, docs)
+
+    monkeypatch.setattr(near_texts, "_exact_links", counted)
+    groups = {r.doc_id: r.component_id for r in group_similar(df, tile=4).collect()}
+    assert groups == {i: 0 if i < 200 else i for i in range(212)}
+    assert len(sent) == 2 and sent[1] <= 3 * 212 + 12 * 53
