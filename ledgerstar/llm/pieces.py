@@ -3,8 +3,13 @@
 A window is ``window`` symbols (bytes or words) in a row.  Its anchor is the gram
 of the smallest hash in it, so equal windows have equal anchors at the same
 distance.  Neighbouring windows mostly share their anchor; they travel together
-as one piece of text, to the bucket that the anchor's hash names.  A bucket
-holds a bounded amount of text, whatever the corpus's size.
+as one piece of text, to the bucket that the anchor's hash names.
+
+An anchor may be so common that its pieces would overfill a bucket.  The pieces'
+bytes are therefore summed first, and where they exceed what a bucket usually
+gets, the windows do not travel as text: each is known by its own hash, and an aggregation
+finds the smallest document that has it.  A bucket so holds a bounded amount of
+text, whatever the corpus's size.
 
 Of equal pieces met in one slice of text, only those of the smallest document
 travel: the others are repeats already.  A passage that fills much of the corpus
@@ -19,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.llm import arrays
@@ -27,6 +32,8 @@ from ledgerstar.llm.tables import saved, text_bytes
 
 BUCKET_BYTES = 3 << 20      # text of the corpus for each bucket
 FLUSH_BYTES = 16 << 20
+OVERLAP = 4                 # bytes of pieces for each byte of text, about
+SLOTS = 16                  # sums of anchors' bytes for each bucket
 _SLICE = 1 << 20
 _PLACE = np.uint64((1 << 32) - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -96,6 +103,14 @@ def find_pieces(grams: np.ndarray, first: np.ndarray, window: int, gram: int) \
     return at[real], count[real], anchors[at[real]]
 
 
+def _window_hashes(grams: np.ndarray, starts: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """Hash of the window at each start, from grams that cover all of its symbols."""
+    out = np.zeros(len(starts), np.uint64)
+    for k in (*range(0, window - gram, gram), window - gram):
+        out = arrays.mix(out + grams[starts + k]) + np.uint64(_BASE)
+    return out
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2 ** 64."""
     inverse = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -178,48 +193,91 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(parts, -(-text_bytes(docs) // BUCKET_BYTES))
+    slots = np.uint64(SLOTS * buckets)
     given = docs.select(doc_key(F.col("doc_id")).alias("doc"), "_version", "text")
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, done, held = [], [], 0
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """For each slice of text: doc and version of its texts, its symbols and its pieces."""
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for a, b in arrays.slices(batch.column(2), _SLICE):
                 flat, at = arrays.texts(batch.column(2).slice(a, b - a))
                 first, starts, ends, grams = symbols(flat, at)
                 start, count, anchor = find_pieces(grams, first, window, gram)
-                if not len(start):
-                    continue
-                last = start + count + window - 2
-                begin = start if starts is None else starts[start]
-                size = (last + 1 if ends is None else ends[last]) - begin
-                text = np.searchsorted(first, start, side="right") - 1
-                lead, doc = anchor - start, ids[a:b][text]
-                settled = _repeats(flat, begin, size, lead, doc)
-                here = Pieces(doc, versions[a:b][text], anchor - first[text], lead, count,
-                              grams[anchor], size, flat)
-                new = np.flatnonzero(~settled)
-                sent = Pieces(*(getattr(here, n)[new] for n in _NUMBERS),
-                              arrays.gather(flat, begin[new], size[new]))
-                bucket = (arrays.mix(sent.gram) % np.uint64(buckets)).astype(np.int64)
-                if gram_again:
-                    sent.gram = np.zeros_like(sent.gram)
-                waiting.append((bucket, sent))
-                if settled.any():
-                    # joined over all pieces of the slice, so that a repeated text is one span
-                    text = text[settled]  # added, so that runs of two texts never touch
-                    at_start, at_end = arrays.merged(start[settled] + text, last[settled] + 1 + text)
-                    text = np.searchsorted(first + np.arange(len(first)), at_start, "right") - 1
-                    at_start, at_end = at_start - text, at_end - text
-                    none = np.zeros(len(text), np.int64)
-                    spans = Pieces(ids[a:b][text], versions[a:b][text], at_start - first[text],
-                                   none, at_end - at_start, none.astype(np.uint64), none, flat[:0])
-                    done.append((spans.doc % buckets, spans))
-                held += len(sent.text)
-                if held >= FLUSH_BYTES:
-                    yield from _dealt_rows(waiting, False)
-                    yield from _dealt_rows(done, True)
-                    waiting, done, held = [], [], 0
+                if len(start):
+                    last = start + count + window - 2
+                    begin = start if starts is None else starts[start]
+                    size = (last + 1 if ends is None else ends[last]) - begin
+                    yield ids[a:b], versions[a:b], flat, first, grams, start, count, anchor, begin, size
+
+    def slot_of(grams: np.ndarray) -> np.ndarray:
+        return (arrays.mix(grams ^ np.uint64(_BASE)) % slots).astype(np.int64)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, grams, _, _, anchor, _, size in cut(batches):
+            slot, which = np.unique(slot_of(grams[anchor]), return_inverse=True)
+            total = np.bincount(which, size).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"slot": pa.array(slot), "size": pa.array(total)})
+
+    # Few at any size: each stands for more pieces than a bucket usually gets.
+    common = np.sort(np.array([r.slot for r in given.mapInArrow(weigh, "slot bigint, size bigint")
+                               .groupBy("slot").agg(F.sum("size").alias("size"))
+                               .filter(F.col("size") > OVERLAP * BUCKET_BYTES).collect()], np.int64))
+
+    def is_common(grams: np.ndarray) -> np.ndarray:
+        if not len(common):
+            return np.zeros(len(grams), bool)
+        slot = slot_of(grams)
+        return common[np.minimum(np.searchsorted(common, slot), len(common) - 1)] == slot
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows of common anchors."""
+        for ids, versions, _, first, grams, start, count, anchor, *_ in cut(batches):
+            rows = np.flatnonzero(is_common(grams[anchor]))
+            if len(rows):
+                at = arrays.ranges(start[rows], count[rows])
+                text = np.searchsorted(first, at, side="right") - 1
+                yield pa.RecordBatch.from_pydict({
+                    "doc": pa.array(ids[text]), "version": pa.array(versions[text]),
+                    "start": pa.array(at - first[text]),
+                    "gram": pa.array(np.repeat(grams[anchor[rows]], count[rows]).view(np.int64)),
+                    "hash": pa.array(_window_hashes(grams, at, window, gram).view(np.int64))})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, done, held = [], [], 0
+        for ids, versions, flat, first, grams, start, count, anchor, begin, size in cut(batches):
+            rare = ~is_common(grams[anchor])
+            start, count, anchor, begin, size = (x[rare] for x in (start, count, anchor, begin, size))
+            if not len(start):
+                continue
+            last = start + count + window - 2
+            text = np.searchsorted(first, start, side="right") - 1
+            lead, doc = anchor - start, ids[text]
+            settled = _repeats(flat, begin, size, lead, doc)
+            here = Pieces(doc, versions[text], anchor - first[text], lead, count,
+                          grams[anchor], size, flat)
+            new = np.flatnonzero(~settled)
+            sent = Pieces(*(getattr(here, n)[new] for n in _NUMBERS),
+                          arrays.gather(flat, begin[new], size[new]))
+            bucket = (arrays.mix(sent.gram) % np.uint64(buckets)).astype(np.int64)
+            if gram_again:
+                sent.gram = np.zeros_like(sent.gram)
+            waiting.append((bucket, sent))
+            if settled.any():
+                # joined over all pieces of the slice, so that a repeated text is one span
+                text = text[settled]  # added, so that runs of two texts never touch
+                at_start, at_end = arrays.merged(start[settled] + text, last[settled] + 1 + text)
+                text = np.searchsorted(first + np.arange(len(first)), at_start, "right") - 1
+                at_start, at_end = at_start - text, at_end - text
+                none = np.zeros(len(text), np.int64)
+                spans = Pieces(ids[text], versions[text], at_start - first[text],
+                               none, at_end - at_start, none.astype(np.uint64), none, flat[:0])
+                done.append((spans.doc % buckets, spans))
+            held += len(sent.text)
+            if held >= FLUSH_BYTES:
+                yield from _dealt_rows(waiting, False)
+                yield from _dealt_rows(done, True)
+                waiting, done, held = [], [], 0
         yield from _dealt_rows(waiting, False)
         yield from _dealt_rows(done, True)
 
@@ -248,7 +306,22 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
             if len(p.doc):
                 yield out(p, *compare(p))
 
-    return given.mapInArrow(deal, _DEALT).groupBy("bucket").applyInArrow(find, SPANS)
+    spans = given.mapInArrow(deal, _DEALT).groupBy("bucket").applyInArrow(find, SPANS)
+    if not len(common):
+        return spans
+    windows = saved(given.mapInArrow(
+        single, "doc bigint, version bigint, start bigint, gram bigint, hash bigint"), "windows")
+    # Saved, so that the join can split a window that very many documents have.
+    least = saved(windows.groupBy("gram", "hash").agg(
+        F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most"),
+        "repeated-windows")
+    again = windows.join(least, ["gram", "hash"]).filter("doc > least")
+    # Windows in a row become one span: their places grow as their numbers do.
+    run = F.col("start") - F.row_number().over(Window.partitionBy("doc", "version").orderBy("start"))
+    return spans.union(again.select("doc", "version", "start").distinct().withColumn("run", run)
+                       .groupBy("doc", "version", "run")
+                       .agg(F.min("start").alias("start"), (F.max("start") + window).alias("stop"))
+                       .select("doc", "version", "start", "stop"))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import pytest
 
 import corpus_pipeline
-from ledgerstar.llm import near_texts
+from ledgerstar.llm import near_texts, pieces
 from ledgerstar.llm.near_texts import group_similar
 from ledgerstar.llm.near_vectors import link_vectors
 from ledgerstar.llm.phrase_dedup import remove_repeated_passages
@@ -195,3 +195,26 @@ def test_large_family_with_texts_apart(spark, monkeypatch):
     groups = {r.doc_id: r.component_id for r in group_similar(df, tile=4).collect()}
     assert groups == {i: 0 if i < 200 else i for i in range(212)}
     assert len(sent) == 2 and sent[1] <= 3 * 212 + 12 * 53
+
+
+@pytest.mark.parametrize("remove, split, join", [
+    (remove_repeated_text, lambda t: t.encode(), bytes),
+    (remove_repeated_passages, lambda t: re.findall(SPACE, t), " ".join)])
+def test_common_anchors_do_not_fill_a_bucket(spark, monkeypatch, remove, split, join):
+    """A line in every made-up text, each time between other words, is dealt by single windows."""
+    line = " ".join(f"line{k}" for k in range(55))
+    texts = list(enumerate([f"{' '.join(f'a{i}x{k}' for k in range(60))} {line} b{i} c{i}"
+                            for i in range(300)]))
+    df = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4)
+    monkeypatch.setattr(pieces, "BUCKET_BYTES", 4_000)
+    written, save = [], pieces.saved
+
+    def noted(table, name):
+        written.append(name)
+        return save(table, name)
+
+    monkeypatch.setattr(pieces, "saved", noted)
+    got = {r.doc_id: (r.n_removed, r.kept if isinstance(r.kept, str) else bytes(r.kept))
+           for r in remove(df).collect()}
+    assert got == {i: (gone, kept) for i, (_, gone, _, kept) in _expected(texts, split, join).items()}
+    assert "windows" in written
