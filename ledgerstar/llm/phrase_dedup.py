@@ -1,12 +1,9 @@
-"""Removing repeated passages by relative Lempel-Ziv parsing.
-
-Documents are parsed against reference blocks: each bucket indexes where every
-run of ``LENGTH`` words first occurs, in the document of the smallest id.  A
-piece of a later document is parsed greedily: a factor begins where the index
-has the words at hand and goes on for as long as the reference continues in the
-same way.  Where it ends, the runs that cross the boundary are looked up anew, so
-that no repeat is lost between two factors.  All factors of at least ``LENGTH``
-words are repeated passages.
+"""Removing repeated passages by looking up every run of words.
+
+Each bucket indexes by hash where every run of ``LENGTH`` words first occurs, in
+the document of the smallest id.  A run of a later document that the index has is
+repeated; neighbouring ones are joined into one passage while the first
+occurrences go on in the same way.
 """
 
 from __future__ import annotations
@@ -32,8 +29,8 @@ def _words_as_symbols(flat: np.ndarray, at: np.ndarray) -> tuple:
     return w.first, w.starts, w.ends, arrays.rolling(w.hashes, GRAM)
 
 
-def _factors_in_bucket(p: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Factors of at least ``LENGTH`` words that occur in a document of a smaller id."""
+def _passages_in_bucket(p: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages of at least ``LENGTH`` words that occur in a document of a smaller id."""
     at = np.append(0, np.cumsum(p.size))
     w = arrays.find_words(p.text, at, arrays.NOT_SPACE)
     runs = arrays.rolling(w.hashes, LENGTH)
@@ -47,7 +44,7 @@ def _factors_in_bucket(p: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     origin = np.empty(len(order), np.int64)
     origin[order] = np.repeat(order[start], np.diff(start, append=len(order)))
     known = doc[origin] < doc
-    # A factor goes on while the reference does.
+    # A passage goes on while its first occurrence does.
     goes_on = np.zeros(len(known), bool)
     goes_on[1:] = known[1:] & known[:-1] & (piece[1:] == piece[:-1]) \
         & (doc[origin[1:]] == doc[origin[:-1]]) & (place[origin[1:]] == place[origin[:-1]] + 1)
@@ -72,7 +69,7 @@ def remove_repeated_passages(docs: DataFrame, columns: list[str] | None = None)
     kept = [c for c in columns or docs.columns if c not in added]
     named = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)]
     given = with_version(docs.select("doc_id", "text", *named))
-    spans = repeated_spans(given, LENGTH, GRAM, _words_as_symbols, _factors_in_bucket)
+    spans = repeated_spans(given, LENGTH, GRAM, _words_as_symbols, _passages_in_bucket)
     joined = with_spans(given, spans, "phrases") \
         .select(*[f"_{i}" for i in range(len(kept))], "text", "_spans")
 
