@@ -6,10 +6,11 @@ distance.  Neighbouring windows mostly share their anchor; they travel together
 as one piece of text, to the bucket that the anchor's hash names.
 
 An anchor may be so common that its pieces would overfill a bucket.  The pieces'
-bytes are therefore summed first, and where they exceed what a bucket usually
-gets, the windows do not travel as text: each is known by its own hash, and an aggregation
-finds the smallest document that has it.  A bucket so holds a bounded amount of
-text, whatever the corpus's size.
+bytes are therefore summed first: roughly, many anchors to a slot, then anchor by
+anchor in the slots that are heavy.  Where an anchor has more than a bucket usually
+gets, its windows do not travel as text: each is known by its own hash, and an
+aggregation finds the smallest document that has it.  A bucket so holds a bounded
+amount of text, whatever the corpus's size.
 
 Of equal pieces met in one slice of text, only those of the smallest document
 travel: the others are repeats already.  A passage that fills much of the corpus
@@ -33,7 +34,7 @@ from ledgerstar.llm.tables import saved, text_bytes
 BUCKET_BYTES = 3 << 20      # text of the corpus for each bucket
 FLUSH_BYTES = 16 << 20
 OVERLAP = 4                 # bytes of pieces for each byte of text, about
-SLOTS = 16                  # sums of anchors' bytes for each bucket
+SLOTS = 1 << 16             # rough sums of anchors' bytes, at every size
 _SLICE = 1 << 20
 _PLACE = np.uint64((1 << 32) - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -193,7 +194,6 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(parts, -(-text_bytes(docs) // BUCKET_BYTES))
-    slots = np.uint64(SLOTS * buckets)
     given = docs.select(doc_key(F.col("doc_id")).alias("doc"), "_version", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -211,24 +211,43 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
                     yield ids[a:b], versions[a:b], flat, first, grams, start, count, anchor, begin, size
 
     def slot_of(grams: np.ndarray) -> np.ndarray:
-        return (arrays.mix(grams ^ np.uint64(_BASE)) % slots).astype(np.int64)
+        return (arrays.mix(grams ^ np.uint64(_BASE)) % np.uint64(SLOTS)).astype(np.int64)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each slot and task, however much text the task reads."""
+        total = np.zeros(SLOTS, np.int64)
         for *_, grams, _, _, anchor, _, size in cut(batches):
-            slot, which = np.unique(slot_of(grams[anchor]), return_inverse=True)
-            total = np.bincount(which, size).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"slot": pa.array(slot), "size": pa.array(total)})
+            total += np.bincount(slot_of(grams[anchor]), size, SLOTS).astype(np.int64)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"key": pa.array(slot), "size": pa.array(total[slot])})
 
-    # Few at any size: each stands for more pieces than a bucket usually gets.
-    common = np.sort(np.array([r.slot for r in given.mapInArrow(weigh, "slot bigint, size bigint")
-                               .groupBy("slot").agg(F.sum("size").alias("size"))
-                               .filter(F.col("size") > OVERLAP * BUCKET_BYTES).collect()], np.int64))
+    def overfull(weigh: Callable) -> np.ndarray:
+        """The keys whose pieces have more bytes than a bucket usually gets."""
+        found = given.mapInArrow(weigh, "key bigint, size bigint").groupBy("key") \
+            .agg(F.sum("size").alias("size")).filter(F.col("size") > OVERLAP * BUCKET_BYTES)
+        return np.sort(np.array([r.key for r in found.collect()], np.int64))
+
+    heavy = np.zeros(SLOTS, bool)
+    heavy[overfull(weigh_slots)] = True
+
+    def weigh_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The anchors of heavy slots, summed one by one."""
+        for *_, grams, _, _, anchor, _, size in cut(batches):
+            gram = grams[anchor]
+            rows = heavy[slot_of(gram)]
+            key, which = np.unique(gram[rows], return_inverse=True)
+            total = np.bincount(which, size[rows]).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"key": pa.array(key.view(np.int64)),
+                                              "size": pa.array(total)})
+
+    # Few at any size: each stands for more text than a bucket usually gets.
+    common = np.sort(overfull(weigh_anchors).view(np.uint64)) if heavy.any() \
+        else np.zeros(0, np.uint64)
 
     def is_common(grams: np.ndarray) -> np.ndarray:
         if not len(common):
             return np.zeros(len(grams), bool)
-        slot = slot_of(grams)
-        return common[np.minimum(np.searchsorted(common, slot), len(common) - 1)] == slot
+        return common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The windows of common anchors."""
@@ -272,7 +291,8 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
                 none = np.zeros(len(text), np.int64)
                 spans = Pieces(ids[text], versions[text], at_start - first[text],
                                none, at_end - at_start, none.astype(np.uint64), none, flat[:0])
-                done.append((spans.doc % buckets, spans))
+                owner = arrays.mix((spans.doc ^ spans.version).astype(np.uint64))
+                done.append(((owner % np.uint64(buckets)).astype(np.int64), spans))
             held += len(sent.text)
             if held >= FLUSH_BYTES:
                 yield from _dealt_rows(waiting, False)
