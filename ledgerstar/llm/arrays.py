@@ -168,6 +168,18 @@ def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return out
 
 
+def kept_words(flat: np.ndarray, w: Words, gone: np.ndarray) -> pa.Array:
+    """Each text's words but for those that are ``gone``, joined by one space."""
+    size = (w.ends - w.starts + 1)[~gone]
+    where = ranges(w.starts[~gone], size)
+    ends = np.cumsum(size)
+    where[ends - 1] = len(flat)  # a space follows each word
+    rest = np.append(flat, np.uint8(0x20))[where].tobytes()
+    at = np.append(0, ends)[w.first - np.append(0, np.cumsum(gone))[w.first]]
+    return pa.array([rest[i:max(i, j - 1)] for i, j in zip(at[:-1], at[1:])],
+                    pa.binary()).cast(pa.string())
+
+
 def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``n`` places lie in any of the ranges [start, end)."""
     change = np.zeros(n + 1, np.int64)
@@ -186,3 +198,20 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     new[1:] = starts[1:] > reach[:-1]
     at = np.flatnonzero(new)
     return starts[at], np.maximum.reduceat(reach, at)
+
+
+_ZSTD = pa.Codec("zstd", compression_level=3)
+
+
+def pack(x: np.ndarray) -> bytes:
+    """Compressed numbers: all their first bytes, then all second bytes, and so on."""
+    planes = x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + _ZSTD.compress(planes, asbytes=True)
+
+
+def unpack(x: pa.Scalar, kind) -> np.ndarray:
+    """The numbers of type ``kind`` that ``pack`` has packed."""
+    data = x.as_buffer()
+    size = int.from_bytes(data[:8].to_pybytes(), "little")
+    planes = np.frombuffer(_ZSTD.decompress(data[8:], size), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()

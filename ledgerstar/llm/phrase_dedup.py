@@ -81,19 +81,10 @@ def remove_repeated_passages(docs: DataFrame, columns: list[str] | None = None)
                 w = arrays.find_words(flat, at, arrays.NOT_SPACE)
                 rows, start, stop = span_arrays(part.column(-1))
                 gone = arrays.covered(len(w.hashes), w.first[rows] + start, w.first[rows] + stop)
-                size = (w.ends - w.starts + 1)[~gone]
-                spaced = np.append(flat, np.uint8(0x20))
-                where = arrays.ranges(w.starts[~gone], size)
-                ends = np.cumsum(size)
-                where[ends - 1] = len(flat)  # a space follows each word
-                rest = spaced[where].tobytes()
                 upto = np.append(0, np.cumsum(gone))
-                words = w.first - upto[w.first]
-                left = np.append(0, ends)[words]
                 yield pa.RecordBatch.from_arrays([
                     *part.columns[:-2],
-                    pa.array([rest[i:max(i, j - 1)] for i, j in zip(left[:-1], left[1:])],
-                             pa.binary()).cast(pa.string()),
+                    arrays.kept_words(flat, w, gone),
                     *(pa.array(np.diff(x), pa.int64()) for x in (w.first, upto[w.first]))],
                     names=[*kept, *added])
 

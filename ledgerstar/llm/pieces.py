@@ -137,22 +137,6 @@ def _repeats(flat: np.ndarray, begin: np.ndarray, size: np.ndarray, salt: np.nda
     return out
 
 
-_ZSTD = pa.Codec("zstd", compression_level=3)
-
-
-def _pack(x: np.ndarray) -> bytes:
-    """Compressed numbers: all their first bytes, then all second bytes, and so on."""
-    planes = x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + _ZSTD.compress(planes, asbytes=True)
-
-
-def _unpack(x: pa.Scalar, kind) -> np.ndarray:
-    data = x.as_buffer()
-    size = int.from_bytes(data[:8].to_pybytes(), "little")
-    planes = np.frombuffer(_ZSTD.decompress(data[8:], size), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 _KINDS = {"doc": np.int64, "version": np.int64, "anchor": np.int64, "lead": np.int32,
           "count": np.int32, "gram": np.uint64, "size": np.int32}
 _DEALT = "bucket int, settled boolean, " + ", ".join(f"{n} binary" for n in (*_NUMBERS, "text"))
@@ -171,9 +155,9 @@ def _dealt_rows(parts: list[tuple[np.ndarray, Pieces]], settled: bool) -> Iterat
     ends = np.append(0, np.cumsum(all_of.size))
     for a, b in zip(at[:-1], at[1:]):
         row = {"bucket": pa.array([buckets[a]], pa.int32()), "settled": pa.array([settled])}
-        row |= {n: pa.array([_pack(getattr(all_of, n)[a:b].astype(_KINDS[n]))], pa.binary())
+        row |= {n: pa.array([arrays.pack(getattr(all_of, n)[a:b].astype(_KINDS[n]))], pa.binary())
                 for n in _NUMBERS}
-        row["text"] = pa.array([_pack(all_of.text[ends[a]:ends[b]])], pa.binary())
+        row["text"] = pa.array([arrays.pack(all_of.text[ends[a]:ends[b]])], pa.binary())
         yield pa.RecordBatch.from_pydict(row)
 
 
@@ -302,7 +286,7 @@ def repeated_spans(docs: DataFrame, window: int, gram: int,
         yield from _dealt_rows(done, True)
 
     def unpacked(rows: pa.Table) -> Pieces:
-        columns = {n: np.concatenate([_unpack(x, _KINDS.get(n, np.uint8)) for x in rows[n]])
+        columns = {n: np.concatenate([arrays.unpack(x, _KINDS.get(n, np.uint8)) for x in rows[n]])
                    for n in (*_NUMBERS, "text")}
         return Pieces(**columns)
 
