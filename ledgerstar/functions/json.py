@@ -12,6 +12,9 @@ meaning:
 * booleans come only from JSON true and false;
 * dates and printed times come from day-first text.
 
+A parsed number no longer tells how it was written; where its text matters, parse
+``exact_numbers`` of the JSON instead.
+
 A missing, NULL or non-object step on the path gives NULL.  ``present`` tells a
 value that was there (and so may have failed typing) from one that was absent.
 """
@@ -27,6 +30,15 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _NUMERIC_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# What lies before the next number (strings as a whole), and the number.
+_NEXT_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+                r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)")
+
+
+def exact_numbers(json: Column) -> Column:
+    """JSON text whose numbers are strings, written as they were: 1.50 becomes "1.50"."""
+    return F.regexp_replace(json, F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
+
 
 def _path(path: str) -> str:
     return "$" if not path else "$." + path

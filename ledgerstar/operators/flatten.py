@@ -45,7 +45,7 @@ def flatten_master(pages: DataFrame, spec: Table, run_ts: dt.datetime,
     recs = object_records(pages, spec.entity)
     trace = [F.col("page").alias("_page"), F.col("position").alias("_position")] \
         if keep_trace else []
-    return recs.select(*typed_columns(F.col("rec"), spec, run_ts), *trace)
+    return recs.select(*typed_columns(F.col("exact"), spec, run_ts), *trace)
 
 
 def flatten_invoice(fetches: DataFrame, run_ts: dt.datetime, age_as_of: dt.date) -> DataFrame:

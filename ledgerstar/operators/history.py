@@ -8,8 +8,9 @@ change kind and the names of the changed columns in one pass.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import ts_lit
@@ -102,3 +103,37 @@ def scd2_history(stored: DataFrame, incoming: DataFrame, spec: Table,
     """Customer versions with validity intervals after one refresh of the
     stored master."""
     return scd2_view(scd2_apply(scd2_start(stored, spec), incoming, spec, refreshed_at), spec)
+
+
+def sales_bridge(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Invoices added, removed, moved or amended between two states of the header table.
+
+    An invoice's place is its month and currency.  One row per place and change, with
+    the number of invoices and what they change in the place's invoiced and open amounts.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        place = F.struct(F.year("trans_date").alias("year"), F.month("trans_date").alias("month"),
+                         "currency_code")
+        amounts = [F.coalesce(c, F.lit(0).cast("decimal(22,6)")).alias(c)
+                   for c in ("total_amount", "outstanding")]
+        return df.select("invoice_id", F.struct(place.alias("place"), *amounts).alias(name))
+
+    def change(name: str, place: str, sign: tuple[int, int]) -> Column:
+        parts = [reduce(Column.__add__, [F.coalesce(F.col(f"{s}.{c}") * k, F.lit(0))
+                                         for s, k in zip(("old", "new"), sign) if k])
+                 .cast("decimal(38,6)").alias(c) for c in ("total_amount", "outstanding")]
+        return F.struct(F.col(f"{place}.place").alias("place"), F.lit(name).alias("change"), *parts)
+
+    both = side(before, "old").join(side(after, "new"), "invoice_id", "full_outer")
+    moved = ~F.col("old.place").eqNullSafe(F.col("new.place"))
+    changes = F.when(F.col("old").isNull(), F.array(change("added", "new", (0, 1)))) \
+        .when(F.col("new").isNull(), F.array(change("removed", "old", (-1, 0)))) \
+        .when(moved, F.array(change("moved_out", "old", (-1, 0)), change("moved_in", "new", (0, 1)))) \
+        .when((F.col("old.total_amount") != F.col("new.total_amount"))
+              | (F.col("old.outstanding") != F.col("new.outstanding")),
+              F.array(change("amended", "new", (-1, 1))))
+    return both.select(F.inline(changes)).groupBy("place", "change").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("total_amount").cast("decimal(38,6)").alias("total_change"),
+        F.sum("outstanding").cast("decimal(38,6)").alias("outstanding_change")) \
+        .select("place.*", "change", "invoices", "total_change", "outstanding_change")

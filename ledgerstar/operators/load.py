@@ -5,16 +5,23 @@ transaction date (lines without a stored header, and headers without a date,
 sit in the NULL month).  A window replace rewrites only the months it touches:
 the window's months, the months of the incoming documents, and the months of
 stored rows that the incoming documents replace.  Everything is computed and
-staged before anything is published; lines are published before headers, and
-the journal lets a stopped run resume from its staged folders.
+staged before anything is published; lines and headers are published in one
+commit, and the journal lets a stopped run resume from its staged folders.
+
+Each window replace keeps what it brings (its change).  If the tables have moved
+on since a run was staged, the changes made meanwhile are applied again together
+with its own, in the order of their run times, from the tables as they were: an
+older run that finishes late never undoes a newer one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +29,7 @@ from ledgerstar import schemas
 from ledgerstar.functions.dates import in_window
 from ledgerstar.operators import flatten, quality
 from ledgerstar.sources.detail_fetches import chosen_documents
-from ledgerstar.sources.store import PART, Journal, TableStore, month_key
+from ledgerstar.sources.store import PART, Journal, TablesChanged, TableStore, month_key
 
 HEADERS = "invoice"
 LINES = "invoice_detail"
@@ -48,49 +55,121 @@ def import_invoices(store: TableStore, headers: DataFrame, lines: DataFrame,
                         LINE_ORDER)
     hpath = store.stage(HEADERS, h.select(*schemas.INVOICE.columns, PART), run_id, True,
                         HEADER_ORDER)
-    store.publish_full(LINES, lpath, run_id, True)
-    store.publish_full(HEADERS, hpath, run_id, True)
+    with store.transaction(run_id):
+        store.publish_full(LINES, lpath, run_id, True)
+        store.publish_full(HEADERS, hpath, run_id, True)
 
 
 def window_run_id(start: dt.date, end: dt.date, run_ts: dt.datetime) -> str:
     return f"window-{start:%Y%m%d}-{end:%Y%m%d}-{run_ts:%Y%m%d%H%M%S}"
 
 
-def _replace_plan(store: TableStore, fetches: DataFrame, start: dt.date, end: dt.date,
-                  run_ts: dt.datetime, age_as_of: dt.date):
-    """Incoming rows, failed ids, replaced ids and affected months."""
-    stored_h = store.read(HEADERS, schemas.INVOICE.struct())
-    stored_l = store.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), None)
+@dataclass
+class Change:
+    """What a window replace brings: where its rows are kept, and its window."""
+
+    start: str
+    end: str
+    run_ts: str
+    headers: str            # incoming headers
+    lines: str              # incoming lines, with the month of their header
+    failed: str             # ids whose fetch failed
+
+    def window(self) -> Column:
+        return in_window(F.col("trans_date"), dt.date.fromisoformat(self.start),
+                         dt.date.fromisoformat(self.end))
+
+    def read(self, store: TableStore) -> tuple[DataFrame, DataFrame, DataFrame]:
+        month = T.StructField(PART, T.StringType())
+        return (store.spark.read.schema(schemas.INVOICE.struct()).parquet(self.headers),
+                store.spark.read.schema(T.StructType([*schemas.INVOICE_DETAIL.struct(), month]))
+                .parquet(self.lines),
+                store.spark.read.schema("invoice_id bigint").parquet(self.failed))
+
+
+def _keep_change(store: TableStore, fetches: DataFrame, start: dt.date, end: dt.date,
+                 run_ts: dt.datetime, age_as_of: dt.date, run_id: str) -> Change:
+    """Write the incoming rows and the failed ids of a run to the store."""
     # The chosen documents feed headers, lines and the failed ids: parse and
     # rank them once, and keep them in the shared checkpoint folder.
     docs = chosen_documents(fetches).checkpoint(eager=True)
-    incoming_h = flatten.invoice_headers(docs, run_ts, age_as_of)
-    incoming_l = flatten.explode_invoice_lines(fetches, run_ts, docs)
-    requested = fetches.select("invoice_id").distinct()
-    usable = docs.select("invoice_id")
-    failed = requested.join(usable, "invoice_id", "left_anti")
+    headers = flatten.invoice_headers(docs, run_ts, age_as_of)
+    months = headers.select("invoice_id", month_key("trans_date").alias(PART))
+    lines = flatten.explode_invoice_lines(fetches, run_ts, docs).join(months, "invoice_id", "left")
+    failed = fetches.select("invoice_id").distinct() \
+        .join(docs.select("invoice_id"), "invoice_id", "left_anti")
+    return Change(start.isoformat(), end.isoformat(), run_ts.isoformat(), *(
+        store.stage(f"window_{name}", df, run_id) for name, df in (
+            ("headers", headers.select(*schemas.INVOICE.columns)),
+            ("lines", lines.select(*schemas.INVOICE_DETAIL.columns, PART)), ("failed", failed))))
+
+
+def _touched_months(store: TableStore, change: Change) -> DataFrame:
+    """Months (column m) of window rows, stored copies of incoming ids, incoming rows,
+    and stored lines that are removed or superseded by a new line id."""
+    incoming_h, incoming_l, failed = change.read(store)
+    stored_h = store.read(HEADERS, schemas.INVOICE.struct()).select(
+        "invoice_id", month_key("trans_date").alias("m"), change.window().alias("w"))
+    # A line counts where it is stored: its header may have come or moved since.
+    stored_l = store.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), None) \
+        .select("invoice_id", "detail_id", F.col(PART).alias("m"))
     incoming_ids = incoming_h.select("invoice_id").distinct()
-    in_win = in_window(F.col("trans_date"), start, end)
-    window_ids = stored_h.where(in_win).select("invoice_id") \
+    in_window_ids = stored_h.where("w").select("invoice_id").join(failed, "invoice_id", "left_anti")
+    replaced = incoming_ids.unionByName(in_window_ids).distinct()
+    return reduce(DataFrame.union, [
+        stored_h.where("w").select("m"),
+        stored_h.join(incoming_ids, "invoice_id", "left_semi").select("m"),
+        stored_l.join(replaced, "invoice_id", "left_semi").select("m"),
+        stored_l.join(incoming_l.select("detail_id").distinct(), "detail_id", "left_semi").select("m"),
+        incoming_h.select(month_key("trans_date"))]).distinct()
+
+
+def _applied(headers: DataFrame, lines: DataFrame, change: Change,
+             store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines (of the touched months) after one more change."""
+    incoming_h, incoming_l, failed = change.read(store)
+    window_ids = headers.where(change.window()).select("invoice_id") \
         .join(failed, "invoice_id", "left_anti")
-    replaced_ids = incoming_ids.unionByName(window_ids).distinct()
-    new_detail_ids = incoming_l.select("detail_id").distinct()
-
-    # Months touched: window rows, stored copies of incoming ids, incoming rows,
-    # and stored lines that are removed or superseded by a new line id.
-    stored_h_m = stored_h.select("invoice_id", month_key("trans_date").alias("m"), in_win.alias("w"))
-    touched_h = stored_h_m.where("w").select("m").unionByName(
-        stored_h_m.join(incoming_ids, "invoice_id", "left_semi").select("m"))
-    # A line counts where it is stored: its header may have come or moved since.
-    stored_l_m = stored_l.select("invoice_id", "detail_id", F.col(PART).alias("m"))
-    touched_l = stored_l_m.join(replaced_ids, "invoice_id", "left_semi").select("m").unionByName(
-        stored_l_m.join(new_detail_ids, "detail_id", "left_semi").select("m"))
-    incoming_m = incoming_h.select(month_key("trans_date").alias("m"))
-    months = {r.m for r in touched_h.unionByName(touched_l).unionByName(incoming_m)
-              .distinct().collect()}
-    return dict(incoming_h=incoming_h, incoming_l=incoming_l, failed=failed,
-                incoming_ids=incoming_ids, replaced_ids=replaced_ids,
-                new_detail_ids=new_detail_ids, months=months)
+    replaced = incoming_h.select("invoice_id").unionByName(window_ids).distinct()
+    return (replaced_headers(headers, incoming_h, failed, dt.date.fromisoformat(change.start),
+                             dt.date.fromisoformat(change.end)),
+            replaced_lines(lines, incoming_l, replaced))
+
+
+def _stage_changes(store: TableStore, begun: int, changes: list[Change], run_id: str) -> dict:
+    """Write the touched months of both tables as ``changes`` leave them, from commit ``begun`` on."""
+    base = store.at(begun) if begun != store.head() else store
+    touched = reduce(DataFrame.union, [_touched_months(base, c) for c in changes])
+    months = {r.m for r in touched.distinct().collect()}
+    state = (base.read_parts(HEADERS, schemas.INVOICE.struct(), months).drop(PART),
+             base.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), months))
+    for change in sorted(changes, key=lambda c: c.run_ts):
+        state = _applied(*state, change, store)
+    headers, lines = state
+    return {"months": sorted(months, key=str),
+            "lines": store.stage(LINES, lines, run_id, partitioned=True, sort_by=LINE_ORDER),
+            "headers": store.stage(HEADERS, headers.withColumn(PART, month_key("trans_date")), run_id,
+                                   partitioned=True, sort_by=HEADER_ORDER)}
+
+
+def _to_replay(store: TableStore, journal: Journal, begun: int, own: Change) -> list[Change]:
+    """The changes made since commit ``begun``, if any of them is newer than ``own``; else none."""
+    held, before = set(store.runs()), set(store.log.read(begun)["runs"]) if begun else set()
+    known, other, made = before, not before <= held, []
+    for number in range(begun + 1, store.head() + 1):
+        commit = store.log.read(number)
+        new = [r for r in commit["runs"] if r not in known and r in held]
+        if any(commit["tables"].get(t, {}).get("since") == number for t in (HEADERS, LINES)):
+            found = [c for c in (journal.done(r, "change") for r in new) if c]
+            other |= not found
+            made += [Change(**json.loads(c)) for c in found]
+        known = known | set(new)
+    if not any(c.run_ts > own.run_ts for c in made):
+        return []
+    if other:
+        raise TablesChanged("newer runs and other loads have changed the invoices since this run "
+                            "was staged; they cannot be told apart")
+    return made
 
 
 def replaced_headers(stored: DataFrame, incoming: DataFrame, failed: DataFrame,
@@ -119,56 +198,92 @@ def window_replace(store: TableStore, fetches: DataFrame, start: dt.date, end: d
 
     Failed ids and rejected documents are written to the ``window_report``
     table.  Returns the run id, the months rewritten and whether a stopped run
-    was resumed.  ``stop_after`` ('staged' or 'lines_published') stops the run
+    was resumed.  ``stop_after`` ('change_kept' or 'staged') stops the run
     there, as a crash would.
     """
     journal = Journal(store)
     run_id = window_run_id(start, end, run_ts)
-    if journal.done(run_id, "headers_published") is not None:
-        months = set(json.loads(journal.done(run_id, "staged"))["months"])
-        return {"run_id": run_id, "months": months, "resumed": True}
-    staged = journal.done(run_id, "staged")
-    if staged is None:
-        plan = _replace_plan(store, fetches, start, end, run_ts, age_as_of)
-        months = plan["months"]
-        hs = store.read_parts(HEADERS, schemas.INVOICE.struct(), months)
-        ls = store.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), months)
-        new_h = replaced_headers(hs.drop(PART), plan["incoming_h"], plan["failed"], start, end) \
-            .withColumn(PART, month_key("trans_date"))
-        in_months = plan["incoming_h"].select("invoice_id", month_key("trans_date").alias("_m"))
-        kept_l = ls.join(plan["replaced_ids"], "invoice_id", "left_anti") \
-            .join(plan["new_detail_ids"], "detail_id", "left_anti")
-        new_l = plan["incoming_l"].join(in_months, "invoice_id", "left") \
-            .withColumnRenamed("_m", PART)
-        lines_out = kept_l.unionByName(new_l.select(*kept_l.columns))
-        lines_path = store.stage(LINES, lines_out, run_id, partitioned=True, sort_by=LINE_ORDER)
-        headers_path = store.stage(HEADERS, new_h.select(*schemas.INVOICE.columns, PART), run_id,
-                                   partitioned=True, sort_by=HEADER_ORDER)
-        # The run's report: ids whose fetch failed (their stored rows are kept)
-        # and every rejected fetch or line element.
-        report = plan["failed"].select(F.lit("failed_fetch").alias("kind"),
-                                       F.col("invoice_id").alias("ref"),
-                                       F.lit(None).cast("int").alias("position"))
-        rejects = flatten.reject_split(fetches.sparkSession.createDataFrame(
-            [], schemas.API_LIST_PAGES), fetches).where(F.col("source") == "detail")
-        report = report.unionByName(rejects.select(F.col("reason").alias("kind"),
-                                                   "ref", "position"))
-        store.publish_full("window_report", store.stage("window_report", report, run_id), run_id)
-        journal.mark(run_id, "staged", json.dumps({
-            "months": sorted(months, key=str), "lines": lines_path, "headers": headers_path}))
+    found = journal.done(run_id, "staged")
+    if run_id in store.runs():
+        return {"run_id": run_id, "months": set(json.loads(found)["months"]), "resumed": True}
+    kept = journal.done(run_id, "change")
+    if kept is None:
+        own = _keep_change(store, fetches, start, end, run_ts, age_as_of, run_id)
+        journal.mark(run_id, "change", json.dumps(asdict(own)))
     else:
-        saved = json.loads(staged)
-        months, lines_path, headers_path = set(saved["months"]), saved["lines"], saved["headers"]
-    if stop_after == "staged":
+        own = Change(**json.loads(kept))
+    if stop_after == "change_kept":
         raise RunStopped(run_id)
-    if journal.done(run_id, "lines_published") is None:
-        store.publish_parts(LINES, lines_path, months, run_id)
-        journal.mark(run_id, "lines_published")
-    if stop_after == "lines_published":
-        raise RunStopped(run_id)
-    store.publish_parts(HEADERS, headers_path, months, run_id)
-    journal.mark(run_id, "headers_published")
-    return {"run_id": run_id, "months": months, "resumed": staged is not None}
+    while True:
+        versions = [store.version(HEADERS), store.version(LINES)]
+        staged = json.loads(found) if found else None
+        if staged is None or staged["versions"] != versions:
+            newer = _to_replay(store, journal, staged["begun"], own) if staged else []
+            begun = staged["begun"] if newer else store.head()
+            staged = _stage_changes(store, begun, [own, *newer], run_id) \
+                | {"versions": versions, "begun": begun}
+            staged["report"] = store.stage("window_report", _window_report(fetches, own, store), run_id)
+            journal.mark(run_id, "staged", json.dumps(staged))
+        if stop_after == "staged":
+            raise RunStopped(run_id)
+        try:
+            with store.transaction(run_id):
+                if [store.version(HEADERS), store.version(LINES)] != versions:
+                    raise TablesChanged("changed while this run was staged")
+                months = set(staged["months"])
+                store.publish_full("window_report", staged["report"], run_id)
+                store.publish_parts(LINES, staged["lines"], months, run_id)
+                store.publish_parts(HEADERS, staged["headers"], months, run_id)
+            return {"run_id": run_id, "months": months, "resumed": kept is not None}
+        except TablesChanged:
+            if store.changing:  # the whole of which this run is a part must begin anew
+                raise
+            found = json.dumps(staged)
+
+
+def _window_report(fetches: DataFrame, change: Change, store: TableStore) -> DataFrame:
+    """Ids whose fetch failed (their stored rows are kept) and every rejected fetch or line element."""
+    failed = change.read(store)[2].select(F.lit("failed_fetch").alias("kind"),
+                                          F.col("invoice_id").alias("ref"),
+                                          F.lit(None).cast("int").alias("position"))
+    rejects = flatten.reject_split(fetches.sparkSession.createDataFrame(
+        [], schemas.API_LIST_PAGES), fetches).where(F.col("source") == "detail")
+    return failed.unionByName(rejects.select(F.col("reason").alias("kind"), "ref", "position"))
+
+
+def refresh_open_invoices(store: TableStore, fetches: DataFrame, run_ts: dt.datetime,
+                          age_as_of: dt.date) -> DataFrame:
+    """Replace every stored invoice that has an open amount by its newly fetched document.
+
+    Returns the ids replaced.  Open invoices without a usable document stay as they
+    are, and documents of other invoices are ignored.  Only the months that an open
+    invoice leaves or enters are rewritten; running it again changes nothing.
+    """
+    run_id = f"open-{run_ts:%Y%m%d%H%M%S}"
+    if run_id not in store.runs():
+        headers = store.read_parts(HEADERS, schemas.INVOICE.struct(), None)
+        lines = store.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), None)
+        asked = headers.where("outstanding > 0").select("invoice_id")
+        docs = chosen_documents(fetches).join(asked, "invoice_id", "left_semi").checkpoint(eager=True)
+        ids = docs.select("invoice_id")
+        new_h = flatten.invoice_headers(docs, run_ts, age_as_of).withColumn(PART, month_key("trans_date"))
+        new_l = flatten.explode_invoice_lines(fetches, run_ts, docs) \
+            .join(new_h.select("invoice_id", PART), "invoice_id", "left")
+        months = {r[0] for r in reduce(DataFrame.union, [
+            new_h.select(PART), headers.join(ids, "invoice_id", "left_semi").select(PART),
+            lines.join(ids, "invoice_id", "left_semi").select(PART)]).distinct().collect()}
+        paths = {}
+        for name, spec, new, order in ((LINES, schemas.INVOICE_DETAIL, new_l, LINE_ORDER),
+                                       (HEADERS, schemas.INVOICE, new_h, HEADER_ORDER)):
+            kept = store.read_parts(name, spec.struct(), months).join(ids, "invoice_id", "left_anti")
+            paths[name] = store.stage(name, kept.select(*spec.columns, PART).unionByName(
+                new.select(*spec.columns, PART)), run_id, partitioned=True, sort_by=order)
+        report = store.stage("open_refreshed", ids, run_id)
+        with store.transaction(run_id):
+            for name, path in paths.items():
+                store.publish_parts(name, path, months, run_id)
+            store.publish_full("open_refreshed", report, run_id)
+    return store.read("open_refreshed", T.StructType([T.StructField("invoice_id", T.LongType())]))
 
 
 def append_headers(store: TableStore, incoming: DataFrame, run_id: str) -> DataFrame:

@@ -51,12 +51,12 @@ def batch_units(pages: DataFrame, fetches: DataFrame, run_ts: dt.datetime,
     for spec in schemas.MASTER_TABLES:
         if spec.entity not in entities:
             continue
-        recs = list_records(pages, spec.entity)
+        recs = list_records(pages, spec.entity, exact=True)
         rec = F.col("rec")
         out[spec.entity] = Units(spec, recs.select(
             rec.alias("src"), J.is_object(rec).alias("is_obj"),
             F.col("page").alias("_page"), F.col("position").alias("_position"),
-            *typed_columns(rec, spec, run_ts)))
+            *typed_columns(F.col("exact"), spec, run_ts)))
     if "invoice" not in entities and "invoiceDetail" not in entities:
         return out
     docs = chosen_documents(fetches)

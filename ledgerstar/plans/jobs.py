@@ -438,19 +438,76 @@ def window_replace_lines(spark, tables_dir, run: RunParams = DEFAULT_RUN):
 
 
 def window_replace_restart(spark, tables_dir, run: RunParams = DEFAULT_RUN):
-    """The replace stopped after publishing lines, then restarted, then restarted
-    once more after completing; the header table is returned."""
+    """The replace stopped twice on its way, restarted each time, and restarted once
+    more after completing; the header table is returned."""
     w, store = _stored_invoices(spark, tables_dir, "window_replace_restart")
     args = (store, w.doc_fetches, run.window_start, run.window_end, run.run_ts, run.age_as_of)
-    try:
-        load.window_replace(*args, stop_after="lines_published")
-    except load.RunStopped:
-        pass
+    for step in ("change_kept", "staged"):
+        try:
+            load.window_replace(*args, stop_after=step)
+        except load.RunStopped:
+            pass
     load.window_replace(*args)
     load.window_replace(*args)
     return store.read(load.HEADERS, _schemas.INVOICE.struct())
 
 
+def older_run_resumed(spark, tables_dir, run: RunParams = DEFAULT_RUN,
+                      newer_start: dt.date = dt.date(2026, 12, 16),
+                      newer_ts: dt.datetime = dt.datetime(2027, 1, 4, 6, 0)):
+    """Stored headers, with their number of lines, after a window replace that stopped
+    before publishing was resumed behind a newer one.
+
+    The older run had each invoice's earliest usable answer, the newer one its latest;
+    the newer one's window begins at ``newer_start``.  Its rows stay in place.
+    """
+    w, store = _stored_invoices(spark, tables_dir, "older_run_resumed")
+    older = (store, detail_fetches.first_answers(w.doc_fetches), run.window_start, run.window_end,
+             run.run_ts, run.age_as_of)
+    try:
+        load.window_replace(*older, stop_after="staged")
+    except load.RunStopped:
+        pass
+    late = pipeline.fetches_dated(w.doc_fetches, newer_start - dt.timedelta(days=1))[1]
+    load.window_replace(store, late, newer_start, run.window_end, newer_ts, run.age_as_of)
+    load.window_replace(*older)
+    load.window_replace(*older)  # changes nothing
+    headers = store.read(load.HEADERS, _schemas.INVOICE.struct())
+    lines = store.read(load.LINES, _schemas.INVOICE_DETAIL.struct()).groupBy("invoice_id") \
+        .agg(F.count(F.lit(1)).alias("lines"))
+    return headers.join(lines, "invoice_id", "left").select(
+        "invoice_id", "trans_date", "status", "total_amount", "outstanding", "extracted_at",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
+
+
+def monthly_sales_bridge(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """What a window replace changed in each month's invoiced and open amounts, and how."""
+    w, store = _stored_invoices(spark, tables_dir, "monthly_sales_bridge")
+    before = store.at(store.head())
+    load.window_replace(store, w.doc_fetches, run.window_start, run.window_end, run.run_ts,
+                        run.age_as_of)
+    # Months whose folders are the same on both sides hold the same rows.
+    months = {None if part == "NULL" else part
+              for part, _ in set(before.entries(load.HEADERS)) ^ set(store.entries(load.HEADERS))}
+    return history.sales_bridge(*(s.read_parts(load.HEADERS, _schemas.INVOICE.struct(), months)
+                                  for s in (before, store)))
+
+
+def open_invoice_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Every stored invoice with an open amount, before and after it was fetched again."""
+    w, store = _stored_invoices(spark, tables_dir, "open_invoice_refresh")
+    before = store.at(store.head())
+    refreshed = load.refresh_open_invoices(store, w.doc_fetches, run.run_ts, run.age_as_of)
+    was, now = (s.read(load.HEADERS, _schemas.INVOICE.struct()) for s in (before, store))
+    return was.where("outstanding > 0").select(
+        "invoice_id", F.col("outstanding").alias("outstanding_before")) \
+        .join(refreshed.withColumn("refreshed", F.lit(True)), "invoice_id", "left") \
+        .join(now.select("invoice_id", F.col("outstanding").alias("outstanding_after"),
+                         F.col("status").alias("status_after")), "invoice_id") \
+        .select("invoice_id", F.coalesce("refreshed", F.lit(False)).alias("refreshed"),
+                "outstanding_before", "outstanding_after", "status_after")
+
+
 def append_load(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     """The header table after appending new headers by key."""
     w = _raw(spark, tables_dir)
@@ -605,7 +662,7 @@ def weekly_incremental_run(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     """
     w = _raw(spark, tables_dir)
     store = _warehouse(spark, tables_dir, run, "weekly_incremental_run")
-    return pipeline.weekly_run(spark, store, w.list_pages, w.doc_fetches, run)
+    return pipeline.weekly_run(spark, store, w.list_pages, w.doc_fetches, run, w.branch)
 
 
 def consecutive_weekly_runs(spark, tables_dir, run: RunParams = DEFAULT_RUN,
@@ -622,11 +679,39 @@ def consecutive_weekly_runs(spark, tables_dir, run: RunParams = DEFAULT_RUN,
         part = replace(run, warehouse=root, window_start=start, window_end=end)
         # Each run opens the warehouse anew, as a process of its own would.
         store = _warehouse(spark, tables_dir, part, "")
-        rows = pipeline.weekly_run(spark, store, w.list_pages, fetches, part)
+        rows = pipeline.weekly_run(spark, store, w.list_pages, fetches, part, w.branch)
         counts.append(rows.select(F.lit(number).alias("run"), "table_name", "row_count"))
     return counts[0].unionByName(counts[1])
 
 
+def weekly_run_undone(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Rows and new rows of every table before a weekly run, after it, once it was taken
+    back, and after it was done again."""
+    w = _raw(spark, tables_dir)
+    store = _warehouse(spark, tables_dir, run, "weekly_run_undone")
+    with store.transaction("stored"):
+        for spec in _schemas.MASTER_TABLES:
+            store.publish_full(spec.stored, store.stage(spec.stored, w.raw(spec.name), "stored"), "stored")
+        pipeline.build_marts(spark, store, run, "stored")
+    args = (spark, store, w.list_pages, w.doc_fetches, run, w.branch)
+    moments = {"before": store.head()}
+    pipeline.weekly_run(*args)
+    moments["run"] = store.head()
+    store.restore(moments["before"])
+    moments["undone"] = store.head()
+    pipeline.weekly_run(*args)
+    moments["again"] = store.head()
+    rows = []
+    for moment, number in moments.items():
+        then, before = store.at(number), store.at(moments["before"])
+        counts = {r.table_name: r.row_count
+                  for r in pipeline.table_row_counts(then, pipeline.WEEKLY_TABLES).collect()}
+        for name, count in counts.items():
+            same = then.entries(name) == before.entries(name)  # the very same folders
+            rows.append((moment, name, count, 0 if same else pipeline.new_rows(then, before, name).count()))
+    return spark.createDataFrame(rows, "moment string, table_name string, row_count bigint, new_rows bigint")
+
+
 def new_warehouse_from_api(spark, tables_dir, run: RunParams = DEFAULT_RUN,
                            transport_factory=None):
     """Set up a new warehouse from an API extract; rows per written table.

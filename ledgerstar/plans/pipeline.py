@@ -64,8 +64,9 @@ def build_marts(spark: SparkSession, store: TableStore, run: RunParams, run_id:
         staged.append((name, store.stage(name, getattr(star, name)(), run_id), False))
     staged.append(("fact_sales", store.stage("fact_sales", fact_with_month(star), run_id, True,
                                              ("detail_nk",)), True))
-    for name, path, partitioned in staged:
-        store.publish_full(name, path, run_id, partitioned)
+    with store.transaction(run_id):
+        for name, path, partitioned in staged:
+            store.publish_full(name, path, run_id, partitioned)
     return spark.createDataFrame([(name, store.written[name]) for name, _, _ in staged],
                                  "mart string, row_count bigint")
 
@@ -116,8 +117,7 @@ def open_warehouse(spark: SparkSession, root: str, tables_dir: str,
     """The warehouse in folder ``root``, which runs build on one after the other.
 
     The stored invoices of ``tables_dir`` are taken over the first time only
-    (never without ``history``); its branch list is copied each time, since no
-    extract brings it.
+    (never without ``history``), and so is its branch list.
     """
     store = TableStore(spark, root)
     journal = Journal(store)
@@ -125,7 +125,8 @@ def open_warehouse(spark: SparkSession, root: str, tables_dir: str,
     if history and journal.done("history", "imported") is None:
         load.import_invoices(store, source.invoice, source.invoice_detail)
         journal.mark("history", "imported")
-    store.publish_full("branch", store.stage("branch", source.branch, "branches"), "branches")
+    if not store.exists("branch"):
+        store.publish_full("branch", store.stage("branch", source.branch, "branches"), "branches")
     return store
 
 
@@ -158,25 +159,32 @@ def table_row_counts(store: TableStore, names) -> DataFrame:
 
 
 def weekly_run(spark: SparkSession, store: TableStore, pages: DataFrame, fetches: DataFrame,
-               run: RunParams) -> DataFrame:
+               run: RunParams, branches: DataFrame | None = None) -> DataFrame:
     """Master full refresh, invoice window replace, then a full mart rebuild.
 
-    Masters and invoices are both written before either is published, so an
-    extract that cannot be read changes no table.
+    ``branches`` is the current branch list, which no extract brings.  All tables
+    appear in one commit: readers find every table old or every table new, and a run
+    that fails changes none.
     """
     run_id = f"weekly-{run.run_ts:%Y%m%d%H%M%S}"
-    masters = load.stage_masters(store, pages, fetches, run.run_ts, run.age_as_of, run_id)
-    window = (store, fetches, run.window_start, run.window_end, run.run_ts, run.age_as_of)
-    try:
-        load.window_replace(*window, stop_after="staged")
-    except load.RunStopped:
-        pass
-    load.publish_masters(store, masters, run_id)
-    load.window_replace(*window)  # goes on from what is staged
-    build_marts(spark, store, run, run_id)
+    with store.transaction(run_id):
+        if branches is not None:
+            store.publish_full("branch", store.stage("branch", branches, run_id), run_id)
+        load.publish_masters(store, load.stage_masters(store, pages, fetches, run.run_ts,
+                                                       run.age_as_of, run_id), run_id)
+        load.window_replace(store, fetches, run.window_start, run.window_end, run.run_ts,
+                            run.age_as_of)
+        build_marts(spark, store, run, run_id)
     return table_row_counts(store, WEEKLY_TABLES)
 
 
+def new_rows(now: TableStore, before: TableStore, name: str) -> DataFrame:
+    """Rows that the table has now and had not before, all columns compared, NULL equal to NULL."""
+    rows, old = read_any(now, name), read_any(before, name).distinct()
+    old = old.select(*[F.col(c).alias(f"_{c}") for c in old.columns])
+    return rows.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns], "left_anti")
+
+
 def fetches_dated(fetches: DataFrame, until: dt.date) -> tuple[DataFrame, DataFrame]:
     """The fetches of invoices dated up to ``until``, and those of all others.
 

@@ -33,6 +33,18 @@ def chosen_documents(fetches: DataFrame) -> DataFrame:
         .select("invoice_id", "fetched_at", "doc")
 
 
+def first_answers(fetches: DataFrame) -> DataFrame:
+    """The fetch rows as they were once each id had its first usable answer.
+
+    Ids that never had one keep all their rows.
+    """
+    usable = fetch_outcomes(fetches).where("usable").groupBy("invoice_id") \
+        .agg(F.min("fetched_at").alias("_first"))
+    return fetches.join(usable, "invoice_id", "left") \
+        .where(F.col("_first").isNull() | (F.col("fetched_at") <= F.col("_first"))) \
+        .select(fetches.columns)
+
+
 def detail_fetch_status(fetches: DataFrame) -> DataFrame:
     """Attempts, failures, last status and usability per requested invoice id."""
     o = fetch_outcomes(fetches)

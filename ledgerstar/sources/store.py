@@ -1,23 +1,29 @@
-"""Stored tables with atomic publish.
+"""Stored tables with one atomic commit for all of them.
 
 Parquet has no DELETE or MERGE, and a job must never overwrite a folder that
-the same plan reads.  So a stored table is a set of immutable data folders plus
-an append-only manifest (a small Parquet table of ``version, part, path``
-rows).  Writing stages new data folders; publishing appends one manifest
-version, which either lists new folders for every partition (full replace) or
-swaps the folders of some partitions only (partition replace).  Readers see the
-highest published version, so a run that stops before publishing leaves the
-table unchanged, and a restarted run can publish the folders it staged.
+the same plan reads.  So a stored table is a set of immutable data folders, and
+a commit is one small file that lists the folders of every table.  Writing
+stages new data folders; publishing adds a commit, which either lists new
+folders for a whole table (full replace) or swaps the folders of some
+partitions only (partition replace).  What is published inside one
+``transaction`` appears in one commit: readers see all old tables or all new
+ones, and a run that stops before leaves every table unchanged.
+
+A commit is refused if another writer has changed the same tables since the
+transaction began.  Earlier commits stay readable (``at``), and ``restore``
+takes all tables back to one of them.
 
 Tables partitioned by month keep one folder per ``load_month`` value
 ('yyyy-MM', or NULL for rows without a month).  Replaced folders are left in
-place; they stop being read once a newer version is published.
+place; they stop being read once a newer commit is published.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -25,17 +31,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerstar.sources.commit_log import CommitLog
+
 log = logging.getLogger(__name__)
 
 PART = "load_month"
-_ALL = "*"  # the manifest part value of an unpartitioned folder
+_ALL = "*"  # the part value of an unpartitioned folder
 _NULL = "__HIVE_DEFAULT_PARTITION__"
-MANIFEST = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("part", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("run_id", T.StringType()),
-])
+_EMPTY = {"runs": [], "tables": {}}
+
+
+class TablesChanged(RuntimeError):
+    """Another writer has changed the tables since this one began."""
 
 
 def if_present(read) -> DataFrame | None:
@@ -52,56 +59,101 @@ def if_present(read) -> DataFrame | None:
 
 
 class TableStore:
-    """The stored tables below one root folder."""
+    """The stored tables below one root folder, as of the latest commit or of ``number``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, number: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Current (version, entries, run_id) per table, as last read or
-        # published through this instance; a run is the tables' only writer.
-        self._current: dict[str, tuple[int, list, str | None]] = {}
+        self.log = CommitLog(spark, f"{self.root}/_commits")
+        self._number = number
+        self._begun: tuple[int, dict] | None = None     # where the open transaction began
+        self._changed: dict[str, list] = {}             # what it has published so far
+        self._runs: list[str] = []
         # Rows written by the last staging of each table, counted while writing.
         self.written: dict[str, int] = {}
 
-    # --- manifest -------------------------------------------------------------
+    # --- commits --------------------------------------------------------------
+
+    @property
+    def changing(self) -> bool:
+        """Whether a transaction is open."""
+        return self._begun is not None
 
-    def _manifest_dir(self, name: str) -> str:
-        return f"{self.root}/{name}/_manifest"
+    def head(self) -> int:
+        """The number of the commit that is read; 0 if there is none."""
+        if self._begun:
+            return self._begun[0]
+        return self._number if self._number is not None else max(self.log.numbers(), default=0)
 
-    def _manifest(self, name: str) -> DataFrame | None:
-        return if_present(
-            lambda: self.spark.read.schema(MANIFEST).parquet(self._manifest_dir(name)))
+    def _state(self) -> dict:
+        number = self.head()
+        return self.log.read(number) if number else _EMPTY
 
-    def _state(self, name: str) -> tuple[int, list, str | None]:
-        if name not in self._current:
-            m = self._manifest(name)
-            rows = [] if m is None else \
-                m.where(F.col("version") == m.select(F.max("version")).scalar()).collect()
-            if rows:
-                self._current[name] = (rows[0].version, [(r.part, r.path) for r in rows],
-                                       rows[0].run_id)
-            else:
-                self._current[name] = (0, [], None)
-        return self._current[name]
+    def at(self, number: int) -> TableStore:
+        """The tables as commit ``number`` left them, for reading."""
+        return TableStore(self.spark, self.root, number)
+
+    def runs(self) -> list[str]:
+        """The runs whose changes the tables hold."""
+        return [*self._state()["runs"], *self._runs]
+
+    @contextmanager
+    def transaction(self, run_id: str) -> Iterator[None]:
+        """Publish everything inside in one commit, or nothing if it fails.
+
+        Inside, reads see what was published so far.  A transaction within another
+        one is part of it.
+        """
+        if self._begun:
+            self._runs += [run_id] if run_id not in self._runs else []
+            yield
+            return
+        number = self.head()
+        self._begun, self._runs = (number, self.log.read(number) if number else _EMPTY), [run_id]
+        try:
+            yield
+            if self._changed:
+                self._commit()
+        finally:
+            self._begun, self._changed, self._runs = None, {}, []
+
+    def _commit(self) -> None:
+        begun = self._begun[1]["tables"]
+        number, state = self._begun
+        while True:
+            tables = {n: {"since": number + 1, "parts": parts} for n, parts in self._changed.items()}
+            new = {"runs": [r for r in state["runs"] if r not in self._runs] + self._runs,
+                   "tables": state["tables"] | tables}
+            if self.log.create(number + 1, new):
+                return
+            number = max(self.log.numbers())
+            state = self.log.read(number)
+            moved = [n for n in self._changed if state["tables"].get(n) != begun.get(n)]
+            if moved:
+                raise TablesChanged(f"changed by another run: {', '.join(sorted(moved))}")
+
+    def restore(self, number: int) -> None:
+        """Take all tables back to what commit ``number`` left, in one new commit."""
+        head = self.head()
+        if not self.log.create(head + 1, self.log.read(number) if number else _EMPTY):
+            raise TablesChanged("a run has published meanwhile")
 
     def entries(self, name: str) -> list[tuple[str, str]]:
-        """(part, path) of the current version; empty if never published."""
-        return list(self._state(name)[1])
+        """(part, path) of the table's folders; empty if never published."""
+        parts = self._changed.get(name) or self._state()["tables"].get(name, {}).get("parts", [])
+        return [tuple(p) for p in parts]
 
     def version(self, name: str) -> int:
-        return self._state(name)[0]
+        """The commit that last changed the table; 0 if never published."""
+        return self._state()["tables"].get(name, {}).get("since", 0)
 
     def exists(self, name: str) -> bool:
-        return self.version(name) > 0
+        return bool(self.entries(name))
 
     def _publish(self, name: str, entries: list[tuple[str, str]], run_id: str) -> None:
-        version = self.version(name) + 1
-        rows = [(version, part, path, run_id) for part, path in entries]
-        if not rows:  # an empty table is one empty-marker entry
-            rows = [(version, _ALL, "", run_id)]
-        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append") \
-            .parquet(self._manifest_dir(name))
-        self._current[name] = (version, [(part, path) for _, part, path, _ in rows], run_id)
+        with self.transaction(run_id):
+            # An empty table is one empty-marker entry.
+            self._changed[name] = [list(e) for e in entries] or [[_ALL, ""]]
 
     # --- reading ----------------------------------------------------------------
 
@@ -193,17 +245,18 @@ class TableStore:
         staged ones; months staged but not listed are added, others untouched.
         The staged folder ``added`` adds rows to months and replaces none."""
         replaced_keys = {_key(m) for m in replaced}
-        kept = [(part, p) for part, p in self.entries(name)
-                if part not in replaced_keys and p]
         new = [(_key(v), p) for v, p in self.staged_parts(path)] if path else []
-        new_keys = {k for k, _ in new}
+        replaced_keys |= {k for k, _ in new}
         more = [(_key(v), p) for v, p in self.staged_parts(added)] if added else []
-        self._publish(name, [e for e in kept if e[0] not in new_keys] + new + more, run_id)
+        with self.transaction(run_id):
+            kept = [(part, p) for part, p in self.entries(name) if part not in replaced_keys and p]
+            self._publish(name, kept + new + more, run_id)
 
     def publish_append(self, name: str, path: str, run_id: str) -> None:
         """Add a staged partitioned folder's months to the table's current ones."""
-        self._publish(name, [e for e in self.entries(name) if e[1]]
-                      + [(_key(v), p) for v, p in self.staged_parts(path)], run_id)
+        new = [(_key(v), p) for v, p in self.staged_parts(path)]
+        with self.transaction(run_id):
+            self._publish(name, [e for e in self.entries(name) if e[1]] + new, run_id)
 
     def read_parts(self, name: str, schema: T.StructType, months: set | None) -> DataFrame:
         """Rows of the given months only (None: of all), with their
@@ -236,6 +289,7 @@ JOURNAL = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("step", T.StringType()),
     T.StructField("detail", T.StringType()),
+    T.StructField("turn", T.LongType()),
 ])
 
 
@@ -243,19 +297,21 @@ class Journal:
     """Steps completed by each run, so that a restarted run resumes.
 
     A run's steps are read once, when first asked for, and kept up to date
-    as this instance marks new ones.
+    as this instance marks new ones.  A step marked again counts as marked last.
     """
 
     def __init__(self, store: TableStore):
         self.spark = store.spark
         self.path = f"{store.root}/_journal"
         self._steps: dict[str, dict[str, str]] = {}
+        self._turn = 0
 
     def _run_steps(self, run_id: str) -> dict[str, str]:
         if run_id not in self._steps:
             found = if_present(lambda: self.spark.read.schema(JOURNAL).parquet(self.path))
             rows = [] if found is None else found.where(F.col("run_id") == run_id).collect()
-            self._steps[run_id] = {r.step: (r.detail or "") for r in rows}
+            self._turn = max([self._turn, *(r.turn for r in rows)])
+            self._steps[run_id] = {r.step: (r.detail or "") for r in sorted(rows, key=lambda r: r.turn)}
         return self._steps[run_id]
 
     def done(self, run_id: str, step: str) -> str | None:
@@ -263,6 +319,8 @@ class Journal:
         return self._run_steps(run_id).get(step)
 
     def mark(self, run_id: str, step: str, detail: str = "") -> None:
-        self.spark.createDataFrame([(run_id, step, detail)], JOURNAL).coalesce(1) \
+        steps = self._run_steps(run_id)
+        self._turn += 1
+        self.spark.createDataFrame([(run_id, step, detail, self._turn)], JOURNAL).coalesce(1) \
             .write.mode("append").parquet(self.path)
-        self._run_steps(run_id)[step] = detail
+        steps[step] = detail

@@ -146,3 +146,16 @@ def test_invoice_documents(spark, sf_mid):
     assert lines.join(heads, "invoice_id", "left_anti").count() == 0
     status = jobs.detail_fetch_status(spark, sf_mid)
     assert status.where("usable").count() == heads.count()
+
+
+def test_numbers_in_text_columns_stay_as_written(spark):
+    # A made-up page: numbers of several spellings, and digits inside strings.
+    body = r'{"s":true,"d":[{"id":7,"no":1.50,"name":"a \"1.0\" \\","unitPrice":2.50,"notes":1e5},' \
+           r'{"id":8,"no":-0.10,"name":"x 1","upcNo":1.0,"itemType":"A-1","notes":"5"},[1.0],3]}'
+    pages = spark.createDataFrame([("item", 1, DEFAULT_RUN.run_ts, body)],
+                                  "entity string, page int, fetched_at timestamp_ntz, body string")
+    a, b = flatten.flatten_master(pages, schemas.ITEM, DEFAULT_RUN.run_ts).orderBy("id").collect()
+    assert (a.id, a.item_no, a.name, str(a.unit_price), a.notes) == \
+        (7, "1.50", 'a "1.0" \\', "2.500000", "1e5")
+    assert (b.id, b.item_no, b.name, b.upc_no, b.item_type, b.notes) == \
+        (8, "-0.10", "x 1", "1.0", "A-1", "5")

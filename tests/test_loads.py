@@ -57,10 +57,12 @@ def test_restart_and_rerun_give_one_clean_state(spark, folder, direct):
     store = TableStore(spark, new_workspace(spark, "restart-test"))
     load.import_invoices(store, w.invoice, w.invoice_detail)
     args = (store, w.doc_fetches, RUN.window_start, RUN.window_end, RUN.run_ts, RUN.age_as_of)
-    with pytest.raises(load.RunStopped):
-        load.window_replace(*args, stop_after="lines_published")
-    # Stopped between the two publishes: lines new, headers still old.
-    _same(store.read(load.HEADERS, schemas.INVOICE.struct()), w.invoice)
+    for step in ("change_kept", "staged"):
+        with pytest.raises(load.RunStopped):
+            load.window_replace(*args, stop_after=step)
+        # Stopped before the one commit: headers and lines are both still old.
+        _same(store.read(load.HEADERS, schemas.INVOICE.struct()), w.invoice)
+        _same(store.read(load.LINES, schemas.INVOICE_DETAIL.struct()), w.invoice_detail)
     load.window_replace(*args)
     before = store.version(load.HEADERS)
     load.window_replace(*args)

@@ -34,11 +34,11 @@ def test_cut_off_list_page_changes_no_table(spark, sf_small):
     cut = w.list_pages.withColumn("body", F.when(
         (F.col("entity") == "customer") & (F.col("page") == 1), F.expr("left(body, 200)"))
         .otherwise(F.col("body")))
+    before = store.head(), store.log.numbers()
     with pytest.raises(Exception):
-        pipeline.weekly_run(spark, store, cut, w.doc_fetches, RUN)
+        pipeline.weekly_run(spark, store, cut, w.doc_fetches, RUN, w.branch)
     again = TableStore(spark, store.root)
-    assert [again.version(t) for t in ("customer", "invoice", "invoice_detail", "item")] == \
-        [1, 1, 1, 0]
+    assert (again.head(), again.log.numbers()) == before and not again.exists("item")
 
 
 def test_unreadable_staged_folder_is_an_error(spark, sf_small):
