@@ -104,24 +104,47 @@ def _keep_change(store: TableStore, fetches: DataFrame, start: dt.date, end: dt.
             ("lines", lines.select(*schemas.INVOICE_DETAIL.columns, PART)), ("failed", failed))))
 
 
+def id_ranges(ids: DataFrame, column: str, most: int = 64) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that hold all ids of a column and leave out their widest gaps.
+
+    Ids rise with time and files are sorted by them, so a scan with these ranges as a
+    filter skips nearly all old row groups.  The ids themselves stay on the cluster.
+    """
+    low, high = ids.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return []
+    width = (high - low) // (16 * most) + 1
+    cells = ids.groupBy(F.expr(f"({column} - {low}L) div {width}L").alias("cell")) \
+        .agg(F.min(column), F.max(column)).orderBy("cell").collect()  # 16 * most at most
+    ends = [(a, b) for _, a, b in cells]
+    gaps = sorted(range(1, len(ends)), key=lambda i: ends[i - 1][1] - ends[i][0])[:most - 1]
+    cuts = [0, *sorted(gaps), len(ends)]
+    return [(ends[a][0], ends[b - 1][1]) for a, b in zip(cuts, cuts[1:])]
+
+
+def _among(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows of a stored table whose id is among ``ids``, without a scan of all of it."""
+    ranges = [F.col(column).between(a, b) for a, b in id_ranges(ids, column)]
+    return df.where(reduce(Column.__or__, ranges, F.lit(False))).join(ids, column, "left_semi")
+
+
 def _touched_months(store: TableStore, change: Change) -> DataFrame:
     """Months (column m) of window rows, stored copies of incoming ids, incoming rows,
     and stored lines that are removed or superseded by a new line id."""
     incoming_h, incoming_l, failed = change.read(store)
-    stored_h = store.read(HEADERS, schemas.INVOICE.struct()).select(
-        "invoice_id", month_key("trans_date").alias("m"), change.window().alias("w"))
+    in_months = {m for m in store.parts(HEADERS) if change.start[:7] <= m <= change.end[:7]}
+    window = store.read_parts(HEADERS, schemas.INVOICE.struct(), in_months).where(change.window())
+    stored_h = store.read_parts(HEADERS, schemas.INVOICE.struct(), None)
     # A line counts where it is stored: its header may have come or moved since.
-    stored_l = store.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), None) \
-        .select("invoice_id", "detail_id", F.col(PART).alias("m"))
+    stored_l = store.read_parts(LINES, schemas.INVOICE_DETAIL.struct(), None)
     incoming_ids = incoming_h.select("invoice_id").distinct()
-    in_window_ids = stored_h.where("w").select("invoice_id").join(failed, "invoice_id", "left_anti")
-    replaced = incoming_ids.unionByName(in_window_ids).distinct()
+    replaced = incoming_ids.unionByName(
+        window.select("invoice_id").join(failed, "invoice_id", "left_anti")).distinct()
     return reduce(DataFrame.union, [
-        stored_h.where("w").select("m"),
-        stored_h.join(incoming_ids, "invoice_id", "left_semi").select("m"),
-        stored_l.join(replaced, "invoice_id", "left_semi").select("m"),
-        stored_l.join(incoming_l.select("detail_id").distinct(), "detail_id", "left_semi").select("m"),
-        incoming_h.select(month_key("trans_date"))]).distinct()
+        window.select(PART), _among(stored_h, incoming_ids, "invoice_id").select(PART),
+        _among(stored_l, replaced, "invoice_id").select(PART),
+        _among(stored_l, incoming_l.select("detail_id").distinct(), "detail_id").select(PART),
+        incoming_h.select(month_key("trans_date"))]).distinct().withColumnRenamed(PART, "m")
 
 
 def _applied(headers: DataFrame, lines: DataFrame, change: Change,

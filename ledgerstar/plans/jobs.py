@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerstar import schemas as _schemas
 from ledgerstar.config import DEFAULT_RUN, RunParams, configure, new_workspace
 from ledgerstar.operators import (billing, customer_reports, flatten, hierarchy, history, integrity,
-                                  listing, load, marts, quality, sales_reports, staging,
+                                  kept_summary, listing, load, marts, quality, sales_reports, staging,
                                   star_reports)
 from ledgerstar.operators.marts import Star
 from ledgerstar.plans import pipeline
@@ -712,6 +712,17 @@ def weekly_run_undone(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     return spark.createDataFrame(rows, "moment string, table_name string, row_count bigint, new_rows bigint")
 
 
+def sales_summary_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """The kept monthly sales summary, brought up to date after a weekly run."""
+    w = _raw(spark, tables_dir)
+    store = _warehouse(spark, tables_dir, run, "sales_summary_refresh")
+    if not store.exists("customer"):
+        store.publish_full("customer", store.stage("customer", w.customer, "stored"), "stored")
+    kept_summary.update_sales_summary(store, run, "summary-before")
+    pipeline.weekly_run(spark, store, w.list_pages, w.doc_fetches, run, w.branch)
+    return kept_summary.update_sales_summary(store, run, "summary-after")
+
+
 def new_warehouse_from_api(spark, tables_dir, run: RunParams = DEFAULT_RUN,
                            transport_factory=None):
     """Set up a new warehouse from an API extract; rows per written table.

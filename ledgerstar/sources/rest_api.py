@@ -11,7 +11,8 @@ partitions, since more partitions do not raise the API's limit.
 The HTTP client is a transport object built on the executors by a factory, so
 tests can inject a transport that replays recorded responses.  The source is
 lazy: land its output once (write it as a table), or every action fetches
-again.  A list page that keeps failing fails the read, so nothing is landed.
+again.  A list page that keeps failing, or repeats the one before, fails the read,
+so nothing is landed.
 
 This module imports only the standard library and PySpark, so it is shipped to
 Python workers by value and needs no installation there.
@@ -49,20 +50,19 @@ NO_ANSWER = 599  # the status recorded when no complete answer arrived
 
 
 class HttpTransport:
-    """Plain HTTP with bearer-token and session headers supplied by the caller."""
+    """Plain HTTP with bearer-token and session headers supplied by the caller.
+
+    Parameters travel in the URL, whatever the method.
+    """
 
     def __init__(self, base_url: str, headers: dict | None = None, timeout: float = 30.0):
         self.base_url = base_url.rstrip("/")
-        self.headers = dict(headers or {})
+        self.headers = {"Content-Type": "application/json", **(headers or {})}
         self.timeout = timeout
 
     def request(self, method: str, path: str, params: dict) -> tuple[int, str | None]:
-        url = f"{self.base_url}/{path}"
-        data = None
-        if method == "GET":
-            url = f"{url}?{urllib.parse.urlencode(params)}"
-        else:
-            data = urllib.parse.urlencode(params).encode()
+        url = f"{self.base_url}/{path}?{urllib.parse.urlencode(params)}"
+        data = None if method == "GET" else b""
         req = urllib.request.Request(url, data=data, method=method, headers=self.headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -140,7 +140,7 @@ class _ListReader(DataSourceReader):
         transport = self.factory()
         rps = self.requests_per_second
         pause = partition.count / rps if rps > 0 else 0
-        page = partition.index + 1
+        page, records = partition.index + 1, None
         while True:
             params = {"sp.page": page, "sp.pageSize": self.page_size}
             if partition.start:
@@ -158,8 +158,11 @@ class _ListReader(DataSourceReader):
             else:
                 raise RuntimeError(f"{self.entity} page {page} failed after "
                                    f"{self.retries + 1} attempts (status {status})")
-            if not json.loads(body).get("d"):
+            records, last = json.loads(body).get("d"), records
+            if not records:
                 return  # past the last page
+            if records == last:
+                raise RuntimeError(f"{self.entity} page {page} repeats the page before")
             yield (self.entity, page, _now(), body)
             page += partition.stride
             if pause:

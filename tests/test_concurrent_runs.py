@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ledgerstar import schemas
 from ledgerstar.config import DEFAULT_RUN as RUN
 from ledgerstar.config import new_workspace
-from ledgerstar.operators import flatten, load
+from ledgerstar.operators import flatten, kept_summary, load
+from ledgerstar.operators.marts import Star
+from ledgerstar.operators.star_reports import sales_summary
 from ledgerstar.plans import jobs, pipeline
 from ledgerstar.sources.detail_fetches import first_answers
 from ledgerstar.sources.store import TablesChanged, TableStore
@@ -99,3 +101,31 @@ def test_open_invoices_are_refreshed(spark, sf_mid):
     for i, r in got.items():
         now = docs.get(i, stored[i])
         assert tuple(r)[1:] == (i in docs, stored[i].outstanding, now.outstanding, now.status)
+
+
+def test_kept_summary_equals_a_new_one(spark, sf_mid, monkeypatch):
+    read, store_of = [], []
+    month_sums = kept_summary._month_sums
+
+    def noted(store, months, run):
+        read.append(months)
+        store_of.append(store)
+        return month_sums(store, months, run)
+
+    monkeypatch.setattr(kept_summary, "_month_sums", noted)
+    got = jobs.sales_summary_refresh(spark, sf_mid)
+    store = store_of[0]
+    star = Star(spark, pipeline.StoredRaw(store), RUN.run_ts)
+    want = sales_summary(star.fact_sales(), star.dim_date(), star.dim_customer())
+    assert Counter(got.collect()) == Counter(want.select(got.columns).collect())
+    assert len(read) == 2 and "2026-12" in read[1] and len(read[1]) < len(read[0]) / 4
+    commits = store.head()
+    kept_summary.update_sales_summary(store, RUN, "again")
+    assert store.head() == commits
+
+
+def test_id_ranges_leave_out_gaps(spark):
+    ids = spark.createDataFrame([(i,) for i in [5, 6, 7, 900, 901, 10**12, 10**12 + 3]], "i bigint")
+    assert load.id_ranges(ids, "i", 2) == [(5, 901), (10**12, 10**12 + 3)]
+    assert load.id_ranges(ids.where("i < 0"), "i") == []
+    assert load.id_ranges(ids.where("i = 5"), "i") == [(5, 5)]

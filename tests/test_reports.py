@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal as D
+
 import pytest
 
 from ledgerstar import schemas
@@ -113,3 +116,24 @@ def test_staging_profile_of_an_empty_view(spark):
     empty = spark.createDataFrame([], "a int, b string")
     assert sorted(map(tuple, staging.staging_profile({"v": empty}).collect())) == \
         [("v", "a", 0, 0, 0), ("v", "b", 0, 0, 0)]
+
+
+def test_volume_of_very_large_quantities(spark):
+    from ledgerstar.operators.sales_reports import warehouse_monthly_volume
+
+    # Made-up lines: sums beyond what one decimal product holds, halves and negative fractions.
+    rows = [(1, 1, D("200000000000000"), D("12.5")), (1, 2, D("0.000001"), D("0.5")),
+            (1, 3, D("-0.000001"), D("0.5")), (1, 4, D("1.5"), None), (1, 4, None, D("3"))]
+    lines = spark.createDataFrame(rows, "invoice_id bigint, warehouse_id bigint, "
+                                        "quantity decimal(22,6), unit_ratio decimal(22,6)")
+    headers = spark.createDataFrame([(1, dt.date(2026, 1, 2))], "invoice_id bigint, trans_date date")
+    got = {r.warehouse_id: r.base_quantity for r in warehouse_monthly_volume(lines, headers).collect()}
+    assert got == {1: D("2500000000000000"), 2: D("0.000001"), 3: D("-0.000001"), 4: D("1.5")}
+
+
+def test_weekday_shares_of_nothing(spark):
+    from ledgerstar.operators.sales_reports import weekday_sales_profile
+
+    rows = [(dt.date(2026, 1, 5), D(3)), (dt.date(2026, 1, 6), D(-3))]
+    headers = spark.createDataFrame(rows, "trans_date date, total_amount decimal(22,6)")
+    assert [r.amount_share for r in weekday_sales_profile(headers).collect()] == [None, None]

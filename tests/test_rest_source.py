@@ -108,3 +108,32 @@ def test_extract_lands_both_tables(spark, tmp_path):
     status = {r.invoice_id: (r.attempts, r.last_status, r.usable) for r in detail_fetch_status(
         read_extract(spark, str(tmp_path), "invoice_doc_fetches")).collect()}
     assert status == {10: (1, 200, True), 11: (3, rest_api.NO_ANSWER, False)}
+
+
+def test_parameters_travel_in_the_url(monkeypatch):
+    asked = []
+
+    def answer(request, timeout):
+        asked.append(request)
+        raise OSError("no network in this test")
+
+    monkeypatch.setattr(rest_api.urllib.request, "urlopen", answer)
+    api = rest_api.HttpTransport("https://api.example/v1/", {"Authorization": "Bearer made-up"})
+    assert api.request("POST", "item/list.do", {"sp.page": 2, "filter.transDate.val[0]": "01/12/2026"}) \
+        == (rest_api.NO_ANSWER, None)
+    assert asked[0].full_url == ("https://api.example/v1/item/list.do?sp.page=2"
+                                 "&filter.transDate.val%5B0%5D=01%2F12%2F2026")
+    assert (asked[0].method, asked[0].data) == ("POST", b"")
+    assert asked[0].headers["Content-type"] == "application/json"
+
+
+class DeafApi:
+    """A made-up API that answers every request with the same page."""
+
+    def request(self, method, path, params):
+        return 200, '{"d":[{"id":1}]}'
+
+
+def test_repeated_page_ends_the_read(spark):
+    with pytest.raises(Exception, match="repeats the page before"):
+        rest_api.read_list_pages(spark, DeafApi, "customer", requests_per_second=0).collect()
