@@ -32,6 +32,8 @@ ONE_IN = 20
 
 PAIRS_AT_ONCE = 1 << 20
 
+_UNNAMED = -1 << 63     # stands for the id of an item that has none
+
 
 @dataclass
 class _Prints:
@@ -71,7 +73,7 @@ def _sorted(hashes: np.ndarray, places: np.ndarray) -> _Prints:
 
 
 def make_block(rows: list, window: int = WINDOW, gram: int = GRAM) -> Block:
-    """Prepare benchmark rows (item_id, text) for matching; items without words are left out."""
+    """Prepare benchmark rows (item_id, text) for matching; items without words match nothing."""
     flat, at = arrays.texts(pa.array([r[1] for r in rows], pa.string()), lower=True)
     w = arrays.find_words(flat, at, arrays.ALPHANUMERIC)
     counts = w.counts()
@@ -80,7 +82,7 @@ def make_block(rows: list, window: int = WINDOW, gram: int = GRAM) -> Block:
     for size in {int(c) for c in counts if 0 < c < window}:
         places = w.first[:-1][counts == size]
         short[size] = _sorted(arrays.rolling(w.hashes, size)[places], places)
-    return Block(np.array([r[0] for r in rows], np.int64), w.hashes, w.first,
+    return Block(np.array([_UNNAMED if r[0] is None else r[0] for r in rows], np.int64), w.hashes, w.first,
                  _sorted(arrays.rolling(w.hashes, gram)[chosen], chosen), short)
 
 
@@ -145,11 +147,11 @@ def _extend(words: np.ndarray, first: np.ndarray, here: np.ndarray, there: np.nd
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
     """The benchmark's rows in groups of about ``block_bytes`` of text."""
-    items = benchmark.filter("item_id is not null").select("item_id", "text").distinct()
+    items = benchmark.select("item_id", "text").distinct()
     n = 1 + text_bytes(items) // block_bytes
     for k in range(n):
         yield items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k) \
-            .orderBy("item_id").collect()
+            .orderBy("item_id", "text").collect()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN,
@@ -162,8 +164,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_
     item_id) and contaminated (n_hit is positive and at least one word in
     ``one_in`` is hit).  Words are runs of letters and digits, A-Z in lower case.
 
-    Null and empty texts have no words and are clean; items without an id or
-    without words match nothing.  Repeated documents are judged each for
+    Null and empty texts have no words and are clean; items without words match
+    nothing, and those without an id count in n_hit but are not listed.  Repeated documents are judged each for
     themselves.  Columns of ``docs`` with a name given above are replaced.
     """
     spark = docs.sparkSession
@@ -192,7 +194,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_
                     pairs.update(zip(texts.tolist(), block.items[items].tolist()))
                 lists = [[] for _ in range(len(part))]
                 for text, item in sorted(pairs):
-                    lists[text].append(item)
+                    if item != _UNNAMED:
+                        lists[text].append(item)
                 upto = np.concatenate([[0], np.cumsum(hit)])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(w.counts(), pa.int64()),

@@ -108,6 +108,10 @@ def test_contamination_against_brute_force(spark):
                         found.add(i)
             assert (r.n_words, r.n_hit, r["items"]) == (len(doc), len(hit), sorted(found))
             assert r.contaminated == (bool(hit) and 20 * len(hit) >= len(doc))
+    unnamed = find_contamination(df, bench.select(F.lit(None).cast("bigint").alias("item_id"), "text"))
+    assert {(r.doc_id, r.n_hit) for r in unnamed.collect()} \
+        == {(r.doc_id, r.n_hit) for r in find_contamination(df, bench).collect()}
+    assert unnamed.filter("size(items) > 0").isEmpty()
 
 
 @pytest.mark.parametrize("scores, label", [(document_toxicity, "toxic"),
