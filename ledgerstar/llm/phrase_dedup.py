@@ -1,9 +1,11 @@
-"""Removing repeated passages by looking up every run of words.
-
-Each bucket indexes by hash where every run of ``LENGTH`` words first occurs, in
-the document of the smallest id.  A run of a later document that the index has is
-repeated; neighbouring ones are joined into one passage while the first
-occurrences go on in the same way.
+"""Removing repeated passages by relative Lempel-Ziv parsing.
+
+Each bucket indexes the runs of ``LENGTH`` words of its texts by where they first
+occur, in the document of the smallest id.  Every text is parsed from left to right:
+where the index knows the words ahead from an earlier document, the longest stretch
+that goes on as there is one factor, and its words are repeated; otherwise the next
+word stands for itself.  Parsing goes on with the first run of words that crosses the
+factor's end, so a repeat that starts inside one factor and outlasts it is found too.
 """
 
 from __future__ import annotations
@@ -29,28 +31,46 @@ def _words_as_symbols(flat: np.ndarray, at: np.ndarray) -> tuple:
     return w.first, w.starts, w.ends, arrays.rolling(w.hashes, GRAM)
 
 
-def _passages_in_bucket(p: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passages of at least ``LENGTH`` words that occur in a document of a smaller id."""
-    at = np.append(0, np.cumsum(p.size))
-    w = arrays.find_words(p.text, at, arrays.NOT_SPACE)
+def _factor_sizes(w: arrays.Words, here: np.ndarray, end: np.ndarray, there: np.ndarray,
+                  there_end: np.ndarray) -> np.ndarray:
+    """Number of words from ``here`` on that equal those from ``there`` on; the first
+    ``LENGTH`` are known to."""
+    room = np.minimum(end - here, there_end - there) - LENGTH
+    ahead = LENGTH + np.arange(max(room.max(initial=0), 0))
+    top = len(w.hashes) - 1
+    same = w.hashes[np.minimum(here[:, None] + ahead, top)] \
+        == w.hashes[np.minimum(there[:, None] + ahead, top)]
+    same &= ahead - LENGTH < room[:, None]
+    return LENGTH + np.logical_and.accumulate(same, axis=1).sum(axis=1)
+
+
+def _factors_in_bucket(p: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Factors of at least ``LENGTH`` words that occur in a document of a smaller id."""
+    w = arrays.find_words(p.text, np.append(0, np.cumsum(p.size)), arrays.NOT_SPACE)
     runs = arrays.rolling(w.hashes, LENGTH)
-    here = arrays.ranges(w.first[:-1], p.count)          # each run, as a place in the block
+    begin, end = w.first[:-1], w.first[1:]
+    # The index: the hash of each run of words, and where the smallest document has it.
+    place = arrays.ranges(begin, p.count)
     piece = np.repeat(np.arange(len(p.doc)), p.count)
-    place = here - w.first[piece] + (p.anchor - p.lead)[piece]   # and in its document
-    doc, found = p.doc[piece], runs[here]
-    # The index: the first occurrence of each run of words.
-    order = np.lexsort((place, doc, found))
-    start = np.flatnonzero(np.diff(found[order], prepend=~found[order[:1]]))
-    origin = np.empty(len(order), np.int64)
-    origin[order] = np.repeat(order[start], np.diff(start, append=len(order)))
-    known = doc[origin] < doc
-    # A passage goes on while its first occurrence does.
-    goes_on = np.zeros(len(known), bool)
-    goes_on[1:] = known[1:] & known[:-1] & (piece[1:] == piece[:-1]) \
-        & (doc[origin[1:]] == doc[origin[:-1]]) & (place[origin[1:]] == place[origin[:-1]] + 1)
-    begins = np.flatnonzero(known & ~goes_on)
-    length = np.bincount(np.cumsum(known & ~goes_on)[known] - 1, minlength=len(begins))
-    return piece[begins], place[begins], place[begins] + length + LENGTH - 1
+    order = np.lexsort((p.doc[piece], runs[place]))
+    known = runs[place[order]]
+    new = np.flatnonzero(np.diff(known, prepend=~known[:1]))
+    known, origin, source = known[new], place[order[new]], piece[order[new]]
+    # All pieces are parsed side by side; each is at its own word.
+    at, stop = begin.copy(), begin + p.count
+    live, factors = np.arange(len(p.doc)), []
+    while len(live):
+        entry = np.searchsorted(known, runs[at[live]])
+        earlier = p.doc[source[entry]] < p.doc[live]
+        rows, entry = live[earlier], entry[earlier]
+        size = _factor_sizes(w, at[rows], end[rows], origin[entry], end[source[entry]])
+        factors.append((rows, at[rows], size))
+        at[live] += 1
+        at[rows] += size - LENGTH
+        live = live[at[live] < stop[live]]
+    rows, start, size = (np.concatenate(x) for x in zip(*factors))
+    start = start - begin[rows] + (p.anchor - p.lead)[rows]      # as a place in the document
+    return rows, start, start + size
 
 
 def remove_repeated_passages(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -69,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, columns: list[str] | None = None)
     kept = [c for c in columns or docs.columns if c not in added]
     named = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)]
     given = with_version(docs.select("doc_id", "text", *named))
-    spans = repeated_spans(given, LENGTH, GRAM, _words_as_symbols, _passages_in_bucket)
+    spans = repeated_spans(given, LENGTH, GRAM, _words_as_symbols, _factors_in_bucket)
     joined = with_spans(given, spans, "phrases") \
         .select(*[f"_{i}" for i in range(len(kept))], "text", "_spans")
 
