@@ -31,9 +31,11 @@ from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, Filter, GreaterThan,
+                                    GreaterThanOrEqual, InputPartition, LessThan, LessThanOrEqual)
 
 LIST_SCHEMA = "entity string, page int, fetched_at timestamp_ntz, body string"
+INVOICE_SCHEMA = "invoice_id bigint, invoice_number string, trans_date date"
 FETCH_SCHEMA = "invoice_id bigint, fetched_at timestamp_ntz, http_status int, body string"
 
 # The list and detail endpoints per entity, below the vendor's API prefix.
@@ -207,6 +209,89 @@ def read_list_pages(spark: SparkSession, transport_factory: Callable, entity: st
     return reader.load()
 
 
+def fetch_lists(asked: DataFrame, transport_factory: Callable, partitions: int = 1,
+                requests_per_second: float = 1.0) -> DataFrame:
+    """``api_list_pages`` rows for requests (entity, first, stride, start, end).
+
+    A request stands for every ``stride``-th page after ``first`` pages, of one date
+    slice or, where start and end are null, of the whole list.  At most ``partitions``
+    requests may be under way at once to stay within the budget.  Works on streams too.
+    """
+    cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+
+    def fetch(batches):
+        import pyarrow as pa
+
+        schema = pa.schema([("entity", pa.string()), ("page", pa.int32()),
+                            ("fetched_at", pa.timestamp("us")), ("body", pa.string())])
+        for batch in batches:
+            for row in batch.to_pylist():
+                reader = _ListReader({"entity": row["entity"], "requestsPerSecond": requests_per_second},
+                                     transport_factory)
+                pages = _Slice(row["first"], row["stride"], row["start"], row["end"], partitions)
+                for page in reader.read(pages):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([v], f.type) for v, f in zip(page, schema)], schema=schema)
+
+    return asked.mapInArrow(fetch, LIST_SCHEMA)
+
+
+class _InvoiceReader(_SlicedReader):
+    """Listed invoices; conditions on trans_date become the requests' date filter."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        day = dt.timedelta(days=1)
+        for f in filters:
+            if getattr(f, "attribute", None) == ("trans_date",):
+                if isinstance(f, (EqualTo, GreaterThan, GreaterThanOrEqual)):
+                    low = f.value + day if isinstance(f, GreaterThan) else f.value
+                    self.start = max(self.start or "", low.isoformat())
+                if isinstance(f, (EqualTo, LessThan, LessThanOrEqual)):
+                    high = f.value - day if isinstance(f, LessThan) else f.value
+                    self.end = min(self.end or "9999-12-31", high.isoformat())
+            yield f  # Spark checks the dates again, whatever the API answers
+
+    def read(self, partition: _Slice | None) -> Iterator[tuple]:
+        if partition is None:  # no day meets the conditions
+            return
+        for *_, body in super().read(partition):
+            for record in json.loads(body)["d"]:
+                try:
+                    date = dt.datetime.strptime(record.get("transDate") or "", "%d/%m/%Y").date()
+                except ValueError:
+                    date = None
+                yield record.get("id"), record.get("number"), date
+
+
+def read_invoices(spark: SparkSession, transport_factory: Callable, partitions: int = 1,
+                  requests_per_second: float = 1.0, slice_days: int = 7) -> DataFrame:
+    """The API's invoices (invoice_id, invoice_number, trans_date), asked for by date.
+
+    ``.where("trans_date between ... and ...")`` reaches the API: only that span is
+    requested, in slices of ``slice_days`` days.  With one end open, or none given, the
+    whole list is read.  An invoice without a readable date has none.  Turns on the
+    session's filter pushdown for Python sources.
+    """
+    cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+
+    class AccountingInvoiceSource(DataSource):
+        @classmethod
+        def name(cls):
+            return "accounting_invoices"
+
+        def schema(self):
+            return INVOICE_SCHEMA
+
+        def reader(self, schema):
+            return _InvoiceReader(self.options, transport_factory)
+
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(AccountingInvoiceSource)
+    return spark.read.format("accounting_invoices").option("entity", "salesInvoice") \
+        .option("partitions", partitions).option("requestsPerSecond", requests_per_second) \
+        .option("sliceDays", slice_days).load()
+
+
 def fetch_details(ids: DataFrame, transport_factory: Callable, partitions: int = 1,
                   requests_per_second: float = 10 / 3, retries: int = 2,
                   root: str = "") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import sys
+import uuid
 
 import pytest
 from pyspark import cloudpickle
@@ -137,3 +138,74 @@ class DeafApi:
 def test_repeated_page_ends_the_read(spark):
     with pytest.raises(Exception, match="repeats the page before"):
         rest_api.read_list_pages(spark, DeafApi, "customer", requests_per_second=0).collect()
+
+
+class LoggingApi:
+    """A made-up API with one customer and one invoice a day; it writes down each request
+    and breaks the connection for good at the one named ``broken``."""
+
+    def __init__(self, log, broken=None):
+        self.log, self.broken = log, broken
+
+    def request(self, method, path, params):
+        start = params.get("filter.transDate.val[0]", "")
+        what = f"{path} {params.get('id', '')}{start} {params.get('sp.page', '')}"
+        if what == self.broken:
+            raise ConnectionError(what)
+        (self.log / uuid.uuid4().hex).write_text(what)
+        if path == rest_api.DETAIL_ENDPOINT:
+            return 200, json.dumps({"id": params["id"]})
+        if params["sp.page"] > 1 or path not in (rest_api.ENDPOINTS["salesInvoice"],
+                                                 rest_api.ENDPOINTS["customer"]):
+            return 200, '{"d":[]}'
+        if not start:
+            return 200, '{"d":[{"id":1,"transDate":null}]}'
+        first, last = (dt.datetime.strptime(params[f"filter.transDate.val[{k}]"], "%d/%m/%Y")
+                       for k in (0, 1))
+        days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+        return 200, json.dumps({"d": [{"id": int(f"{d:%m%d}"), "number": f"S-{d:%d}",
+                                       "transDate": f"{d:%d/%m/%Y}"} for d in days]})
+
+    def asked(self):
+        return sorted(f.read_text() for f in self.log.iterdir())
+
+
+def test_stopped_extract_goes_on(spark, tmp_path):
+    log, folder = tmp_path / "log", str(tmp_path / "extract")
+    log.mkdir()
+    window = dt.date(2026, 12, 1), dt.date(2026, 12, 20)
+
+    def land(broken=None):
+        extract.land_extract(spark, lambda: LoggingApi(log, broken), folder, *window,
+                             requests_per_second=0, details_per_second=0, details_per_file=4)
+
+    listing = rest_api.ENDPOINTS["salesInvoice"]
+    for broken in (f"{listing} 08/12/2026 1", f"{rest_api.DETAIL_ENDPOINT} 1211 "):
+        with pytest.raises(Exception, match="ConnectionError"):
+            land(broken)
+    land()
+    asked = LoggingApi(log).asked()
+    lists = [a for a in asked if not a.startswith(rest_api.DETAIL_ENDPOINT)]
+    details = [a for a in asked if a.startswith(rest_api.DETAIL_ENDPOINT)]
+    assert len(lists) == len(set(lists)) == 5 + 1 + 3 * 2  # the customers have a second, empty page
+    assert len(set(details)) == 20 and len(details) < 20 + 4  # but for the file that was cut off
+    land()
+    assert LoggingApi(log).asked() == asked
+    fetched = read_extract(spark, folder, "invoice_doc_fetches").collect()
+    assert sorted(r.invoice_id for r in fetched) == list(range(1201, 1221))
+    assert read_extract(spark, folder, "api_list_pages").count() == 1 + 3
+    with pytest.raises(ValueError, match="2026-12-01 to 2026-12-20"):
+        extract.land_extract(spark, DeafApi, folder, window[0], window[0])
+
+
+@pytest.mark.parametrize("condition, days, starts", [
+    ("trans_date between '2026-12-03' and '2026-12-12'", range(3, 13), ["03/12/2026", "10/12/2026"]),
+    ("trans_date > '2026-12-03' and trans_date < '2026-12-06'", range(4, 6), ["04/12/2026"]),
+    ("trans_date = '2026-12-03' and invoice_number = 'S-03'", [3], ["03/12/2026"]),
+    ("trans_date > '2026-12-03' and trans_date < '2026-12-02'", [], []),
+    ("trans_date > '2026-12-03'", [], [""])])
+def test_dates_asked_for_reach_the_api(spark, tmp_path, condition, days, starts):
+    found = rest_api.read_invoices(spark, lambda: LoggingApi(tmp_path), requests_per_second=0) \
+        .where(condition).collect()
+    assert sorted(r.trans_date.day for r in found) == list(days)
+    assert sorted({a.split(" ")[1] for a in LoggingApi(tmp_path).asked()}) == starts
