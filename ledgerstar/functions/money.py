@@ -31,6 +31,24 @@ def zero_sum(c: Column | str) -> Column:
     return F.coalesce(exact_sum(c), F.lit(0).cast("decimal(38,6)"))
 
 
+def base_quantity_parts() -> tuple[Column, Column]:
+    """quantity * unit_ratio (NULL: 1) of a line in two parts that can be summed exactly.
+
+    A product has up to 12 places and 32 digits before them, more than a decimal holds.
+    So the quantity's whole part and fraction are multiplied on their own.
+    """
+    ratio = F.coalesce(F.col("unit_ratio"), F.lit(1).cast("decimal(22,6)"))
+    whole = F.floor("quantity").cast("decimal(17,0)")
+    return whole * ratio, (F.col("quantity") - whole).cast("decimal(7,6)") * ratio
+
+
+def rounded_total(whole: str, fraction: str) -> Column:
+    """The sum of both, half-up to 6 places once; beyond 25 digits the fraction is rounded first."""
+    exact = F.col(whole).try_cast("decimal(37,12)") + F.col(fraction).try_cast("decimal(37,12)")
+    return F.coalesce(F.round(exact, 6).cast("decimal(38,6)"),
+                      (F.col(whole) + F.round(fraction, 6)).cast("decimal(38,6)"))
+
+
 def discount_rate(gross: Column, net: Column) -> Column:
     """1 - net / gross, half-up to 6 places; NULL when either is NULL or gross is 0."""
     # decimal(22,6) / decimal(22,6) keeps 16 places, so the one rounding below

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import date_lit, day_of_week
-from ledgerstar.functions.money import exact_sum, zero_sum
+from ledgerstar.functions.money import base_quantity_parts, exact_sum, rounded_total, zero_sum
 
 
 def lines_with_dates(lines: DataFrame, headers: DataFrame, line_cols: list[str],
@@ -145,32 +145,21 @@ FROM p
 """
 
 
-def _rounded_total(whole: str, fraction: str) -> Column:
-    """The sum of both, half-up to 6 places once; beyond 25 digits the fraction is rounded first."""
-    exact = F.col(whole).try_cast("decimal(37,12)") + F.col(fraction).try_cast("decimal(37,12)")
-    return F.coalesce(F.round(exact, 6).cast("decimal(38,6)"),
-                      (F.col(whole) + F.round(fraction, 6)).cast("decimal(38,6)"))
-
-
 def warehouse_monthly_volume(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Quantity shipped per warehouse and month, in sales units and base units."""
-    # A product has up to 12 places and 32 digits before them, more than a decimal holds.  So the
-    # quantity's whole part and fraction are multiplied and summed on their own; both are exact.
-    ratio = F.coalesce(F.col("unit_ratio"), F.lit(1).cast("decimal(22,6)"))
-    whole = F.floor("quantity").cast("decimal(17,0)")
-    fraction = (F.col("quantity") - whole).cast("decimal(7,6)")
+    whole, fraction = base_quantity_parts()
     # Lines are first summed per (invoice, warehouse): fewer rows to shuffle.
     per_invoice = lines.groupBy("invoice_id", "warehouse_id").agg(
         F.count(F.lit(1)).alias("lines"),
         exact_sum("quantity").alias("quantity"),
-        exact_sum(whole * ratio).alias("_whole"), F.sum(fraction * ratio).alias("_fraction"))
+        exact_sum(whole).alias("_whole"), F.sum(fraction).alias("_fraction"))
     j = per_invoice.join(headers.select("invoice_id", "trans_date"), "invoice_id")
     return j.groupBy("warehouse_id", F.year("trans_date").alias("year"),
                      F.month("trans_date").alias("month")).agg(
         F.sum("lines").cast("bigint").alias("lines"),
         exact_sum("quantity").alias("quantity"),
         exact_sum("_whole").alias("_whole"), F.sum("_fraction").alias("_fraction")) \
-        .withColumn("base_quantity", _rounded_total("_whole", "_fraction")).drop("_whole", "_fraction")
+        .withColumn("base_quantity", rounded_total("_whole", "_fraction")).drop("_whole", "_fraction")
 
 
 WAREHOUSE_MONTHLY_VOLUME_SQL = """

@@ -17,7 +17,7 @@ from ledgerstar import schemas as _schemas
 from ledgerstar.config import DEFAULT_RUN, RunParams, configure, new_workspace
 from ledgerstar.operators import (billing, customer_reports, flatten, hierarchy, history, integrity,
                                   kept_summary, listing, load, marts, quality, sales_reports, staging,
-                                  star_reports)
+                                  star_reports, stock_control)
 from ledgerstar.operators.marts import Star
 from ledgerstar.plans import pipeline
 from ledgerstar.sources import csv_landing, detail_fetches, extract, jdbc_store, list_pages
@@ -234,6 +234,24 @@ def top_items_by_month(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     return sales_reports.top_items_by_month(w.invoice_detail, w.invoice, 10)
 
 
+def item_abc_classes(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """All items classed by their share of 2026 net sales."""
+    w = _raw(spark, tables_dir)
+    return stock_control.item_abc_classes(spark, w.item, w.invoice_detail, w.invoice, 2026)
+
+
+def quantity_outliers(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Lines whose quantity is over 50 times the item's median, likely typing errors."""
+    return stock_control.quantity_outliers(spark, _raw(spark, tables_dir).invoice_detail)
+
+
+def item_demand_forecast(spark, tables_dir, run: RunParams = DEFAULT_RUN):
+    """Each item's demand of September to November 2026 beside its forecast, and that of the
+    first three months of 2027."""
+    w = _raw(spark, tables_dir)
+    return stock_control.item_demand_forecast(w.invoice_detail, w.invoice, dt.date(2026, 9, 1))
+
+
 def customer_rank_in_branch(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     """Customers of each branch ranked by 2026 net sales."""
     w = _raw(spark, tables_dir)

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledgerstar import schemas
-from ledgerstar.operators import billing, customer_reports, integrity, sales_reports, staging
+from ledgerstar.operators import billing, customer_reports, integrity, sales_reports, staging, stock_control
 from ledgerstar.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -47,6 +47,8 @@ CASES = [
     ("customer_deep_dive", customer_reports.CUSTOMER_DEEP_DIVE_SQL),
     ("customer_duplicate_groups", customer_reports.CUSTOMER_DUPLICATE_GROUPS_SQL),
     ("customer_scd2_fact_join", customer_reports.CUSTOMER_SCD2_FACT_JOIN_SQL),
+    ("item_abc_classes", stock_control.ITEM_ABC_CLASSES_SQL),
+    ("quantity_outliers", stock_control.QUANTITY_OUTLIERS_SQL),
 ]
 
 
@@ -137,3 +139,33 @@ def test_weekday_shares_of_nothing(spark):
     rows = [(dt.date(2026, 1, 5), D(3)), (dt.date(2026, 1, 6), D(-3))]
     headers = spark.createDataFrame(rows, "trans_date date, total_amount decimal(22,6)")
     assert [r.amount_share for r in weekday_sales_profile(headers).collect()] == [None, None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_forecast_beats_plain_ones(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    rows = jobs.item_demand_forecast(spark, folder).collect()
+    usual = dict(duck(folder).execute("""
+        SELECT l.item_id, sum(l.quantity * coalesce(l.unit_ratio, 1))::DOUBLE / 12
+        FROM raw_invoice_detail l JOIN raw_invoice h ON l.invoice_id = h.invoice_id
+        WHERE h.trans_date >= '2025-09-01' AND h.trans_date < '2026-09-01' GROUP BY 1""").fetchall())
+    tested = [(r.forecast, float(r.actual), usual.get(r.item_id) or 0) for r in rows if r.year == 2026]
+    off = sum(abs(f - a) for f, a, _ in tested)
+    assert 2 * len(tested) == len(rows)
+    assert off <= sum(abs(a) for _, a, _ in tested)
+    assert off <= sum(abs(m - a) for _, a, m in tested)
+
+
+def test_forecast_of_tested_months_ignores_them(spark):
+    # Made-up lines: 12 in each month of a year, then a leap.
+    months = [dt.date(2025 + (8 + k) // 12, (8 + k) % 12 + 1, 5) for k in range(16)]
+    headers = spark.createDataFrame(list(enumerate(months)), "invoice_id bigint, trans_date date")
+    lines = spark.createDataFrame(
+        [(k, 7, D(4 if k < 12 else 900), D(3) if k % 2 else None) for k in range(16)]
+        + [(3, None, D(5), None), (15, 8, D(5), None), (99, 9, D(5), None), (2, 10, None, None)],
+        "invoice_id bigint, item_id bigint, quantity decimal(22,6), unit_ratio decimal(22,6)")
+    got = {(r.item_id, r.year, r.month): (r.actual, r.forecast) for r in stock_control
+           .item_demand_forecast(lines, headers, dt.date(2026, 9, 1)).collect()}
+    assert got[7, 2026, 9] == (900, 8.0) and got[7, 2026, 10] == (2700, 8.0)
+    assert got[7, 2027, 1] == (None, 12.0) and got[10, 2026, 11] == (0, 0.0)
+    assert {k[0] for k in got} == {7, 10} and len(got) == 12
