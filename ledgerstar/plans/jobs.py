@@ -8,6 +8,7 @@ the load window and the run time default to ``ledgerstar.config.DEFAULT_RUN``.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from ledgerstar.operators import (billing, customer_reports, flatten, hierarchy,
                                   star_reports, stock_control)
 from ledgerstar.operators.marts import Star
 from ledgerstar.plans import pipeline
-from ledgerstar.sources import csv_landing, detail_fetches, extract, jdbc_store, list_pages
-from ledgerstar.sources.store import TableStore
+from ledgerstar.sources import cleanup, csv_landing, detail_fetches, extract, jdbc_store, list_pages
+from ledgerstar.sources.store import Journal, TableStore
 from ledgerstar.sources.tables import Warehouse, table_path
 from ledgerstar.streaming import late_arrival, latest_document
 
@@ -730,6 +731,33 @@ def weekly_run_undone(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     return spark.createDataFrame(rows, "moment string, table_name string, row_count bigint, new_rows bigint")
 
 
+def warehouse_cleanup(spark, tables_dir, run: RunParams = DEFAULT_RUN,
+                      since: dt.datetime = dt.datetime(2026, 1, 4, 3),
+                      staged_from: dt.datetime = dt.datetime(2024, 6, 30)):
+    """Every kept refresh of the customer master, published in turn, and whether it is still
+    there once states replaced before ``since`` were deleted.
+
+    A run that was staged from the state of ``staged_from`` has not finished, so that one stays.
+    """
+    states = _raw(spark, tables_dir).customer_refreshes.distinct()
+    store = TableStore(spark, new_workspace(spark, "warehouse_cleanup"))
+    moments = [r[0] for r in states.select("refreshed_at").distinct().orderBy("refreshed_at").collect()]
+    rows = {}
+    for moment in moments:
+        run_id = f"refresh-{moment:%Y%m%d%H%M%S%f}"
+        path = store.stage("customer", states.where(F.col("refreshed_at") == F.lit(moment)), run_id)
+        with store.transaction(run_id, moment):
+            store.publish_full("customer", path, run_id)
+        rows[store.head()] = (moment, store.written["customer"])
+    begun = max((n for n, (moment, _) in rows.items() if moment <= staged_from), default=None)
+    if begun is not None:
+        Journal(store).mark("unfinished", "staged", json.dumps({"begun": begun}))
+    cleanup.clean_up(store, since, delete=True)
+    return spark.createDataFrame(
+        [(*row, all(store.log.exists(p) for _, p in store.at(n).entries("customer")))
+         for n, row in rows.items()], "refreshed_at timestamp_ntz, row_count bigint, kept boolean")
+
+
 def sales_summary_refresh(spark, tables_dir, run: RunParams = DEFAULT_RUN):
     """The kept monthly sales summary, brought up to date after a weekly run."""
     w = _raw(spark, tables_dir)

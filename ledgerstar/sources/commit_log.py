@@ -64,3 +64,11 @@ class CommitLog:
                 return False
             raise
         return True
+
+    def exists(self, folder: str) -> bool:
+        """Whether a data folder is there."""
+        return self._files.exists(self._hadoop.Path(folder))
+
+    def remove(self, folder: str) -> None:
+        """Delete a data folder with all its files."""
+        self._files.delete(self._hadoop.Path(folder), True)

@@ -15,11 +15,14 @@ takes all tables back to one of them.
 
 Tables partitioned by month keep one folder per ``load_month`` value
 ('yyyy-MM', or NULL for rows without a month).  Replaced folders are left in
-place; they stop being read once a newer commit is published.
+place; they stop being read once a newer commit is published, and
+``ledgerstar.sources.cleanup`` finds those that nobody needs any more.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import logging
 import uuid
 from collections.abc import Iterator
@@ -69,6 +72,8 @@ class TableStore:
         self._begun: tuple[int, dict] | None = None     # where the open transaction began
         self._changed: dict[str, list] = {}             # what it has published so far
         self._runs: list[str] = []
+        self._moment: dt.datetime | None = None         # when it takes effect; None: now
+        self.made: set[str] = set()                     # data folders that this object has written
         # Rows written by the last staging of each table, counted while writing.
         self.written: dict[str, int] = {}
 
@@ -98,9 +103,11 @@ class TableStore:
         return [*self._state()["runs"], *self._runs]
 
     @contextmanager
-    def transaction(self, run_id: str) -> Iterator[None]:
+    def transaction(self, run_id: str, moment: dt.datetime | None = None) -> Iterator[None]:
         """Publish everything inside in one commit, or nothing if it fails.
 
+        The commit counts as made at ``moment`` (UTC; now by default).
+
         Inside, reads see what was published so far.  A transaction within another
         one is part of it.
         """
@@ -110,6 +117,7 @@ class TableStore:
             return
         number = self.head()
         self._begun, self._runs = (number, self.log.read(number) if number else _EMPTY), [run_id]
+        self._moment = moment
         try:
             yield
             if self._changed:
@@ -123,7 +131,7 @@ class TableStore:
         while True:
             tables = {n: {"since": number + 1, "parts": parts} for n, parts in self._changed.items()}
             new = {"runs": [r for r in state["runs"] if r not in self._runs] + self._runs,
-                   "tables": state["tables"] | tables}
+                   "tables": state["tables"] | tables, "time": _time(self._moment)}
             if self.log.create(number + 1, new):
                 return
             number = max(self.log.numbers())
@@ -134,8 +142,8 @@ class TableStore:
 
     def restore(self, number: int) -> None:
         """Take all tables back to what commit ``number`` left, in one new commit."""
-        head = self.head()
-        if not self.log.create(head + 1, self.log.read(number) if number else _EMPTY):
+        head, state = self.head(), self.log.read(number) if number else _EMPTY
+        if not self.log.create(head + 1, state | {"time": _time()}):
             raise TablesChanged("a run has published meanwhile")
 
     def entries(self, name: str) -> list[tuple[str, str]]:
@@ -206,6 +214,7 @@ class TableStore:
         statistics can skip row groups on lookups by those columns.
         """
         path = self.data_dir(name, run_id)
+        self.made.add(path)
         seen = Observation(f"{name}-{run_id}")
         df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if partitioned:
@@ -275,6 +284,10 @@ class TableStore:
         self._publish(name, [(_ALL, source_path)], run_id)
 
 
+def _time(moment: dt.datetime | None = None) -> str:
+    return (moment or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).isoformat()
+
+
 def _key(month: str | None) -> str:
     return "NULL" if month is None else month
 
@@ -301,7 +314,7 @@ class Journal:
     """
 
     def __init__(self, store: TableStore):
-        self.spark = store.spark
+        self.spark, self.store = store.spark, store
         self.path = f"{store.root}/_journal"
         self._steps: dict[str, dict[str, str]] = {}
         self._turn = 0
@@ -324,3 +337,12 @@ class Journal:
         self.spark.createDataFrame([(run_id, step, detail, self._turn)], JOURNAL).coalesce(1) \
             .write.mode("append").parquet(self.path)
         steps[step] = detail
+
+    def unfinished(self) -> list[dict]:
+        """What runs have staged whose changes the tables do not hold."""
+        found = if_present(lambda: self.spark.read.schema(JOURNAL).parquet(self.path))
+        if found is None:
+            return []
+        held = set(self.store.runs())
+        return [json.loads(r.detail) for r in found.where("step = 'staged'").collect()
+                if r.run_id not in held]
