@@ -166,17 +166,13 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_sales(stg_invoice_detail: DataFrame, stg_invoice: DataFrame,
+def fact_lines(stg_invoice_detail: DataFrame, stg_invoice: DataFrame,
                dim_item_df: DataFrame, dim_customer_df: DataFrame,
-               dim_branch_df: DataFrame, dim_warehouse_df: DataFrame,
-               build_ts: dt.datetime,
-               calendar_start: dt.date = CALENDAR_START,
-               calendar_end: dt.date = CALENDAR_END,
-               keep_natural_keys: bool = False) -> DataFrame:
-    """One row per stored line whose invoice header is stored.
-
-    With ``keep_natural_keys`` the natural key behind each foreign key is kept
-    as ``natural_<key column>``, for reports on unresolved keys.
+               dim_branch_df: DataFrame, dim_warehouse_df: DataFrame) -> DataFrame:
+    """Every stored line whose invoice header is stored, with the natural keys of the fact.
+
+    The row is half as wide as with hashed keys, so what moves or sorts the fact does
+    it before ``fact_rows``.
     """
     headers = stg_invoice.select(
         "invoice_id",
@@ -203,9 +199,14 @@ def fact_sales(stg_invoice_detail: DataFrame, stg_invoice: DataFrame,
     lines = _lookup(lines, "_item_nk", dim_item_df, "item_nk", "item_id", current_only=True)
     lines = _lookup(lines, "_warehouse_nk", dim_warehouse_df, "warehouse_nk", "warehouse_id")
 
+    return lines.join(headers, "invoice_id", "inner")
+
+
+def fact_rows(lines: DataFrame, build_ts: dt.datetime, calendar_start: dt.date = CALENDAR_START,
+              calendar_end: dt.date = CALENDAR_END, keep: tuple = ()) -> DataFrame:
+    """The fact's columns from ``fact_lines``, and the columns ``keep`` as they are."""
     built = utc_ts_lit(build_ts)
-    naturals = [f"natural_{k}" for k in FACT_KEYS] if keep_natural_keys else []
-    return lines.join(headers, "invoice_id", "inner").select(
+    return lines.select(
         surrogate_key("detail_id").alias("id"),
         F.col("detail_id").alias("detail_nk"),
         *[calendar_key(f"natural_{d}", calendar_start, calendar_end).alias(d)
@@ -213,7 +214,7 @@ def fact_sales(stg_invoice_detail: DataFrame, stg_invoice: DataFrame,
         *[member_key(k) for k in ("item_id", "customer_id", "branch_id", "warehouse_id")],
         "quantity", "unit_ratio", "unit_price", "gross_amount", "sales_amount",
         built.alias("created_at"), built.alias("updated_at"),
-        *naturals,
+        *keep,
     )
 
 
@@ -260,11 +261,21 @@ class Star:
     def dim_date(self):
         return dim_date(self.spark, self.calendar_start, self.calendar_end)
 
+    def fact_lines(self):
+        return fact_lines(self.stg_invoice_detail, self.stg_invoice, self.dim_item(),
+                          self.dim_customer(), self.dim_branch(), self.dim_warehouse())
+
+    def fact_rows(self, lines: DataFrame, keep: tuple = ()):
+        return fact_rows(lines, self.build_ts, self.calendar_start, self.calendar_end, keep)
+
     def fact_sales(self, keep_natural_keys: bool = False):
-        return fact_sales(self.stg_invoice_detail, self.stg_invoice, self.dim_item(),
-                          self.dim_customer(), self.dim_branch(), self.dim_warehouse(),
-                          self.build_ts, self.calendar_start, self.calendar_end,
-                          keep_natural_keys)
+        """One row per stored line whose invoice header is stored.
+
+        With ``keep_natural_keys`` the natural key behind each foreign key is kept
+        as ``natural_<key column>``, for reports on unresolved keys.
+        """
+        return self.fact_rows(self.fact_lines(),
+                              tuple(f"natural_{k}" for k in FACT_KEYS) if keep_natural_keys else ())
 
 
 # Reference SQL (DuckDB dialect) stating what each mart holds, over the raw

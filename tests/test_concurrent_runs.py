@@ -16,7 +16,7 @@ from ledgerstar.operators.marts import Star
 from ledgerstar.operators.star_reports import sales_summary
 from ledgerstar.plans import jobs, pipeline
 from ledgerstar.sources.detail_fetches import first_answers
-from ledgerstar.sources.store import TablesChanged, TableStore
+from ledgerstar.sources.store import PART, TablesChanged, TableStore
 from ledgerstar.sources.tables import Warehouse
 
 
@@ -129,3 +129,32 @@ def test_id_ranges_leave_out_gaps(spark):
     assert load.id_ranges(ids, "i", 2) == [(5, 901), (10**12, 10**12 + 3)]
     assert load.id_ranges(ids.where("i < 0"), "i") == []
     assert load.id_ranges(ids.where("i = 5"), "i") == [(5, 5)]
+
+
+def test_rows_that_are_not_gathered_stay_in_their_tasks(spark):
+    rows = spark.range(0, 40, 1, 4).select("id", F.lit("2026-12").alias(PART))
+    store = TableStore(spark, new_workspace(spark, "gather"))
+    files = {gather: spark.read.parquet(store.stage(
+        "t", rows, f"run-{gather}", True, ("id",), gather, lambda df: df.withColumn("twice", 2 * F.col("id")))
+    ) for gather in (True, False)}
+    assert {gather: len(df.inputFiles()) for gather, df in files.items()} == {True: 1, False: 4}
+    for df in files.values():
+        assert sorted((r.id, r.twice) for r in df.collect()) == [(i, 2 * i) for i in range(40)]
+
+
+def test_taking_over_history_shuffles_lines_once(spark, sf_small, monkeypatch):
+    gathered = {}
+
+    def stage(self, name, df, *args, **options):
+        gathered[name] = options.get("gather", True)
+        return staged(self, name, df, *args, **options)
+
+    staged = TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", stage)
+    source = Warehouse(spark, sf_small)
+    store = TableStore(spark, new_workspace(spark, "history"))
+    load.import_invoices(store, source.invoice, source.invoice_detail)
+    assert gathered[load.LINES] is False  # the join by invoice is the only shuffle
+    read = store.read(load.LINES, schemas.INVOICE_DETAIL.struct())
+    assert read.exceptAll(source.invoice_detail).isEmpty()
+    assert read.count() == source.invoice_detail.count()
