@@ -131,6 +131,21 @@ def test_id_ranges_leave_out_gaps(spark):
     assert load.id_ranges(ids.where("i = 5"), "i") == [(5, 5)]
 
 
+def test_new_rows_of_later_states(spark):
+    schema = "a bigint, b bigint, c string"
+    store = TableStore(spark, new_workspace(spark, "new_rows"))
+
+    def published(run, rows):
+        store.publish_full("customer_notes", store.stage("customer_notes", spark.createDataFrame(
+            rows, schema), run), run)
+        return store.at(store.head())
+
+    before = published("old", [(1, None, "x"), (2, 2, None), (2, 2, None)])
+    later = {"same": before, "rewritten": published("again", [(2, 2, None), (1, None, "x")]),
+             "new": published("new", [(None, 1, "x"), (None, 1, "x"), (2, 2, None), (2, 2, "")])}
+    assert pipeline.new_row_counts(before, later, "customer_notes") == {"same": 0, "rewritten": 0, "new": 3}
+
+
 def test_rows_that_are_not_gathered_stay_in_their_tasks(spark):
     rows = spark.range(0, 40, 1, 4).select("id", F.lit("2026-12").alias(PART))
     store = TableStore(spark, new_workspace(spark, "gather"))
