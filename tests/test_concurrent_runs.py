@@ -173,3 +173,18 @@ def test_taking_over_history_shuffles_lines_once(spark, sf_small, monkeypatch):
     read = store.read(load.LINES, schemas.INVOICE_DETAIL.struct())
     assert read.exceptAll(source.invoice_detail).isEmpty()
     assert read.count() == source.invoice_detail.count()
+
+
+def test_taking_over_history_writes_headers_where_they_are_read(spark):
+    # Made-up headers of one month, read by four tasks.
+    empty = spark.createDataFrame([], schemas.INVOICE.struct())
+    ids = spark.range(1, 41, 1, 4).select(F.col("id").alias("invoice_id"))
+    headers = ids.select("invoice_id", *[
+        (F.lit("2026-12-05") if f.name == "trans_date" else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in empty.schema if f.name != "invoice_id"]).select(empty.columns)
+    store = TableStore(spark, new_workspace(spark, "headers"))
+    load.import_invoices(store, headers, spark.createDataFrame([], schemas.INVOICE_DETAIL.struct()))
+    read = store.read(load.HEADERS, schemas.INVOICE.struct())
+    assert store.parts(load.HEADERS) == {"2026-12"}
+    assert len(read.inputFiles()) == 4  # one if the month had been shuffled into one task
+    assert Counter(read.collect()) == Counter(headers.collect())
