@@ -44,6 +44,19 @@ def test_resumed_older_run_leaves_newer_rows(spark, sf_mid):
     assert {r[0] for r in got.select("extracted_at").distinct().collect()} >= {newer, RUN.run_ts}
 
 
+def test_resumed_run_uses_the_months_it_noted(spark, sf_small, monkeypatch):
+    searched = []
+    touched = load._touched_months
+
+    def noted(store, change):
+        searched.append(change.run_ts)
+        return touched(store, change)
+
+    monkeypatch.setattr(load, "_touched_months", noted)
+    jobs.older_run_resumed(spark, sf_small)
+    assert searched == [RUN.run_ts.isoformat(), "2027-01-04T06:00:00"]
+
+
 def test_two_writers_of_one_table(spark):
     one = TableStore(spark, new_workspace(spark, "writers"))
     other = TableStore(spark, one.root)
